@@ -1,0 +1,2 @@
+-- Reference result of cohort_activity.
+SELECT * FROM cohort_activity

@@ -1,0 +1,19 @@
+-- Running net value per signup cohort over a gap-free grid of month indexes 0..min(24, last month),
+-- divided by the cohort's signups.
+WITH signups AS (
+  SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month,
+         COUNT(DISTINCT customer_id) AS signups
+  FROM stg_customers WHERE signup_date IS NOT NULL GROUP BY 1),
+last_month AS (SELECT MAX(order_month) AS l FROM delivered_order_base),
+grid AS (
+  SELECT s.cohort_month, s.signups, CAST(k.k AS INTEGER) AS month_index
+  FROM signups s, last_month,
+       range(0, LEAST(24, (year(l) - year(s.cohort_month)) * 12 + month(l) - month(s.cohort_month)) + 1) k(k)
+  WHERE s.cohort_month <= l),
+monthly AS (
+  SELECT cohort_month, month_index, SUM(total_ht_eur) AS v
+  FROM delivered_order_base WHERE month_index BETWEEN 0 AND 24 GROUP BY 1, 2)
+SELECT g.cohort_month, g.month_index, CAST(g.signups AS BIGINT) AS signups,
+       SUM(COALESCE(m.v, 0)) OVER (PARTITION BY g.cohort_month ORDER BY g.month_index) AS cumulative_value_ht_eur,
+       SUM(COALESCE(m.v, 0)) OVER (PARTITION BY g.cohort_month ORDER BY g.month_index) / g.signups AS avg_ltv_per_customer
+FROM grid g LEFT JOIN monthly m USING (cohort_month, month_index)

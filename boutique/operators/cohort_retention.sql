@@ -1,0 +1,7 @@
+-- Cohort cells divided by the cohort's count at the smallest month index of the whole table.
+SELECT a.cohort_month, a.month_index, a.active_customers,
+       a.active_customers / b.active_customers AS retention
+FROM cohort_activity a
+LEFT JOIN cohort_activity b
+  ON b.cohort_month = a.cohort_month
+ AND b.month_index = (SELECT MIN(month_index) FROM cohort_activity)

@@ -1,0 +1,9 @@
+-- Cohort cells divided by the number of customers who signed up in the cohort month.
+WITH signups AS (
+  SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month,
+         COUNT(DISTINCT customer_id) AS signups
+  FROM stg_customers WHERE signup_date IS NOT NULL GROUP BY 1)
+SELECT a.cohort_month, a.month_index, a.active_customers,
+       CAST(COALESCE(s.signups, 0) AS BIGINT) AS signups,
+       CASE WHEN s.signups > 0 THEN a.active_customers / s.signups END AS retention
+FROM cohort_activity a LEFT JOIN signups s USING (cohort_month)

@@ -1,0 +1,2 @@
+-- Reference result of delivered_order_base.
+SELECT * FROM delivered_order_base

@@ -1,0 +1,2 @@
+-- Reference result of int_order_items_enriched.
+SELECT * FROM int_order_items_enriched

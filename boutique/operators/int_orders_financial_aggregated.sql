@@ -1,0 +1,2 @@
+-- Reference result of int_orders_financial_aggregated.
+SELECT * FROM int_orders_financial_aggregated

@@ -1,0 +1,2 @@
+-- Reference result of mart_customer_lifetime_value.
+SELECT * FROM mart_customer_lifetime_value

@@ -1,0 +1,2 @@
+-- Reference result of mart_finance_dashboard.
+SELECT * FROM mart_finance_dashboard

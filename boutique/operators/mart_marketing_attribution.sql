@@ -1,0 +1,2 @@
+-- Reference result of mart_marketing_attribution.
+SELECT * FROM mart_marketing_attribution

@@ -1,0 +1,12 @@
+-- Customers, buyers and repeat buyers (two or more delivered orders) per signup month.
+WITH members AS (
+  SELECT DISTINCT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, customer_id
+  FROM stg_customers WHERE signup_date IS NOT NULL),
+per_customer AS (SELECT customer_id, COUNT(*) AS n FROM delivered_orders GROUP BY 1)
+SELECT m.cohort_month, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE p.n >= 1) AS buyers,
+       COUNT(*) FILTER (WHERE p.n >= 2) AS repeat_buyers,
+       CASE WHEN COUNT(*) FILTER (WHERE p.n >= 1) > 0
+            THEN (COUNT(*) FILTER (WHERE p.n >= 2)) / (COUNT(*) FILTER (WHERE p.n >= 1)) END AS repeat_rate
+FROM members m LEFT JOIN per_customer p USING (customer_id)
+GROUP BY m.cohort_month

@@ -1,0 +1,2 @@
+-- Reference result of stg_customers.
+SELECT * FROM stg_customers

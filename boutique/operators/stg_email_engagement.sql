@@ -1,0 +1,2 @@
+-- Reference result of stg_email_engagement.
+SELECT * FROM stg_email_engagement

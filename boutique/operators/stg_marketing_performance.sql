@@ -1,0 +1,2 @@
+-- Reference result of stg_marketing_performance.
+SELECT * FROM stg_marketing_performance

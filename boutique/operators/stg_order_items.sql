@@ -1,0 +1,2 @@
+-- Reference result of stg_order_items.
+SELECT * FROM stg_order_items

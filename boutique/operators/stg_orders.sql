@@ -1,0 +1,2 @@
+-- Reference result of stg_orders.
+SELECT * FROM stg_orders

@@ -1,0 +1,2 @@
+-- Reference result of stg_products.
+SELECT * FROM stg_products

@@ -1,0 +1,2 @@
+-- Reference result of stg_web_sessions.
+SELECT * FROM stg_web_sessions

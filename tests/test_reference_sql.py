@@ -1,0 +1,23 @@
+"""Each job with a reference SQL definition returns the same rows as DuckDB running that SQL.
+
+Run on the smallest tables and on the odd tables (NULLs, repeated rows, repeated keys).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from boutique import jobs
+from boutique.operators import reference_sql, reference_sql_names
+from conftest import assert_same_rows, duckdb_result
+
+NAMES = reference_sql_names()
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("folder_fixture", ["sf_small", "odd"])
+def test_job_matches_reference_sql(spark, request, name, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    expected = duckdb_result(folder, reference_sql(name))
+    actual = getattr(jobs, name)(spark, folder).toPandas()
+    assert_same_rows(actual, expected)
