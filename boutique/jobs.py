@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutique.operators import cohorts
+from boutique.operators import cohorts, correlation, rfm
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
 from boutique.sources.sinks import write_table
@@ -116,3 +116,55 @@ def cohort_cumulative_ltv(spark: SparkSession, raw_folder: str) -> DataFrame:
 def repeat_purchase_rate_by_cohort(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     return cohorts.repeat_purchase_rate_by_cohort(layers.stg.customers, layers.stg.orders)
+
+
+# RFM ----------------------------------------------------------------------------
+
+def rfm_metrics(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return rfm.rfm_metrics(Layers(spark, raw_folder).delivered_base)
+
+
+def rfm_scores(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return rfm.rfm_scores(rfm_metrics(spark, raw_folder))
+
+
+def rfm_segments(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return rfm.rfm_segments(rfm_scores(spark, raw_folder))
+
+
+def rfm_segments_five(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return rfm.rfm_segments_five(rfm_segments(spark, raw_folder))
+
+
+def segment_shares(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return rfm.segment_shares(rfm_segments(spark, raw_folder))
+
+
+# Spend and revenue --------------------------------------------------------------
+
+def daily_spend_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return correlation.daily_spend_revenue(layers.delivered_base, layers.stg.marketing)
+
+
+def lagged_correlation(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return correlation.lagged_correlation(daily_spend_revenue(spark, raw_folder))
+
+
+def lagged_correlation_calendar(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return correlation.lagged_correlation_calendar(layers.delivered_base, layers.stg.marketing)
+
+
+def lagged_correlation_by_channel(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return correlation.lagged_correlation_by_channel(layers.delivered_base, layers.stg.marketing)
+
+
+def distributed_lag_regression(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return correlation.distributed_lag_regression(layers.delivered_base, layers.stg.marketing)
+
+
+def daily_revenue_anomalies(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return correlation.daily_revenue_anomalies(Layers(spark, raw_folder).delivered_base)

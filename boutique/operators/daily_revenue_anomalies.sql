@@ -1,0 +1,16 @@
+-- Days 3+ sample standard deviations away from the mean of the previous 28 days.
+WITH rev AS (SELECT order_date AS d, SUM(total_ht_eur) AS v FROM delivered_order_base
+             WHERE order_date IS NOT NULL GROUP BY 1),
+rng AS (SELECT MIN(d) AS lo, MAX(d) AS hi FROM rev),
+cal AS (SELECT CAST(t.d AS DATE) AS d, COALESCE(rev.v, 0) AS revenue
+        FROM rng, range(rng.lo, rng.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+        LEFT JOIN rev ON rev.d = CAST(t.d AS DATE)),
+w AS (SELECT d, revenue,
+             COUNT(*) OVER (ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS k,
+             AVG(revenue) OVER (ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS m,
+             STDDEV_SAMP(revenue) OVER (ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS s
+      FROM cal),
+z AS (SELECT d AS "date", revenue AS revenue_ht, m AS trailing_mean, s AS trailing_stddev,
+             CASE WHEN s <> 0 THEN (revenue - m) / s END AS z
+      FROM w WHERE k = 28)
+SELECT * FROM z WHERE abs(z) >= 3

@@ -1,0 +1,9 @@
+-- Days with both sales and spend, with the revenue of the next one and two rows.
+WITH rev AS (SELECT order_date AS "date", COALESCE(SUM(total_ht_eur), 0) AS revenue_ht
+             FROM delivered_order_base WHERE order_date IS NOT NULL GROUP BY 1),
+sp AS (SELECT "date", COALESCE(SUM(ad_spend_eur), 0) AS ad_spend_eur FROM stg_marketing_performance GROUP BY 1),
+j AS (SELECT r."date", r.revenue_ht, s.ad_spend_eur,
+             LEAD(r.revenue_ht, 1) OVER (ORDER BY r."date") AS revenue_lag_1,
+             LEAD(r.revenue_ht, 2) OVER (ORDER BY r."date") AS revenue_lag_2
+      FROM rev r JOIN sp s USING ("date"))
+SELECT * FROM j WHERE revenue_lag_2 IS NOT NULL

@@ -1,0 +1,18 @@
+-- Pearson r of spend with revenue 0, 1 and 2 rows later over the daily spend-revenue rows.
+WITH rev AS (SELECT order_date AS "date", COALESCE(SUM(total_ht_eur), 0) AS revenue_ht
+             FROM delivered_order_base WHERE order_date IS NOT NULL GROUP BY 1),
+sp AS (SELECT "date", COALESCE(SUM(ad_spend_eur), 0) AS ad_spend_eur FROM stg_marketing_performance GROUP BY 1),
+j AS (SELECT r."date", r.revenue_ht, s.ad_spend_eur,
+             LEAD(r.revenue_ht, 1) OVER (ORDER BY r."date") AS l1,
+             LEAD(r.revenue_ht, 2) OVER (ORDER BY r."date") AS l2
+      FROM rev r JOIN sp s USING ("date")),
+d AS (SELECT * FROM j WHERE l2 IS NOT NULL),
+pairs AS (SELECT 0 AS lag, ad_spend_eur AS x, revenue_ht AS y FROM d
+          UNION ALL SELECT 1, ad_spend_eur, l1 FROM d
+          UNION ALL SELECT 2, ad_spend_eur, l2 FROM d),
+lags AS (SELECT * FROM (VALUES (0), (1), (2)) t(lag))
+SELECT CAST(lags.lag AS INTEGER) AS lag, (SELECT COUNT(*) FROM d) AS n,
+       CASE WHEN COUNT(p.x) >= 2 AND MIN(p.x) <> MAX(p.x) AND MIN(p.y) <> MAX(p.y)
+            THEN GREATEST(-1, LEAST(1, corr(p.y, p.x))) END AS r
+FROM lags LEFT JOIN pairs p USING (lag)
+GROUP BY lags.lag

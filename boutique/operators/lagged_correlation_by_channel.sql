@@ -1,0 +1,18 @@
+-- Per normalised channel: Pearson r of its daily spend with revenue 0, 1, 2 calendar days later.
+WITH rev AS (SELECT order_date AS d, SUM(total_ht_eur) AS v FROM delivered_order_base
+             WHERE order_date IS NOT NULL GROUP BY 1),
+rng AS (SELECT MIN(d) AS lo, MAX(d) AS hi FROM rev),
+cal AS (SELECT CAST(t.d AS DATE) AS d, COALESCE(rev.v, 0) AS revenue
+        FROM rng, range(rng.lo, rng.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+        LEFT JOIN rev ON rev.d = CAST(t.d AS DATE)),
+sp AS (SELECT lower(trim(channel)) AS channel, "date" AS d, COALESCE(SUM(ad_spend_eur), 0) AS spend
+       FROM stg_marketing_performance GROUP BY 1, 2),
+lags AS (SELECT * FROM (VALUES (0), (1), (2)) t(lag)),
+grid AS (SELECT DISTINCT channel, lag FROM sp, lags),
+pairs AS (SELECT sp.channel, lags.lag, sp.spend AS x, cal.revenue AS y
+          FROM sp, lags JOIN cal ON cal.d = sp.d + lags.lag)
+SELECT g.channel, CAST(g.lag AS INTEGER) AS lag, COUNT(p.x) AS n,
+       CASE WHEN COUNT(p.x) >= 2 AND MIN(p.x) <> MAX(p.x) AND MIN(p.y) <> MAX(p.y)
+            THEN GREATEST(-1, LEAST(1, corr(p.y, p.x))) END AS r
+FROM grid g LEFT JOIN pairs p USING (channel, lag)
+GROUP BY g.channel, g.lag

@@ -1,0 +1,10 @@
+-- Recency, Frequency and Monetary per buyer of the delivered base.
+WITH rows AS (SELECT * FROM delivered_order_base WHERE customer_id IS NOT NULL),
+snap AS (SELECT MAX(order_date) + INTERVAL 1 DAY AS s FROM rows)
+SELECT customer_id,
+       CAST(date_diff('day', MAX(order_date), CAST(ANY_VALUE(s) AS DATE)) AS INTEGER) AS Recency,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS Frequency,
+       COALESCE(SUM(total_ht_eur), 0) AS Monetary
+FROM rows, snap
+GROUP BY customer_id
+HAVING MAX(order_date) IS NOT NULL

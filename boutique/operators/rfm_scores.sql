@@ -1,0 +1,20 @@
+-- Quartile scores: bin = max(1, ceil(4 (k - 1) / (n - 1))) of the rank k among n buyers.
+WITH rows AS (SELECT * FROM delivered_order_base WHERE customer_id IS NOT NULL),
+snap AS (SELECT MAX(order_date) + INTERVAL 1 DAY AS s FROM rows),
+m AS (
+  SELECT customer_id,
+         CAST(date_diff('day', MAX(order_date), CAST(ANY_VALUE(s) AS DATE)) AS INTEGER) AS Recency,
+         CAST(COUNT(DISTINCT order_id) AS BIGINT) AS Frequency,
+         COALESCE(SUM(total_ht_eur), 0) AS Monetary
+  FROM rows, snap GROUP BY customer_id HAVING MAX(order_date) IS NOT NULL),
+r AS (
+  SELECT *, COUNT(*) OVER () AS n,
+         RANK() OVER (ORDER BY Recency) AS rk_r,
+         ROW_NUMBER() OVER (ORDER BY Frequency, customer_id) AS rk_f,
+         RANK() OVER (ORDER BY round(Monetary, 6)) AS rk_m
+  FROM m)
+SELECT customer_id, Recency, Frequency, Monetary,
+       CAST(5 - CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(4.0 * (rk_r - 1) / (n - 1))) END AS INTEGER) AS R_Score,
+       CAST(CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(4.0 * (rk_f - 1) / (n - 1))) END AS INTEGER) AS F_Score,
+       CAST(CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(4.0 * (rk_m - 1) / (n - 1))) END AS INTEGER) AS M_Score
+FROM r
