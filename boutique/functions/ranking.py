@@ -93,3 +93,58 @@ def quantile_bin(rank: Column | str, n: int, q: int = 4) -> Column:
     if n <= 1:
         return F.when(r.isNotNull(), F.lit(1))
     return F.greatest(F.lit(1), F.ceil(F.lit(q) * (r - 1) / F.lit(n - 1))).cast("int")
+
+
+def sequence_positions(df: DataFrame, group_cols: list[str], order_cols: list[str], *,
+                       lag_cols: list[str] | None = None, ranges: int | None = None) -> DataFrame:
+    """Order rows within groups without gathering a group in one task.
+
+    Adds ``_group_pos`` (0-based position of the row within its group in the order of
+    ``order_cols``) and, for every column c of ``group_cols`` and ``lag_cols``, ``_prev_<c>``:
+    that column on the row just before in the global (group, order) sequence, NULL for the
+    very first row.  The combined key must be unique per row and the group keys non-NULL.
+
+    The rows are range-partitioned on the full key, so a group holding a third of all rows
+    spreads over many ranges.  Each range is ordered locally; the size and last row of each
+    range (one small record per range) stitch the ranges together.
+    """
+    lag_cols = list(lag_cols or [])
+    keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
+    carried = group_cols + [c for c in lag_cols if c not in group_cols]
+    shared_folder(df.sparkSession)
+    ranged = (df.repartitionByRange(_range_count(df, ranges), *keys)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    stats = (ranged.groupBy("_range")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.max_by(F.struct(*[F.col(c) for c in carried]),
+                           F.struct(*[F.col(c) for c in group_cols + order_cols])).alias("last"))
+             .collect())
+    schema = {f.name: f.dataType for f in ranged.schema.fields}
+    offsets, previous_last, running, last = {}, {}, 0, None
+    for row in sorted(stats, key=lambda r: r["_range"]):
+        offsets[row["_range"]] = running
+        previous_last[row["_range"]] = last
+        running += row["n"]
+        last = row["last"]
+    local = Window.partitionBy("_range").orderBy(*keys)
+    out = ranged.withColumn("_local", F.row_number().over(local) - 1)
+    offset_of = (F.create_map(*[F.lit(v) for kv in offsets.items() for v in kv])[F.col("_range")]
+                 if offsets else F.lit(0))
+    out = out.withColumn("_pos", F.col("_local") + offset_of.cast("long"))
+    for c in carried:
+        boundary = None
+        for r, prev in previous_last.items():
+            if prev is None:
+                continue
+            value = F.lit(prev[c]).cast(schema[c])
+            cond = F.col("_range") == r
+            boundary = F.when(cond, value) if boundary is None else boundary.when(cond, value)
+        if boundary is None:
+            boundary = F.lit(None).cast(schema[c])
+        out = out.withColumn(f"_prev_{c}",
+                             F.when(F.col("_local") > 0, F.lag(c, 1).over(local)).otherwise(boundary))
+    starts = out.groupBy(*group_cols).agg(F.min("_pos").alias("_start"))
+    return (out.join(starts, group_cols, "inner")
+            .withColumn("_group_pos", F.col("_pos") - F.col("_start"))
+            .drop("_range", "_local", "_pos", "_start"))

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutique.operators import cohorts, correlation, rfm
+from boutique.operators import (cohorts, correlation, distribution, email, finance, lifecycle, marketing,
+                                products, quality, rfm)
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
+from boutique.sources.raw import RAW_TABLES
 from boutique.sources.sinks import write_table
 
 
@@ -168,3 +170,161 @@ def distributed_lag_regression(spark: SparkSession, raw_folder: str) -> DataFram
 
 def daily_revenue_anomalies(spark: SparkSession, raw_folder: str) -> DataFrame:
     return correlation.daily_revenue_anomalies(Layers(spark, raw_folder).delivered_base)
+
+
+# Finance and tax ------------------------------------------------------------------
+
+def vat_by_country(spark: SparkSession, raw_folder: str) -> DataFrame:
+    stg = Layers(spark, raw_folder).stg
+    return finance.vat_by_country(stg.order_items, stg.orders, stg.customers)
+
+
+def vat_gap_by_country(spark: SparkSession, raw_folder: str) -> DataFrame:
+    stg = Layers(spark, raw_folder).stg
+    return finance.vat_gap_by_country(finance.vat_lines(stg.order_items, stg.orders, stg.customers))
+
+
+def finance_kpis(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return finance.finance_kpis(Layers(spark, raw_folder).finance_mart)
+
+
+def finance_kpis_rollup(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return finance.finance_kpis_rollup(Layers(spark, raw_folder).finance_mart)
+
+
+def failure_rate_by_country(spark: SparkSession, raw_folder: str) -> DataFrame:
+    stg = Layers(spark, raw_folder).stg
+    return finance.failure_rate_by_country(stg.orders, stg.customers)
+
+
+def failure_rate_by_country_month(spark: SparkSession, raw_folder: str) -> DataFrame:
+    stg = Layers(spark, raw_folder).stg
+    return finance.failure_rate_by_country(stg.orders, stg.customers, by_month=True).select(
+        "country", "order_month", "orders", "failed_orders", "failure_rate")
+
+
+def discount_code_performance(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return finance.discount_code_performance(layers.stg.orders, layers.financials)
+
+
+# Products -------------------------------------------------------------------------
+
+def product_category_margin(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return products.product_category_margin(layers.enriched, layers.stg.products)
+
+
+def returns_rate_by_category(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return products.returns_rate_by_category(layers.enriched, layers.stg.products)
+
+
+def top_products_by_category(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return products.top_products_by_category(layers.enriched, layers.stg.products)
+
+
+def product_affinity_pairs(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return products.product_affinity_pairs(layers.stg.orders, layers.enriched)
+
+
+# Marketing ------------------------------------------------------------------------
+
+def roas_by_channel(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return marketing.roas_by_channel(layers.attribution_mart, layers.stg.marketing)
+
+
+def campaign_performance(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return marketing.campaign_performance(layers.stg.web_sessions, layers.attribution_mart)
+
+
+def device_conversion(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return marketing.device_conversion(layers.stg.web_sessions, layers.stg.orders, layers.financials)
+
+
+def ad_channel_efficiency_monthly(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return marketing.ad_channel_efficiency_monthly(Layers(spark, raw_folder).stg.marketing)
+
+
+def customer_acquisition_cost(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return marketing.customer_acquisition_cost(layers.raw.customers, layers.stg.marketing)
+
+
+def multi_touch_attribution(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return marketing.multi_touch_attribution(layers.stg.orders, layers.stg.web_sessions, layers.financials)
+
+
+def email_engagement_rates(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return email.email_engagement_rates(Layers(spark, raw_folder).stg.emails)
+
+
+def email_attributed_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return email.email_attributed_revenue(layers.raw.email_engagement,
+                                          cohorts.delivered_orders(layers.stg.orders), layers.financials)
+
+
+# Data quality ---------------------------------------------------------------------
+
+def tracking_anomalies(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return quality.tracking_anomalies(Layers(spark, raw_folder).stg.web_sessions)
+
+
+def referential_integrity_report(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return quality.referential_integrity_report(Layers(spark, raw_folder).raw)
+
+
+def duplicate_rows_report(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return quality.duplicate_rows_report(Layers(spark, raw_folder).raw, RAW_TABLES)
+
+
+def customer_version_conflicts(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return quality.customer_version_conflicts(Layers(spark, raw_folder).raw.customers)
+
+
+# Customer lifecycle ---------------------------------------------------------------
+
+def time_to_first_purchase(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return lifecycle.time_to_first_purchase(layers.raw.customers, cohorts.delivered_orders(layers.stg.orders))
+
+
+def inter_order_gaps(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return lifecycle.inter_order_gaps(cohorts.delivered_orders(Layers(spark, raw_folder).stg.orders))
+
+
+def monthly_active_customers(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return lifecycle.monthly_active_customers(cohorts.delivered_orders(Layers(spark, raw_folder).stg.orders))
+
+
+def new_vs_returning_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return lifecycle.new_vs_returning_revenue(cohorts.delivered_orders(layers.stg.orders), layers.financials)
+
+
+def customer_360(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(layers.delivered_base)))
+    return lifecycle.customer_360(layers.raw.customers, layers.lifetime_value_mart, segments,
+                                  layers.stg.web_sessions, layers.stg.emails)
+
+
+# Distributions --------------------------------------------------------------------
+
+def order_value_quartiles_by_country(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return distribution.order_value_quartiles_by_country(Layers(spark, raw_folder).finance_mart)
+
+
+def approx_order_value_percentiles(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return distribution.approx_order_value_percentiles(Layers(spark, raw_folder).finance_mart)
+
+
+def approx_daily_unique_visitors(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return distribution.approx_daily_unique_visitors(Layers(spark, raw_folder).stg.web_sessions)

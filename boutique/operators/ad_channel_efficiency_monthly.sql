@@ -1,0 +1,9 @@
+-- Monthly spend, impressions, clicks, CTR, CPC and CPM per normalised channel.
+WITH m AS (SELECT lower(trim(channel)) AS channel, CAST(date_trunc('month', "date") AS DATE) AS month,
+                  COALESCE(SUM(ad_spend_eur), 0) AS ad_spend_eur, CAST(COALESCE(SUM(impressions), 0) AS BIGINT) AS impressions,
+                  CAST(COALESCE(SUM(clicks), 0) AS BIGINT) AS clicks
+           FROM stg_marketing_performance GROUP BY 1, 2)
+SELECT *, CASE WHEN impressions <> 0 THEN clicks / impressions END AS ctr,
+       CASE WHEN clicks <> 0 THEN ad_spend_eur / clicks END AS cpc,
+       CASE WHEN impressions <> 0 THEN 1000 * ad_spend_eur / impressions END AS cpm
+FROM m

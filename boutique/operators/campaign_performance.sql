@@ -1,0 +1,12 @@
+-- Sessions, attributed orders and net revenue per UTM source, medium and campaign.
+WITH s AS (SELECT COALESCE(utm_source, 'organic/direct') AS utm_source, COALESCE(utm_medium, 'none') AS utm_medium,
+                  COALESCE(utm_campaign, 'none') AS utm_campaign, COUNT(*) AS sessions
+           FROM stg_web_sessions GROUP BY 1, 2, 3),
+o AS (SELECT utm_source, utm_medium, utm_campaign, COUNT(DISTINCT order_id) AS orders,
+             SUM(order_revenue_ht_eur) AS revenue
+      FROM mart_marketing_attribution GROUP BY 1, 2, 3)
+SELECT COALESCE(s.utm_source, o.utm_source) AS utm_source, COALESCE(s.utm_medium, o.utm_medium) AS utm_medium,
+       COALESCE(s.utm_campaign, o.utm_campaign) AS utm_campaign, COALESCE(s.sessions, 0) AS sessions,
+       COALESCE(o.orders, 0) AS orders, COALESCE(o.revenue, 0) AS revenue_ht_eur,
+       CASE WHEN COALESCE(s.sessions, 0) <> 0 THEN COALESCE(o.orders, 0) / s.sessions END AS orders_per_session
+FROM s FULL OUTER JOIN o ON s.utm_source = o.utm_source AND s.utm_medium = o.utm_medium AND s.utm_campaign = o.utm_campaign

@@ -1,0 +1,11 @@
+-- New customers per acquisition channel and signup month beside that channel's spend, and the cost per new customer.
+WITH n AS (SELECT replace(lower(trim(first_acquisition_channel)), ' ', '_') AS channel,
+                  CAST(date_trunc('month', signup_date) AS DATE) AS month, COUNT(DISTINCT id) AS new_customers
+           FROM customers WHERE first_acquisition_channel IS NOT NULL AND signup_date IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT replace(lower(trim(channel)), ' ', '_') AS channel, CAST(date_trunc('month', "date") AS DATE) AS month,
+             SUM(ad_spend_eur) AS ad_spend_eur
+      FROM stg_marketing_performance GROUP BY 1, 2)
+SELECT COALESCE(n.channel, s.channel) AS channel, COALESCE(n.month, s.month) AS month,
+       COALESCE(n.new_customers, 0) AS new_customers, s.ad_spend_eur,
+       CASE WHEN COALESCE(n.new_customers, 0) <> 0 THEN s.ad_spend_eur / n.new_customers END AS cac_eur
+FROM n FULL OUTER JOIN s ON n.channel = s.channel AND n.month = s.month

@@ -1,0 +1,14 @@
+-- Customer ids with two or more distinct rows, and the columns whose values differ among them.
+WITH v AS (SELECT DISTINCT * FROM customers),
+g AS (SELECT id, COUNT(*) AS versions,
+             COUNT(DISTINCT signup_date) + (COUNT(signup_date) < COUNT(*))::INT AS d1,
+             COUNT(DISTINCT first_acquisition_channel) + (COUNT(first_acquisition_channel) < COUNT(*))::INT AS d2,
+             COUNT(DISTINCT country) + (COUNT(country) < COUNT(*))::INT AS d3,
+             COUNT(DISTINCT age) + (COUNT(age) < COUNT(*))::INT AS d4,
+             COUNT(DISTINCT gender) + (COUNT(gender) < COUNT(*))::INT AS d5
+      FROM v GROUP BY id HAVING COUNT(*) >= 2)
+SELECT CAST(id AS VARCHAR) AS customer_id, versions,
+       list_filter([CASE WHEN d1 > 1 THEN 'signup_date' END, CASE WHEN d2 > 1 THEN 'first_acquisition_channel' END,
+                    CASE WHEN d3 > 1 THEN 'country' END, CASE WHEN d4 > 1 THEN 'age' END, CASE WHEN d5 > 1 THEN 'gender' END],
+                   lambda x: x IS NOT NULL) AS differing_columns
+FROM g

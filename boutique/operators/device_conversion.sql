@@ -1,0 +1,12 @@
+-- Sessions, converting sessions, conversion rate and attributed net revenue per device.
+WITH ordered AS (SELECT DISTINCT session_id FROM stg_orders WHERE session_id IS NOT NULL),
+t AS (SELECT s.device, COUNT(*) AS sessions, COUNT(DISTINCT s.session_id) AS distinct_sessions,
+             COUNT(DISTINCT CASE WHEN o.session_id IS NOT NULL THEN s.session_id END) AS converting_sessions
+      FROM stg_web_sessions s LEFT JOIN ordered o ON o.session_id = s.session_id GROUP BY s.device),
+r AS (SELECT s.device, SUM(f.order_revenue_ht_eur) AS revenue
+      FROM stg_orders o JOIN stg_web_sessions s ON o.session_id = s.session_id
+      JOIN int_orders_financial_aggregated f ON f.order_id = o.order_id GROUP BY s.device)
+SELECT t.device, t.sessions, t.distinct_sessions, t.converting_sessions,
+       CASE WHEN t.distinct_sessions <> 0 THEN t.converting_sessions / t.distinct_sessions END AS conversion_rate,
+       COALESCE(r.revenue, 0) AS attributed_revenue_ht_eur
+FROM t LEFT JOIN r ON t.device IS NOT DISTINCT FROM r.device

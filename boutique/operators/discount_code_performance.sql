@@ -1,0 +1,6 @@
+-- Orders, net revenue, margin and average order value per discount code.
+SELECT o.discount_code, COUNT(*) AS orders, COALESCE(SUM(f.order_revenue_ht_eur), 0) AS revenue_ht_eur,
+       COALESCE(SUM(f.order_net_margin_eur), 0) AS net_margin_eur,
+       COALESCE(SUM(f.order_revenue_ht_eur), 0) / COUNT(*) AS avg_order_value_ht_eur
+FROM stg_orders o JOIN int_orders_financial_aggregated f ON o.order_id = f.order_id
+GROUP BY o.discount_code

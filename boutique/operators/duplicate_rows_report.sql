@@ -1,0 +1,42 @@
+-- Rows, NULL and repeated first-column keys, and exact duplicate rows per raw table.
+SELECT 'customers' AS table_name, 'id' AS key_column, (SELECT COUNT(*) FROM customers) AS rows,
+       (SELECT COUNT(*) FROM customers WHERE "id" IS NULL) AS null_keys,
+       (SELECT COUNT(DISTINCT "id") FROM customers) AS distinct_keys,
+       (SELECT COUNT(*) FROM (SELECT "id" FROM customers WHERE "id" IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_keys,
+       (SELECT COUNT(*) FROM customers) - (SELECT COUNT(*) FROM (SELECT DISTINCT "id", "signup_date", "first_acquisition_channel", "country", "age", "gender" FROM customers)) AS duplicate_rows
+UNION ALL
+SELECT 'products' AS table_name, 'id' AS key_column, (SELECT COUNT(*) FROM products) AS rows,
+       (SELECT COUNT(*) FROM products WHERE "id" IS NULL) AS null_keys,
+       (SELECT COUNT(DISTINCT "id") FROM products) AS distinct_keys,
+       (SELECT COUNT(*) FROM (SELECT "id" FROM products WHERE "id" IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_keys,
+       (SELECT COUNT(*) FROM products) - (SELECT COUNT(*) FROM (SELECT DISTINCT "id", "name", "category", "cost_price", "retail_price" FROM products)) AS duplicate_rows
+UNION ALL
+SELECT 'shop_orders' AS table_name, 'id' AS key_column, (SELECT COUNT(*) FROM shop_orders) AS rows,
+       (SELECT COUNT(*) FROM shop_orders WHERE "id" IS NULL) AS null_keys,
+       (SELECT COUNT(DISTINCT "id") FROM shop_orders) AS distinct_keys,
+       (SELECT COUNT(*) FROM (SELECT "id" FROM shop_orders WHERE "id" IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_keys,
+       (SELECT COUNT(*) FROM shop_orders) - (SELECT COUNT(*) FROM (SELECT DISTINCT "id", "customer_id", "session_id", "order_date", "status", "payment_method", "shipping_fees", "discount_code_used" FROM shop_orders)) AS duplicate_rows
+UNION ALL
+SELECT 'order_items' AS table_name, 'item_id' AS key_column, (SELECT COUNT(*) FROM order_items) AS rows,
+       (SELECT COUNT(*) FROM order_items WHERE "item_id" IS NULL) AS null_keys,
+       (SELECT COUNT(DISTINCT "item_id") FROM order_items) AS distinct_keys,
+       (SELECT COUNT(*) FROM (SELECT "item_id" FROM order_items WHERE "item_id" IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_keys,
+       (SELECT COUNT(*) FROM order_items) - (SELECT COUNT(*) FROM (SELECT DISTINCT "item_id", "order_id", "product_id", "quantity", "item_status", "unit_price_paid_ttc", "unit_tax_amount", "unit_cost" FROM order_items)) AS duplicate_rows
+UNION ALL
+SELECT 'web_sessions' AS table_name, 'session_id' AS key_column, (SELECT COUNT(*) FROM web_sessions) AS rows,
+       (SELECT COUNT(*) FROM web_sessions WHERE "session_id" IS NULL) AS null_keys,
+       (SELECT COUNT(DISTINCT "session_id") FROM web_sessions) AS distinct_keys,
+       (SELECT COUNT(*) FROM (SELECT "session_id" FROM web_sessions WHERE "session_id" IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_keys,
+       (SELECT COUNT(*) FROM web_sessions) - (SELECT COUNT(*) FROM (SELECT DISTINCT "session_id", "customer_id", "date", "utm_source", "utm_medium", "utm_campaign", "device", "pages_viewed" FROM web_sessions)) AS duplicate_rows
+UNION ALL
+SELECT 'marketing_performance' AS table_name, 'date' AS key_column, (SELECT COUNT(*) FROM marketing_performance) AS rows,
+       (SELECT COUNT(*) FROM marketing_performance WHERE "date" IS NULL) AS null_keys,
+       (SELECT COUNT(DISTINCT "date") FROM marketing_performance) AS distinct_keys,
+       (SELECT COUNT(*) FROM (SELECT "date" FROM marketing_performance WHERE "date" IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_keys,
+       (SELECT COUNT(*) FROM marketing_performance) - (SELECT COUNT(*) FROM (SELECT DISTINCT "date", "channel", "ad_spend", "impressions", "clicks" FROM marketing_performance)) AS duplicate_rows
+UNION ALL
+SELECT 'email_engagement' AS table_name, 'email_id' AS key_column, (SELECT COUNT(*) FROM email_engagement) AS rows,
+       (SELECT COUNT(*) FROM email_engagement WHERE "email_id" IS NULL) AS null_keys,
+       (SELECT COUNT(DISTINCT "email_id") FROM email_engagement) AS distinct_keys,
+       (SELECT COUNT(*) FROM (SELECT "email_id" FROM email_engagement WHERE "email_id" IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_keys,
+       (SELECT COUNT(*) FROM email_engagement) - (SELECT COUNT(*) FROM (SELECT DISTINCT "email_id", "customer_id", "date", "email_type", "event" FROM email_engagement)) AS duplicate_rows

@@ -1,0 +1,10 @@
+-- Net revenue of delivered orders placed within 7 days after a click, credited to the latest click's e-mail type.
+WITH o AS (SELECT d.order_id, d.customer_id, d.order_date, f.order_revenue_ht_eur
+           FROM delivered_orders d JOIN int_orders_financial_aggregated f ON f.order_id = d.order_id),
+c AS (SELECT CAST(customer_id AS VARCHAR) AS customer_id, CAST(email_id AS VARCHAR) AS email_id, email_type,
+             "date" AS ts, CAST("date" AS DATE) AS d
+      FROM email_engagement WHERE event = 'clicked' AND customer_id IS NOT NULL),
+m AS (SELECT o.order_id, o.order_revenue_ht_eur, c.email_type,
+             ROW_NUMBER() OVER (PARTITION BY o.order_id ORDER BY c.ts DESC, c.email_id) AS rk
+      FROM o JOIN c ON c.customer_id = o.customer_id AND c.d BETWEEN o.order_date - INTERVAL 7 DAY AND o.order_date)
+SELECT email_type, COUNT(*) AS orders, SUM(order_revenue_ht_eur) AS revenue_ht_eur FROM m WHERE rk = 1 GROUP BY 1

@@ -1,0 +1,14 @@
+-- E-mails with each event per type and send month, with open and click rates.
+WITH e AS (SELECT email_id, email_type, MIN(email_date) AS first_date,
+                  MAX(CASE WHEN email_event = 'sent' THEN 1 ELSE 0 END) AS sent,
+                  MAX(CASE WHEN email_event = 'bounced' THEN 1 ELSE 0 END) AS bounced,
+                  MAX(CASE WHEN email_event = 'opened' THEN 1 ELSE 0 END) AS opened,
+                  MAX(CASE WHEN email_event = 'clicked' THEN 1 ELSE 0 END) AS clicked,
+                  MAX(CASE WHEN email_event = 'unsubscribed' THEN 1 ELSE 0 END) AS unsubscribed
+           FROM stg_email_engagement GROUP BY 1, 2)
+SELECT email_type, CAST(date_trunc('month', first_date) AS DATE) AS month,
+       CAST(SUM(sent) AS BIGINT) AS sent, CAST(SUM(bounced) AS BIGINT) AS bounced, CAST(SUM(opened) AS BIGINT) AS opened,
+       CAST(SUM(clicked) AS BIGINT) AS clicked, CAST(SUM(unsubscribed) AS BIGINT) AS unsubscribed,
+       CASE WHEN SUM(sent) <> 0 THEN SUM(opened) / SUM(sent) END AS open_rate,
+       CASE WHEN SUM(sent) <> 0 THEN SUM(clicked) / SUM(sent) END AS click_rate
+FROM e GROUP BY 1, 2

@@ -1,0 +1,6 @@
+-- Share of orders cancelled or returned per customer country.
+SELECT c.country, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE o.order_status IN ('Cancelled', 'Returned')) AS failed_orders,
+       (COUNT(*) FILTER (WHERE o.order_status IN ('Cancelled', 'Returned'))) / COUNT(*) AS failure_rate
+FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+GROUP BY c.country

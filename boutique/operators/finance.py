@@ -10,9 +10,14 @@ large share of orders, which adaptive execution's skew-join handling splits.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boutique.functions.columns import ratio
+from boutique.functions.joins import left_join_nullable_key
+
 # Item status whose lines are excluded from order financials (case-sensitive).
 CANCELLED = "Cancelled"
 # Order status counted as a completed sale (case-sensitive).
@@ -83,3 +88,131 @@ def mart_finance_dashboard(stg_orders: DataFrame, financials: DataFrame,
             .select("order_id", "order_date", "order_status", "country", "customer_age",
                     "customer_gender", "payment_method", "discount_code", "shipping_fees_eur",
                     *ORDER_MEASURES))
+
+
+# VAT by customer country, as decimal strings (rate, not rate + 1).
+DEFAULT_VAT_RATES = {"France": "0.20", "Belgique": "0.21", "Suisse": "0.081"}
+
+
+def _vat_rate(country, rates: dict[str, str]):
+    rate = None
+    for name, value in rates.items():
+        lit = F.lit(Decimal(value)).cast("decimal(4,3)")
+        rate = F.when(country == F.lit(name), lit) if rate is None else rate.when(country == F.lit(name), lit)
+    return rate
+
+
+def order_lines_with_country(stg_order_items: DataFrame, stg_orders: DataFrame,
+                             stg_customers: DataFrame) -> DataFrame:
+    """Every line with its order's date and its customer's country (left joins; repeats multiply).
+
+    Lines whose order names no customer skip the customer join instead of gathering under
+    a NULL key.
+    """
+    orders = stg_orders.select("order_id", "customer_id", "order_date")
+    customers = stg_customers.select("customer_id", "country")
+    lines = stg_order_items.join(orders, "order_id", "left")
+    return left_join_nullable_key(lines, customers, "customer_id")
+
+
+VAT_COLUMNS = ["item_id", "order_id", "country", "vat_rate", "unit_price_paid_ttc_eur",
+               "unit_tax_amount_eur", "expected_unit_tax_eur", "tax_gap_eur"]
+
+
+def vat_by_country(stg_order_items: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame,
+                   rates: dict[str, str] | None = None) -> DataFrame:
+    """Per line: the VAT its customer's country implies for the paid unit price, and the gap
+    from the recorded unit tax."""
+    return vat_lines(stg_order_items, stg_orders, stg_customers, rates).select(*VAT_COLUMNS)
+
+
+def vat_lines(stg_order_items: DataFrame, stg_orders: DataFrame, stg_customers: DataFrame,
+              rates: dict[str, str] | None = None) -> DataFrame:
+    """The VAT check of every line, with the line's quantity and the order date kept for grouping.
+
+    expected = p * rate / (1 + rate), rounded to the cent with halves away from zero,
+    computed in decimal arithmetic on the decimal value of p; unknown countries have no rate.
+    """
+    rates = rates or DEFAULT_VAT_RATES
+    joined = order_lines_with_country(stg_order_items, stg_orders, stg_customers)
+    rate = _vat_rate(F.col("country"), rates)
+    price = F.col("unit_price_paid_ttc_eur").cast("decimal(24,10)")
+    expected = F.round(price * rate / (F.lit(1) + rate), 2).cast("double")
+    return joined.select(
+        "item_id", "order_id", "country", rate.cast("double").alias("vat_rate"),
+        "unit_price_paid_ttc_eur", "unit_tax_amount_eur",
+        expected.alias("expected_unit_tax_eur"),
+        (F.col("unit_tax_amount_eur") - expected).alias("tax_gap_eur"),
+        "quantity", "order_date")
+
+
+def vat_gap_by_country(vat_lines: DataFrame, tolerance_eur: float = 0.01) -> DataFrame:
+    """Per (country, order month): lines, lines with a rate, lines whose recorded tax is off by a
+    cent or more, and the total gap (gap times quantity).
+
+    The gap is compared after rounding to 6 decimals, so a one-cent gap computed in floating
+    point (0.00999999...) still counts.
+    """
+    gap = F.col("tax_gap_eur")
+    return (vat_lines.groupBy("country", F.trunc("order_date", "month").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count("vat_rate").alias("lines_with_rate"),
+                 F.count(F.when(F.abs(F.round(gap, 6)) >= tolerance_eur, 1)).alias("mismatched_lines"),
+                 F.coalesce(F.sum(gap * F.col("quantity")), F.lit(0.0)).alias("tax_gap_eur")))
+
+
+def finance_kpis(finance_mart: DataFrame, by: tuple[str, ...] = ("order_month", "country")) -> DataFrame:
+    """Orders, net revenue, margin and margin rate per group of the finance mart (all statuses)."""
+    mart = finance_mart.withColumn("order_month", F.trunc("order_date", "month"))
+    return (mart.groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("order_revenue_ht_eur"), F.lit(0.0)).alias("net_revenue_ht_eur"),
+                 F.coalesce(F.sum("order_net_margin_eur"), F.lit(0.0)).alias("net_margin_eur"))
+            .withColumn("margin_rate", ratio("net_margin_eur", "net_revenue_ht_eur")))
+
+
+def finance_kpis_rollup(finance_mart: DataFrame) -> DataFrame:
+    """Finance KPIs per (month, country), per month, and overall, from one ROLLUP aggregation.
+
+    The grouping id tells a subtotal row from a group whose month or country is NULL.
+    """
+    mart = finance_mart.withColumn("order_month", F.trunc("order_date", "month"))
+    level = (F.when(F.grouping_id() == 0, "month_country")
+             .when(F.grouping_id() == 1, "month")
+             .otherwise("all"))
+    return (mart.rollup("order_month", "country")
+            .agg(level.alias("level"),
+                 F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("order_revenue_ht_eur"), F.lit(0.0)).alias("net_revenue_ht_eur"),
+                 F.coalesce(F.sum("order_net_margin_eur"), F.lit(0.0)).alias("net_margin_eur"))
+            .select("level", "order_month", "country", "orders", "net_revenue_ht_eur", "net_margin_eur"))
+
+
+# Order statuses counted as failed orders.
+FAILED_STATUSES = ("Cancelled", "Returned")
+
+
+def failure_rate_by_country(stg_orders: DataFrame, stg_customers: DataFrame,
+                            statuses: tuple[str, ...] = FAILED_STATUSES, by_month: bool = False) -> DataFrame:
+    """Share of orders whose status is one of ``statuses``, per customer country (and month).
+
+    Reads the staged orders, so orders without lines count; orders of unknown customers are
+    left out (inner join), repeated rows multiply.
+    """
+    keys = ["country"] + (["order_month"] if by_month else [])
+    joined = (stg_orders.select("customer_id", "order_status", F.trunc("order_date", "month").alias("order_month"))
+              .join(stg_customers.select("customer_id", "country"), "customer_id", "inner"))
+    return (joined.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(F.when(F.col("order_status").isin(*statuses), 1)).alias("failed_orders"))
+            .withColumn("failure_rate", ratio("failed_orders", "orders")))
+
+
+def discount_code_performance(stg_orders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Orders, net revenue, margin and average order value per discount code as staged."""
+    joined = stg_orders.select("order_id", "discount_code").join(financials, "order_id", "inner")
+    return (joined.groupBy("discount_code")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("order_revenue_ht_eur"), F.lit(0.0)).alias("revenue_ht_eur"),
+                 F.coalesce(F.sum("order_net_margin_eur"), F.lit(0.0)).alias("net_margin_eur"))
+            .withColumn("avg_order_value_ht_eur", ratio("revenue_ht_eur", "orders")))

@@ -1,0 +1,7 @@
+-- Orders, net revenue, margin and margin rate per order month and country of the finance mart.
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, country, COUNT(*) AS orders,
+       COALESCE(SUM(order_revenue_ht_eur), 0) AS net_revenue_ht_eur,
+       COALESCE(SUM(order_net_margin_eur), 0) AS net_margin_eur,
+       CASE WHEN COALESCE(SUM(order_revenue_ht_eur), 0) <> 0
+            THEN COALESCE(SUM(order_net_margin_eur), 0) / SUM(order_revenue_ht_eur) END AS margin_rate
+FROM mart_finance_dashboard GROUP BY 1, 2

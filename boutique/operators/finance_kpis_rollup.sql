@@ -1,0 +1,12 @@
+-- Finance KPIs per month and country, per month, and overall.
+WITH m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, country,
+                  order_revenue_ht_eur, order_net_margin_eur FROM mart_finance_dashboard)
+SELECT 'month_country' AS level, order_month, country, COUNT(*) AS orders,
+       COALESCE(SUM(order_revenue_ht_eur), 0) AS net_revenue_ht_eur, COALESCE(SUM(order_net_margin_eur), 0) AS net_margin_eur
+FROM m GROUP BY order_month, country
+UNION ALL
+SELECT 'month', order_month, NULL, COUNT(*), COALESCE(SUM(order_revenue_ht_eur), 0), COALESCE(SUM(order_net_margin_eur), 0)
+FROM m GROUP BY order_month
+UNION ALL
+SELECT 'all', NULL, NULL, COUNT(*), COALESCE(SUM(order_revenue_ht_eur), 0), COALESCE(SUM(order_net_margin_eur), 0)
+FROM m

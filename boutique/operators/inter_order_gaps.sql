@@ -1,0 +1,7 @@
+-- Position of each delivered order in its customer's sequence and days since the previous one.
+SELECT customer_id, order_id, order_date,
+       CAST(ROW_NUMBER() OVER w AS INTEGER) AS order_number,
+       LAG(order_date) OVER w AS previous_order_date,
+       CAST(date_diff('day', LAG(order_date) OVER w, order_date) AS INTEGER) AS days_since_previous
+FROM delivered_orders
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)

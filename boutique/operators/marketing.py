@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
+from boutique.functions.columns import month_start, normalised_channel, ratio
 from boutique.functions.joins import left_join_nullable_key
 
 # Defaults for an order whose session is missing or has no UTM tags.
@@ -42,3 +44,153 @@ def mart_marketing_attribution(stg_orders: DataFrame, stg_web_sessions: DataFram
                     "order_id", "inner")
     ).select("order_id", "order_date", "utm_source", "utm_medium", "utm_campaign", "device",
              "order_revenue_ht_eur", "order_net_margin_eur", "discount_code")
+
+
+# Spend channel names (trimmed, lower-cased) mapped to the UTM source that tags their clicks.
+SPEND_TO_UTM_SOURCE = {
+    "facebook ads": "facebook_ads",
+    "google ads": "google_ads",
+    "tiktok ads": "tiktok_ads",
+    "bing ads": "bing",
+}
+
+
+def _mapped_channel(channel, mapping: dict[str, str]):
+    name = normalised_channel(channel)
+    mapped = F.create_map(*[F.lit(v) for kv in mapping.items() for v in kv])
+    return F.coalesce(mapped[name], name)
+
+
+def roas_by_channel(attribution_mart: DataFrame, stg_marketing: DataFrame,
+                    channel_map: dict[str, str] | None = None) -> DataFrame:
+    """Return on ad spend per UTM source: attributed net revenue / ad spend.
+
+    Each side is aggregated before the (full outer) join, so the join sees one row per
+    channel on each side.  Spend channels are trimmed, lower-cased and mapped to UTM
+    sources; unmapped channels keep their normalised name.
+    """
+    mapping = SPEND_TO_UTM_SOURCE if channel_map is None else channel_map
+    revenue = (attribution_mart.groupBy("utm_source")
+               .agg(F.sum("order_revenue_ht_eur").alias("_revenue")))
+    spend = (stg_marketing.groupBy(_mapped_channel(F.col("channel"), mapping).alias("utm_source"))
+             .agg(F.sum("ad_spend_eur").alias("ad_spend_eur")))
+    return (revenue.join(spend, "utm_source", "full_outer")
+            .select("utm_source",
+                    F.coalesce(F.col("_revenue"), F.lit(0.0)).alias("attributed_revenue_ht_eur"),
+                    "ad_spend_eur")
+            .withColumn("roas", ratio("attributed_revenue_ht_eur", "ad_spend_eur")))
+
+
+UTM_KEYS = ["utm_source", "utm_medium", "utm_campaign"]
+
+
+def campaign_performance(stg_web_sessions: DataFrame, attribution_mart: DataFrame) -> DataFrame:
+    """Sessions, attributed orders and net revenue per (utm_source, utm_medium, utm_campaign)."""
+    sessions = (with_default_utm(stg_web_sessions).groupBy(*UTM_KEYS)
+                .agg(F.count(F.lit(1)).alias("sessions")))
+    orders = (attribution_mart.groupBy(*UTM_KEYS)
+              .agg(F.countDistinct("order_id").alias("orders"),
+                   F.sum("order_revenue_ht_eur").alias("revenue_ht_eur")))
+    return (sessions.join(orders, UTM_KEYS, "full_outer")
+            .select(*UTM_KEYS,
+                    F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"),
+                    F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
+                    F.coalesce(F.col("revenue_ht_eur"), F.lit(0.0)).alias("revenue_ht_eur"))
+            .withColumn("orders_per_session", ratio("orders", "sessions")))
+
+
+def device_conversion(stg_web_sessions: DataFrame, stg_orders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Sessions, converting sessions, conversion rate and attributed net revenue per device.
+
+    A session converts when at least one order names it.  Revenue is that of the
+    attribution rows whose order matched a session, credited to the session's device.
+    """
+    sessions = stg_web_sessions.select("session_id", "device")
+    ordered = stg_orders.where(F.col("session_id").isNotNull()).select("session_id").distinct() \
+        .withColumn("_converted", F.lit(True))
+    flagged = left_join_nullable_key(sessions, ordered, "session_id")
+    traffic = (flagged.groupBy("device")
+               .agg(F.count(F.lit(1)).alias("sessions"),
+                    F.countDistinct("session_id").alias("distinct_sessions"),
+                    F.countDistinct(F.when(F.col("_converted"), F.col("session_id"))).alias("converting_sessions")))
+    revenue = (stg_orders.select("order_id", "session_id")
+               .join(sessions, "session_id", "inner")
+               .join(financials.select("order_id", "order_revenue_ht_eur"), "order_id", "inner")
+               .groupBy("device").agg(F.sum("order_revenue_ht_eur").alias("_revenue")))
+    joined = traffic.join(revenue, traffic["device"].eqNullSafe(revenue["device"]), "left")
+    return joined.select(
+        traffic["device"], "sessions", "distinct_sessions", "converting_sessions",
+        ratio("converting_sessions", "distinct_sessions").alias("conversion_rate"),
+        F.coalesce(F.col("_revenue"), F.lit(0.0)).alias("attributed_revenue_ht_eur"))
+
+
+def ad_channel_efficiency_monthly(stg_marketing: DataFrame) -> DataFrame:
+    """Monthly spend, impressions, clicks, CTR, CPC and CPM per normalised ad channel."""
+    monthly = (stg_marketing.groupBy(normalised_channel("channel").alias("channel"),
+                                     month_start("date").alias("month"))
+               .agg(F.coalesce(F.sum("ad_spend_eur"), F.lit(0.0)).alias("ad_spend_eur"),
+                    F.coalesce(F.sum("impressions"), F.lit(0)).cast("long").alias("impressions"),
+                    F.coalesce(F.sum("clicks"), F.lit(0)).cast("long").alias("clicks")))
+    return monthly.select(
+        "channel", "month", "ad_spend_eur", "impressions", "clicks",
+        ratio("clicks", "impressions").alias("ctr"),
+        ratio("ad_spend_eur", "clicks").alias("cpc"),
+        ratio(F.col("ad_spend_eur") * 1000, "impressions").alias("cpm"))
+
+
+def channel_key(c):
+    """Channel name trimmed, lower-cased, spaces as '_': 'Facebook Ads' and 'facebook_ads' meet."""
+    return F.regexp_replace(normalised_channel(c), " ", "_")
+
+
+def customer_acquisition_cost(customers: DataFrame, stg_marketing: DataFrame) -> DataFrame:
+    """New customers per (acquisition channel, signup month) beside the channel's spend that month,
+    and the spend per new customer."""
+    new = (customers.where(F.col("first_acquisition_channel").isNotNull() & F.col("signup_date").isNotNull())
+           .groupBy(channel_key(F.col("first_acquisition_channel")).alias("channel"),
+                    month_start("signup_date").alias("month"))
+           .agg(F.countDistinct("id").alias("new_customers")))
+    spend = (stg_marketing.groupBy(channel_key(F.col("channel")).alias("channel"),
+                                   month_start("date").alias("month"))
+             .agg(F.sum("ad_spend_eur").alias("ad_spend_eur")))
+    return (new.join(spend, ["channel", "month"], "full_outer")
+            .select("channel", "month",
+                    F.coalesce(F.col("new_customers"), F.lit(0)).cast("long").alias("new_customers"),
+                    "ad_spend_eur")
+            .withColumn("cac_eur", ratio("ad_spend_eur", "new_customers")))
+
+
+def _window_days(start, days: int):
+    """Every calendar day from ``start - days`` through ``start``, one row each (explode)."""
+    return F.explode(F.sequence(F.date_sub(start, days), start))
+
+
+def multi_touch_attribution(stg_orders: DataFrame, stg_web_sessions: DataFrame, financials: DataFrame,
+                            lookback_days: int = 30) -> DataFrame:
+    """Each order's net revenue split equally over the customer's sessions in the ``lookback_days``
+    days up to the order date; an order without such a session keeps one untouched row.
+
+    The date-range join is an equi-join on (customer, day): each order is expanded to the
+    days of its look-back window and meets the sessions of those days, so a customer with
+    many orders and sessions (the guest account) only pairs rows that truly match.
+    """
+    orders = (stg_orders.select("order_id", "customer_id", "order_date").distinct()
+              .join(financials.select("order_id", "order_revenue_ht_eur"), "order_id", "inner"))
+    touches = (stg_web_sessions.where(F.col("session_id").isNotNull() & F.col("customer_id").isNotNull())
+               .select("customer_id", "session_id", "session_date", *UTM_KEYS).distinct())
+    order_days = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+                  .select("order_id", "customer_id", "order_revenue_ht_eur",
+                          _window_days(F.col("order_date"), lookback_days).alias("session_date")))
+    matched = order_days.join(touches, ["customer_id", "session_date"], "inner")
+    per_order = Window.partitionBy("order_id")
+    credited = matched.select(
+        "order_id", "session_id", "session_date", *UTM_KEYS,
+        (F.lit(1.0) / F.count(F.lit(1)).over(per_order)).alias("weight"), "order_revenue_ht_eur")
+    untouched = (orders.join(matched.select("order_id").distinct(), "order_id", "left_anti")
+                 .select("order_id", F.lit(None).cast("string").alias("session_id"),
+                         F.lit(None).cast("date").alias("session_date"),
+                         *[F.lit(None).cast("string").alias(k) for k in UTM_KEYS],
+                         F.lit(1.0).alias("weight"), "order_revenue_ht_eur"))
+    return (with_default_utm(credited.unionByName(untouched))
+            .select("order_id", "session_id", "session_date", *UTM_KEYS, "weight",
+                    (F.col("weight") * F.col("order_revenue_ht_eur")).alias("credited_revenue_ht_eur")))

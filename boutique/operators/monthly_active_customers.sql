@@ -1,0 +1,6 @@
+-- Customers with a delivered order per month, split into first-time and returning buyers.
+WITH f AS (SELECT customer_id, CAST(date_trunc('month', MIN(order_date)) AS DATE) AS fm FROM delivered_orders GROUP BY 1),
+m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM delivered_orders)
+SELECT m.month, COUNT(*) AS active_customers, COUNT(*) FILTER (WHERE f.fm = m.month) AS new_customers,
+       COUNT(*) - COUNT(*) FILTER (WHERE f.fm = m.month) AS returning_customers
+FROM m JOIN f USING (customer_id) GROUP BY m.month

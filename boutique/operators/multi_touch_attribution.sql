@@ -1,0 +1,16 @@
+-- Each order's net revenue split equally over the customer's sessions in the 30 days up to the order.
+WITH o AS (SELECT DISTINCT o.order_id, o.customer_id, o.order_date, f.order_revenue_ht_eur
+           FROM stg_orders o JOIN int_orders_financial_aggregated f ON f.order_id = o.order_id),
+t AS (SELECT DISTINCT customer_id, session_id, session_date, utm_source, utm_medium, utm_campaign
+      FROM stg_web_sessions WHERE session_id IS NOT NULL AND customer_id IS NOT NULL),
+m AS (SELECT o.order_id, o.order_revenue_ht_eur, t.session_id, t.session_date, t.utm_source, t.utm_medium, t.utm_campaign,
+             COUNT(*) OVER (PARTITION BY o.order_id) AS k
+      FROM o JOIN t ON t.customer_id = o.customer_id
+       AND t.session_date BETWEEN o.order_date - INTERVAL 30 DAY AND o.order_date),
+u AS (SELECT order_id, order_revenue_ht_eur FROM o WHERE order_id NOT IN (SELECT order_id FROM m))
+SELECT order_id, session_id, session_date, COALESCE(utm_source, 'organic/direct') AS utm_source,
+       COALESCE(utm_medium, 'none') AS utm_medium, COALESCE(utm_campaign, 'none') AS utm_campaign,
+       1.0 / k AS weight, order_revenue_ht_eur / k AS credited_revenue_ht_eur
+FROM m
+UNION ALL
+SELECT order_id, NULL, NULL, 'organic/direct', 'none', 'none', 1.0, order_revenue_ht_eur FROM u

@@ -1,0 +1,9 @@
+-- Monthly net revenue of customers' first delivered orders versus their later ones.
+WITH o AS (SELECT d.*, f.order_revenue_ht_eur FROM delivered_orders d
+           JOIN int_orders_financial_aggregated f ON f.order_id = d.order_id),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1 AS is_first FROM o)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       COUNT(*) FILTER (WHERE is_first) AS first_orders, COUNT(*) FILTER (WHERE NOT is_first) AS repeat_orders,
+       COALESCE(SUM(order_revenue_ht_eur) FILTER (WHERE is_first), 0) AS first_order_revenue_ht_eur,
+       COALESCE(SUM(order_revenue_ht_eur) FILTER (WHERE NOT is_first), 0) AS repeat_order_revenue_ht_eur
+FROM r GROUP BY 1

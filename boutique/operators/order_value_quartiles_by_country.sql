@@ -1,0 +1,5 @@
+-- Linearly interpolated quartiles of order net value per customer country.
+SELECT country, COUNT(*) AS orders,
+       quantile_cont(order_revenue_ht_eur, 0.25) AS p25, quantile_cont(order_revenue_ht_eur, 0.5) AS p50,
+       quantile_cont(order_revenue_ht_eur, 0.75) AS p75
+FROM mart_finance_dashboard WHERE order_revenue_ht_eur IS NOT NULL GROUP BY country

@@ -1,0 +1,16 @@
+-- Product pairs in at least max(2, ceil(0.001 N)) delivered baskets, with support, confidence and lift.
+WITH baskets AS (
+  SELECT DISTINCT l.order_id, l.product_id
+  FROM int_order_items_enriched l
+  WHERE l.item_status != 'Cancelled' AND l.product_id IS NOT NULL
+    AND l.order_id IN (SELECT order_id FROM stg_orders WHERE order_status = 'Delivered')),
+n AS (SELECT COUNT(DISTINCT order_id) AS n FROM baskets),
+singles AS (SELECT product_id, COUNT(*) AS c FROM baskets GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS together
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+          GROUP BY 1, 2)
+SELECT p.product_a, p.product_b, p.together AS baskets_together, p.together / n.n AS support,
+       p.together / sa.c AS confidence_a_to_b, p.together / sb.c AS confidence_b_to_a,
+       p.together * n.n / (sa.c * sb.c) AS lift
+FROM pairs p, n JOIN singles sa ON sa.product_id = p.product_a JOIN singles sb ON sb.product_id = p.product_b
+WHERE p.together >= GREATEST(2, CEIL(0.001 * n.n))

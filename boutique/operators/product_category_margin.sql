@@ -1,0 +1,8 @@
+-- Lines, units, revenue, cost and margin per product category over non-cancelled lines.
+SELECT p.product_category, COUNT(*) AS lines, CAST(COALESCE(SUM(l.quantity), 0) AS BIGINT) AS units,
+       COALESCE(SUM(l.total_ttc_eur), 0) AS revenue_ttc_eur, COALESCE(SUM(l.total_ht_eur), 0) AS revenue_ht_eur,
+       COALESCE(SUM(l.total_cost_eur), 0) AS cost_eur, COALESCE(SUM(l.net_margin_eur), 0) AS net_margin_eur,
+       CASE WHEN COALESCE(SUM(l.total_ht_eur), 0) <> 0 THEN COALESCE(SUM(l.net_margin_eur), 0) / SUM(l.total_ht_eur) END AS margin_rate
+FROM int_order_items_enriched l LEFT JOIN stg_products p ON p.product_id = l.product_id
+WHERE l.item_status != 'Cancelled'
+GROUP BY p.product_category

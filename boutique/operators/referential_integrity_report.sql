@@ -1,0 +1,14 @@
+-- Orphan references for each foreign key between the raw tables.
+WITH rel AS (
+  SELECT 'shop_orders.customer_id' AS child, 'customers.id' AS parent, customer_id AS v,
+         customer_id IN (SELECT id FROM customers) AS known FROM shop_orders
+  UNION ALL SELECT 'web_sessions.customer_id', 'customers.id', customer_id, customer_id IN (SELECT id FROM customers) FROM web_sessions
+  UNION ALL SELECT 'email_engagement.customer_id', 'customers.id', customer_id, customer_id IN (SELECT id FROM customers) FROM email_engagement
+  UNION ALL SELECT 'order_items.order_id', 'shop_orders.id', order_id, order_id IN (SELECT id FROM shop_orders) FROM order_items
+  UNION ALL SELECT 'order_items.product_id', 'products.id', product_id, product_id IN (SELECT id FROM products) FROM order_items
+  UNION ALL SELECT 'shop_orders.session_id', 'web_sessions.session_id', session_id,
+                   session_id IN (SELECT session_id FROM web_sessions WHERE session_id IS NOT NULL) FROM shop_orders)
+SELECT child, parent, COUNT(v) AS rows_checked, COUNT(*) - COUNT(v) AS null_rows,
+       COUNT(*) FILTER (WHERE v IS NOT NULL AND NOT known) AS orphan_rows,
+       COUNT(DISTINCT v) FILTER (WHERE v IS NOT NULL AND NOT known) AS orphan_values
+FROM rel GROUP BY child, parent

@@ -1,0 +1,11 @@
+-- Units delivered, returned and cancelled per product category, and the share returned.
+WITH u AS (
+  SELECT p.product_category,
+         CAST(COALESCE(SUM(l.quantity) FILTER (WHERE l.item_status = 'Delivered'), 0) AS BIGINT) AS units_delivered,
+         CAST(COALESCE(SUM(l.quantity) FILTER (WHERE l.item_status = 'Returned'), 0) AS BIGINT) AS units_returned,
+         CAST(COALESCE(SUM(l.quantity) FILTER (WHERE l.item_status = 'Cancelled'), 0) AS BIGINT) AS units_cancelled
+  FROM int_order_items_enriched l LEFT JOIN stg_products p ON p.product_id = l.product_id
+  GROUP BY p.product_category)
+SELECT *, CASE WHEN units_delivered + units_returned <> 0
+               THEN units_returned / (units_delivered + units_returned) END AS return_rate
+FROM u

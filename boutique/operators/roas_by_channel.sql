@@ -1,0 +1,9 @@
+-- Attributed net revenue per UTM source divided by the mapped channel's ad spend.
+WITH rev AS (SELECT utm_source, SUM(order_revenue_ht_eur) AS r FROM mart_marketing_attribution GROUP BY 1),
+sp AS (SELECT CASE lower(trim(channel)) WHEN 'facebook ads' THEN 'facebook_ads' WHEN 'google ads' THEN 'google_ads'
+                   WHEN 'tiktok ads' THEN 'tiktok_ads' WHEN 'bing ads' THEN 'bing' ELSE lower(trim(channel)) END AS utm_source,
+              SUM(ad_spend_eur) AS ad_spend_eur
+       FROM stg_marketing_performance GROUP BY 1)
+SELECT COALESCE(rev.utm_source, sp.utm_source) AS utm_source, COALESCE(rev.r, 0) AS attributed_revenue_ht_eur,
+       sp.ad_spend_eur, CASE WHEN sp.ad_spend_eur <> 0 THEN COALESCE(rev.r, 0) / sp.ad_spend_eur END AS roas
+FROM rev FULL OUTER JOIN sp ON rev.utm_source = sp.utm_source

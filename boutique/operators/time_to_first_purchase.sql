@@ -1,0 +1,6 @@
+-- Days from the earliest signup date to the first delivered order, per customer id with such an order.
+WITH s AS (SELECT CAST(id AS VARCHAR) AS customer_id, MIN(signup_date) AS signup_date FROM customers GROUP BY 1),
+f AS (SELECT customer_id, MIN(order_date) AS first_order_date FROM delivered_orders GROUP BY 1)
+SELECT s.customer_id, s.signup_date, f.first_order_date,
+       CAST(date_diff('day', s.signup_date, f.first_order_date) AS INTEGER) AS days_to_first_order
+FROM s JOIN f USING (customer_id)

@@ -1,0 +1,9 @@
+-- Ten products with the highest net revenue per category, ties by product id as a string.
+WITH per_product AS (
+  SELECT product_id, COALESCE(SUM(total_ht_eur), 0) AS revenue_ht_eur, CAST(SUM(quantity) AS BIGINT) AS units
+  FROM int_order_items_enriched WHERE item_status != 'Cancelled' AND product_id IS NOT NULL GROUP BY 1),
+m AS (SELECT DISTINCT product_id, product_category FROM stg_products),
+r AS (SELECT m.product_category, p.product_id, p.revenue_ht_eur, p.units,
+             ROW_NUMBER() OVER (PARTITION BY m.product_category ORDER BY round(p.revenue_ht_eur, 6) DESC, p.product_id) AS rk
+      FROM per_product p JOIN m USING (product_id))
+SELECT product_category, CAST(rk AS INTEGER) AS product_rank, product_id, revenue_ht_eur, units FROM r WHERE rk <= 10

@@ -1,0 +1,9 @@
+-- Session rows with a missing id or date, a repeated id, or fewer than one page viewed.
+WITH c AS (SELECT session_id, COUNT(*) AS n FROM stg_web_sessions WHERE session_id IS NOT NULL GROUP BY 1),
+f AS (SELECT s.*, concat_ws(',',
+        CASE WHEN s.session_id IS NULL THEN 'null_session_id' END,
+        CASE WHEN s.session_date IS NULL THEN 'null_session_date' END,
+        CASE WHEN c.n >= 2 THEN 'repeated_session_id' END,
+        CASE WHEN s.pages_viewed < 1 THEN 'pages_below_one' END) AS reason
+      FROM stg_web_sessions s LEFT JOIN c ON c.session_id = s.session_id)
+SELECT * FROM f WHERE reason <> ''

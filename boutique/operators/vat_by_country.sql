@@ -1,0 +1,14 @@
+-- Expected VAT per line from the customer's country rate (in thousandths), rounded half away from
+-- zero to the cent, in exact integer arithmetic on the price scaled to 1e-10 euros.
+WITH j AS (
+  SELECT i.item_id, i.order_id, c.country, i.unit_price_paid_ttc_eur AS p, i.unit_tax_amount_eur,
+         CASE c.country WHEN 'France' THEN 200 WHEN 'Belgique' THEN 210 WHEN 'Suisse' THEN 81 END AS r
+  FROM stg_order_items i
+  LEFT JOIN stg_orders o ON o.order_id = i.order_id
+  LEFT JOIN stg_customers c ON c.customer_id = o.customer_id),
+e AS (SELECT *, CAST(CASE WHEN r IS NOT NULL AND p IS NOT NULL THEN
+         sign(p) * ((2 * abs(CAST(round(CAST(p AS DECIMAL(24,10)) * 10000000000) AS HUGEINT)) * r + CAST(1000 + r AS HUGEINT) * 100000000)
+                    // (2 * CAST(1000 + r AS HUGEINT) * 100000000)) / 100.0 END AS DOUBLE) AS expected FROM j)
+SELECT item_id, order_id, country, r / 1000.0 AS vat_rate, p AS unit_price_paid_ttc_eur, unit_tax_amount_eur,
+       expected AS expected_unit_tax_eur, unit_tax_amount_eur - expected AS tax_gap_eur
+FROM e

@@ -1,0 +1,14 @@
+-- Lines, lines with a rate, lines off by a cent or more, and total gap per country and order month.
+WITH j AS (
+  SELECT c.country, o.order_date, i.quantity, i.unit_price_paid_ttc_eur AS p, i.unit_tax_amount_eur,
+         CASE c.country WHEN 'France' THEN 200 WHEN 'Belgique' THEN 210 WHEN 'Suisse' THEN 81 END AS r
+  FROM stg_order_items i
+  LEFT JOIN stg_orders o ON o.order_id = i.order_id
+  LEFT JOIN stg_customers c ON c.customer_id = o.customer_id),
+e AS (SELECT *, unit_tax_amount_eur - CAST(CASE WHEN r IS NOT NULL AND p IS NOT NULL THEN
+         sign(p) * ((2 * abs(CAST(round(CAST(p AS DECIMAL(24,10)) * 10000000000) AS HUGEINT)) * r + CAST(1000 + r AS HUGEINT) * 100000000)
+                    // (2 * CAST(1000 + r AS HUGEINT) * 100000000)) / 100.0 END AS DOUBLE) AS gap FROM j)
+SELECT country, CAST(date_trunc('month', order_date) AS DATE) AS order_month, COUNT(*) AS lines,
+       COUNT(r) AS lines_with_rate, COUNT(*) FILTER (WHERE abs(round(gap, 6)) >= 0.01) AS mismatched_lines,
+       COALESCE(SUM(gap * quantity), 0) AS tax_gap_eur
+FROM e GROUP BY 1, 2

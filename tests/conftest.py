@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -62,12 +63,10 @@ def _canonical(value):
         return round(value, 4)
     if isinstance(value, pd.Timestamp):
         return value.date()
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_canonical(v) for v in value)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return _canonical(value.item())
-    if isinstance(value, (list, tuple)):
-        return tuple(value)
-    if hasattr(value, "tolist"):
-        return tuple(value.tolist())
     return value
 
 
