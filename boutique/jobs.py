@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutique.operators import (cohorts, correlation, distribution, email, finance, lifecycle, marketing,
                                 products, quality, rfm)
+from boutique.plans import analytics, warehouse
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
 from boutique.sources.raw import RAW_TABLES
@@ -328,3 +329,18 @@ def approx_order_value_percentiles(spark: SparkSession, raw_folder: str) -> Data
 
 def approx_daily_unique_visitors(spark: SparkSession, raw_folder: str) -> DataFrame:
     return distribution.approx_daily_unique_visitors(Layers(spark, raw_folder).stg.web_sessions)
+
+
+# Multi-step jobs ------------------------------------------------------------------
+
+def build_warehouse_layers(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return warehouse.build_warehouse_layers(spark, raw_folder, job_folder(spark, "warehouse"))
+
+
+def customer_analytics_run(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return analytics.customer_analytics_run(spark, raw_folder, job_folder(spark, "analytics"))
+
+
+def rfm_csv_export(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return analytics.export_rfm_segments(rfm_segments(spark, raw_folder),
+                                         f"{job_folder(spark, 'exports')}/rfm_segments_csv")
