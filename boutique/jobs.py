@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutique.operators import (cohorts, correlation, distribution, email, finance, lifecycle, marketing,
+from boutique.operators import (cohorts, correlation, distribution, email, finance, lifecycle, marketing, models,
                                 products, quality, rfm)
 from boutique.plans import analytics, warehouse
 from boutique.plans.layers import Layers
@@ -286,6 +286,14 @@ def duplicate_rows_report(spark: SparkSession, raw_folder: str) -> DataFrame:
     return quality.duplicate_rows_report(Layers(spark, raw_folder).raw, RAW_TABLES)
 
 
+def quarantine_order_items(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Write the clean and quarantined order lines as tables; return the quarantined lines."""
+    raw = Layers(spark, raw_folder).raw
+    folder = job_folder(spark, "quality")
+    return quality.quarantine_order_items(raw.order_items, raw.orders, raw.products,
+                                          f"{folder}/order_items_clean", f"{folder}/order_items_quarantine")
+
+
 def customer_version_conflicts(spark: SparkSession, raw_folder: str) -> DataFrame:
     return quality.customer_version_conflicts(Layers(spark, raw_folder).raw.customers)
 
@@ -344,3 +352,38 @@ def customer_analytics_run(spark: SparkSession, raw_folder: str) -> DataFrame:
 def rfm_csv_export(spark: SparkSession, raw_folder: str) -> DataFrame:
     return analytics.export_rfm_segments(rfm_segments(spark, raw_folder),
                                          f"{job_folder(spark, 'exports')}/rfm_segments_csv")
+
+
+# Models ---------------------------------------------------------------------------
+
+def _delivered_facts(layers: Layers) -> DataFrame:
+    return (cohorts.delivered_orders(layers.stg.orders)
+            .join(layers.financials.select("order_id", "order_revenue_ht_eur"), "order_id", "inner"))
+
+
+def rfm_kmeans_clusters(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return models.rfm_kmeans_clusters(rfm_metrics(spark, raw_folder))
+
+
+def churn_propensity_model(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return models.churn_propensity_model(layers.raw.customers, _delivered_facts(layers), layers.stg.web_sessions,
+                                         layers.stg.emails)
+
+
+def ltv_forecast(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return models.ltv_forecast(layers.raw.customers, _delivered_facts(layers), layers.stg.web_sessions,
+                               layers.stg.emails)
+
+
+def product_recommendations(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    strength = models.purchase_strength(cohorts.delivered_orders(layers.stg.orders), layers.enriched)
+    return models.product_recommendations(strength)
+
+
+def markov_channel_attribution(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return models.markov_channel_attribution(layers.stg.web_sessions, cohorts.delivered_orders(layers.stg.orders),
+                                             layers.financials)

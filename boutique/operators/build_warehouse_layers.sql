@@ -1,0 +1,6 @@
+-- Rows of each table the layer job writes.
+SELECT 'int_order_items_enriched' AS table_name, COUNT(*) AS row_count FROM int_order_items_enriched
+UNION ALL SELECT 'int_orders_financial_aggregated', COUNT(*) FROM int_orders_financial_aggregated
+UNION ALL SELECT 'mart_finance_dashboard', COUNT(*) FROM mart_finance_dashboard
+UNION ALL SELECT 'mart_marketing_attribution', COUNT(*) FROM mart_marketing_attribution
+UNION ALL SELECT 'mart_customer_lifetime_value', COUNT(*) FROM mart_customer_lifetime_value

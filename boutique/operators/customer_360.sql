@@ -1,0 +1,41 @@
+-- One profile per customer id: lifetime value, RFM segment, web visits and e-mail engagement.
+WITH rows AS (SELECT * FROM delivered_order_base WHERE customer_id IS NOT NULL),
+snap AS (SELECT MAX(order_date) + INTERVAL 1 DAY AS s FROM rows),
+m AS (
+  SELECT customer_id,
+         CAST(date_diff('day', MAX(order_date), CAST(ANY_VALUE(s) AS DATE)) AS INTEGER) AS Recency,
+         CAST(COUNT(DISTINCT order_id) AS BIGINT) AS Frequency,
+         COALESCE(SUM(total_ht_eur), 0) AS Monetary
+  FROM rows, snap GROUP BY customer_id HAVING MAX(order_date) IS NOT NULL),
+r AS (
+  SELECT *, COUNT(*) OVER () AS n,
+         RANK() OVER (ORDER BY Recency) AS rk_r,
+         ROW_NUMBER() OVER (ORDER BY Frequency, customer_id) AS rk_f,
+         RANK() OVER (ORDER BY round(Monetary, 6)) AS rk_m
+  FROM m),
+scores AS (
+SELECT customer_id, Recency, Frequency, Monetary,
+       CAST(5 - CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(4.0 * (rk_r - 1) / (n - 1))) END AS INTEGER) AS R_Score,
+       CAST(CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(4.0 * (rk_f - 1) / (n - 1))) END AS INTEGER) AS F_Score,
+       CAST(CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, CEIL(4.0 * (rk_m - 1) / (n - 1))) END AS INTEGER) AS M_Score
+FROM r),
+segs AS (SELECT *, CASE WHEN R_Score >= 3 AND F_Score >= 3 THEN 'Champions / Loyal Customers'
+               WHEN R_Score >= 3 AND F_Score < 3 THEN 'New Customers / Potential'
+               WHEN R_Score < 3 AND F_Score >= 3 THEN 'At Risk / Can''t Lose Them'
+               ELSE 'Lost / Hibernating' END AS Customer_Segment
+FROM scores),
+ids AS (SELECT DISTINCT CAST(id AS VARCHAR) AS customer_id FROM customers),
+v AS (SELECT customer_id, ANY_VALUE(lifetime_orders_count) AS lifetime_orders_count,
+             ANY_VALUE(lifetime_value_ht_eur) AS lifetime_value_ht_eur
+      FROM mart_customer_lifetime_value GROUP BY 1),
+w AS (SELECT customer_id, COUNT(*) AS sessions, MAX(session_date) AS last_session_date
+      FROM stg_web_sessions WHERE customer_id IS NOT NULL GROUP BY 1),
+e AS (SELECT customer_id,
+             COUNT(DISTINCT CASE WHEN email_event = 'opened' THEN email_id END) AS emails_opened,
+             COUNT(DISTINCT CASE WHEN email_event = 'clicked' THEN email_id END) AS emails_clicked
+      FROM stg_email_engagement WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT ids.customer_id, v.lifetime_orders_count, v.lifetime_value_ht_eur, s.Customer_Segment AS customer_segment,
+       COALESCE(w.sessions, 0) AS sessions, w.last_session_date,
+       COALESCE(e.emails_opened, 0) AS emails_opened, COALESCE(e.emails_clicked, 0) AS emails_clicked
+FROM ids LEFT JOIN v USING (customer_id) LEFT JOIN segs s USING (customer_id)
+LEFT JOIN w USING (customer_id) LEFT JOIN e USING (customer_id)

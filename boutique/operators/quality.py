@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boutique.functions.joins import broadcast_if_bounded, left_join_nullable_key
+from boutique.sources.sinks import write_table
 
 
 def tracking_anomalies(stg_web_sessions: DataFrame) -> DataFrame:
@@ -149,3 +150,15 @@ def quarantine_reasons(order_items: DataFrame, orders: DataFrame, products: Data
                           F.when(F.col("unit_tax_amount") > F.col("unit_price_paid_ttc"), F.lit("tax_above_price")),
                           F.when(F.col("_row") != F.col("_first_row"), F.lit("duplicate_item")))
     return checked.select(*order_items.columns, reasons.alias("reasons"))
+
+
+def quarantine_order_items(order_items: DataFrame, orders: DataFrame, products: DataFrame,
+                           clean_path: str, quarantine_path: str) -> DataFrame:
+    """Split raw order lines into a clean table and a quarantine table with reasons, written once
+    each from one checkpointed validation pass; returns the stored quarantine table.
+
+    Every input line lands in exactly one of the two tables.
+    """
+    checked = quarantine_reasons(order_items, orders, products).checkpoint(eager=True)
+    write_table(checked.where(F.col("reasons") == "").drop("reasons"), clean_path)
+    return write_table(checked.where(F.col("reasons") != ""), quarantine_path)

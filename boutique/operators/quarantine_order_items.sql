@@ -1,0 +1,13 @@
+-- Raw order lines failing a check, with every reason that applies; all copies of an item but one
+-- are duplicates.
+WITH l AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id) AS copy FROM order_items),
+r AS (SELECT l.*, concat_ws(',',
+        CASE WHEN l.order_id NOT IN (SELECT id FROM shop_orders) THEN 'unknown_order' END,
+        CASE WHEN l.product_id IS NULL OR l.product_id NOT IN (SELECT id FROM products) THEN 'unknown_product' END,
+        CASE WHEN l.quantity IS NULL OR l.quantity < 1 THEN 'bad_quantity' END,
+        CASE WHEN l.unit_price_paid_ttc IS NULL OR l.unit_tax_amount IS NULL OR l.unit_cost IS NULL THEN 'missing_amount' END,
+        CASE WHEN l.unit_tax_amount > l.unit_price_paid_ttc THEN 'tax_above_price' END,
+        CASE WHEN l.copy > 1 THEN 'duplicate_item' END) AS reasons
+      FROM l)
+SELECT item_id, order_id, product_id, quantity, item_status, unit_price_paid_ttc, unit_tax_amount, unit_cost, reasons
+FROM r WHERE reasons <> ''
