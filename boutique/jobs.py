@@ -379,7 +379,8 @@ def ltv_forecast(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
-    strength = models.purchase_strength(cohorts.delivered_orders(layers.stg.orders), layers.enriched)
+    strength = models.purchase_strength(cohorts.delivered_orders(layers.stg.orders), layers.enriched,
+                                        layers.stg.products)
     return models.product_recommendations(strength)
 
 
