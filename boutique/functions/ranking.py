@@ -21,6 +21,9 @@ from boutique.session import shared_folder
 
 # Largest table of distinct values that is broadcast when ranks are joined back.
 BROADCAST_MAX_ROWS = 2_000_000
+# Tables of at most this many rows (checked by counting) are ordered in one partition;
+# larger ones go through range partitioning.
+SMALL_TABLE_ROWS = 200_000
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
@@ -37,8 +40,17 @@ def prefix_sums(df: DataFrame, order_cols: list[str], weight: str | None = None,
     Returns (frame, total row count, total weight).  With no weight every row weighs 1, so
     ``out`` is the 0-based position of the row.
     """
-    shared_folder(df.sparkSession)  # makes sure a checkpoint folder is set
     w = F.col(weight) if weight else F.lit(1)
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    rows = df.count()
+    if ranges is None and rows <= SMALL_TABLE_ROWS:
+        # Proven small: one ordered window is cheaper than sampling ranges.
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        weighted = df.withColumn("_weight", w.cast("long"))
+        total = weighted.agg(F.sum("_weight")).first()[0] or 0
+        return (weighted.withColumn(out, F.coalesce(F.sum("_weight").over(before), F.lit(0))).drop("_weight"),
+                rows, total)
+    shared_folder(df.sparkSession)  # makes sure a checkpoint folder is set
     ranged = (df.repartitionByRange(_range_count(df, ranges), *[F.col(c).asc_nulls_first() for c in order_cols])
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_weight", w.cast("long"))
@@ -101,8 +113,8 @@ def sequence_positions(df: DataFrame, group_cols: list[str], order_cols: list[st
 
     Adds ``_group_pos`` (0-based position of the row within its group in the order of
     ``order_cols``) and, for every column c of ``group_cols`` and ``lag_cols``, ``_prev_<c>``:
-    that column on the row just before in the global (group, order) sequence, NULL for the
-    very first row.  The combined key must be unique per row and the group keys non-NULL.
+    that column on the row just before in the global (group, order) sequence; callers use it
+    only where ``_group_pos`` > 0, i.e. where that row is in the same group.  The combined key must be unique per row and the group keys non-NULL.
 
     The rows are range-partitioned on the full key, so a group holding a third of all rows
     spreads over many ranges.  Each range is ordered locally; the size and last row of each
@@ -111,6 +123,14 @@ def sequence_positions(df: DataFrame, group_cols: list[str], order_cols: list[st
     lag_cols = list(lag_cols or [])
     keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
     carried = group_cols + [c for c in lag_cols if c not in group_cols]
+    if ranges is None and df.count() <= SMALL_TABLE_ROWS:
+        # Proven small: ordinary windows per group.
+        in_group = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+        out = df.withColumn("_group_pos", F.row_number().over(in_group) - 1)
+        for c in carried:
+            previous = F.col(c) if c in group_cols else F.lag(c, 1).over(in_group)
+            out = out.withColumn(f"_prev_{c}", F.when(F.col("_group_pos") > 0, previous))
+        return out
     shared_folder(df.sparkSession)
     ranged = (df.repartitionByRange(_range_count(df, ranges), *keys)
               .withColumn("_range", F.spark_partition_id())

@@ -32,7 +32,7 @@ def bucket_of(key: str | list[str] | Column, buckets: int) -> Column:
 
 def write_keyed_table(df: DataFrame, path: str, key: str | list[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``df`` at ``path`` partitioned by key bucket, replacing the whole table."""
-    (df.withColumn(BUCKET, bucket_of(key, buckets))
+    (df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET)
        .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 
@@ -71,7 +71,8 @@ def merge_keyed_table(spark: SparkSession, path: str, new_rows: DataFrame, touch
     t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
     kept = stored.join(t, [stored[k].eqNullSafe(t[f"_t_{k}"]) for k in keys], "left_anti")
     incoming = new_rows.withColumn(BUCKET, bucket_of(keys, buckets)).select(*stored.columns)
-    merged = kept.unionByName(incoming).checkpoint(eager=True)
+    # Hash-partitioning by bucket writes one file per bucket instead of one per task and bucket.
+    merged = kept.unionByName(incoming).repartition(BUCKET).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     present = {r[0] for r in merged.select(BUCKET).distinct().collect()}
@@ -167,7 +168,7 @@ def upsert_customer_lifetime_value(spark: SparkSession, facts_path: str, table_p
     merged_facts = kept.unionByName(
         batch_facts.where(F.col(CUSTOMER_KEY).isNotNull())
         .withColumn(BUCKET, bucket_of(CUSTOMER_KEY, buckets)).select(*stored_facts.columns)
-    ).checkpoint(eager=True)
+    ).repartition(BUCKET).checkpoint(eager=True)
     (merged_facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(facts_path))
     customer_facts = merged_facts.drop(BUCKET).join(changed, CUSTOMER_KEY, "left_semi")

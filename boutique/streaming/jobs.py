@@ -30,7 +30,13 @@ def _start(df: DataFrame, checkpoint: str, on_batch, available_now: bool, output
 
 def _merge_changed(table_path: str, keys: list[str], buckets: int):
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        merge_keyed_table(changed.sparkSession, table_path, changed, changed.select(*keys), keys, buckets)
+        # The batch is read several times by the merge; keep it instead of re-running the
+        # stateful micro-batch plan each time.
+        changed = changed.persist()
+        try:
+            merge_keyed_table(changed.sparkSession, table_path, changed, changed.select(*keys), keys, buckets)
+        finally:
+            changed.unpersist()
     return on_batch
 
 
@@ -89,7 +95,7 @@ def start_email_events_dedup(spark: SparkSession, emails_folder: str, checkpoint
 
 def _append_batch(df: DataFrame, path: str, key: str, batch_id: int, buckets: int) -> None:
     """Store one micro-batch's rows under its batch id; a replayed batch overwrites its own part."""
-    (df.withColumn(BUCKET, bucket_of(key, buckets)).withColumn("_batch", F.lit(batch_id))
+    (df.withColumn(BUCKET, bucket_of(key, buckets)).withColumn("_batch", F.lit(batch_id)).repartition(BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET, "_batch").parquet(path))
 

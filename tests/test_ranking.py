@@ -21,7 +21,7 @@ def _pandas_bins(values: list[float]) -> list[int]:
         return None
 
 
-@pytest.mark.parametrize("ranges", [1, 3, 8])
+@pytest.mark.parametrize("ranges", [None, 1, 3, 8])
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_tied_rank_bins_match_pandas_qcut(spark, ranges, seed):
     rng = random.Random(seed)
@@ -38,7 +38,7 @@ def test_tied_rank_bins_match_pandas_qcut(spark, ranges, seed):
         assert [got[i] for i in range(n)] == expected
 
 
-@pytest.mark.parametrize("ranges", [1, 4])
+@pytest.mark.parametrize("ranges", [None, 1, 4])
 def test_unique_rank_breaks_ties_by_string_id(spark, ranges):
     rows = [("10", 1), ("2", 1), ("3", 2), ("1", 1), ("25", 3)]
     df = spark.createDataFrame(rows, "customer_id string, f long")
@@ -59,7 +59,7 @@ def test_quantile_bin_edge_cases(spark):
         assert [b for _, b in got] == expected
 
 
-@pytest.mark.parametrize("ranges", [1, 5])
+@pytest.mark.parametrize("ranges", [None, 1, 5])
 def test_sequence_positions_match_a_window(spark, ranges):
     rng = random.Random(7)
     # One hot group holds most rows, as a guest-checkout account would.
@@ -85,8 +85,11 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_no_single_partition_window_in_rfm_plan(spark, sf_small):
+def test_no_single_partition_window_in_rfm_plan(spark, sf_small, monkeypatch):
+    """With the buyers above the small-table bound, no step orders all buyers in one partition."""
     from boutique import jobs
+    from boutique.functions import ranking
+    monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 0)
     plan = _plan(jobs.rfm_scores(spark, sf_small))
     assert "SinglePartition" not in plan
     assert "CartesianProduct" not in plan
