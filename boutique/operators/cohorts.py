@@ -126,15 +126,18 @@ def cohort_cumulative_ltv(base: DataFrame, stg_customers: DataFrame, horizon: in
     the base's last order month, whichever comes first; cohorts after that month have no
     rows.  Orders before the signup month are not counted.
     """
-    last_month = base.select(F.max("order_month")).scalar()
+    cells = (base.groupBy("cohort_month", "month_index", "order_month")
+             .agg(F.sum("total_ht_eur").alias("_value")))
+    # The last order month comes from the small cell table, not from another pass over orders.
+    last_month = cells.select(F.max("order_month")).scalar()
     cohorts = signups_per_cohort(stg_customers)
     span = month_index(last_month, F.col("cohort_month"))
     grid = (cohorts.where(span >= 0)
             .select("cohort_month", "signups",
                     F.explode(F.sequence(F.lit(0), F.least(F.lit(horizon), span))).alias("month_index")))
-    monthly = (base.where(F.col("month_index").between(0, horizon))
+    monthly = (cells.where(F.col("month_index").between(0, horizon))
                .groupBy("cohort_month", "month_index")
-               .agg(F.sum("total_ht_eur").alias("_value")))
+               .agg(F.sum("_value").alias("_value")))
     running = Window.partitionBy("cohort_month").orderBy("month_index").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (grid.join(monthly, ["cohort_month", "month_index"], "left")

@@ -160,9 +160,12 @@ def customer_acquisition_cost(customers: DataFrame, stg_marketing: DataFrame) ->
             .withColumn("cac_eur", ratio("ad_spend_eur", "new_customers")))
 
 
-def _window_days(start, days: int):
-    """Every calendar day from ``start - days`` through ``start``, one row each (explode)."""
-    return F.explode(F.sequence(F.date_sub(start, days), start))
+# Width in days of the date buckets used to match sessions to the orders they precede.
+DATE_BUCKET_DAYS = 8
+
+
+def _date_bucket(day):
+    return F.floor(F.datediff(day, F.lit("1970-01-01")) / DATE_BUCKET_DAYS).cast("long")
 
 
 def multi_touch_attribution(stg_orders: DataFrame, stg_web_sessions: DataFrame, financials: DataFrame,
@@ -170,18 +173,24 @@ def multi_touch_attribution(stg_orders: DataFrame, stg_web_sessions: DataFrame,
     """Each order's net revenue split equally over the customer's sessions in the ``lookback_days``
     days up to the order date; an order without such a session keeps one untouched row.
 
-    The date-range join is an equi-join on (customer, day): each order is expanded to the
-    days of its look-back window and meets the sessions of those days, so a customer with
-    many orders and sessions (the guest account) only pairs rows that truly match.
+    The date-range join is an equi-join on (customer, date bucket): each order is expanded to
+    the few 8-day buckets its look-back window overlaps and meets the sessions of those
+    buckets, then the exact range is applied.  A customer with many orders and sessions (the
+    guest account) thus only pairs rows that are at most a few days outside the range.
     """
     orders = (stg_orders.select("order_id", "customer_id", "order_date").distinct()
               .join(financials.select("order_id", "order_revenue_ht_eur"), "order_id", "inner"))
     touches = (stg_web_sessions.where(F.col("session_id").isNotNull() & F.col("customer_id").isNotNull())
                .select("customer_id", "session_id", "session_date", *UTM_KEYS).distinct())
-    order_days = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-                  .select("order_id", "customer_id", "order_revenue_ht_eur",
-                          _window_days(F.col("order_date"), lookback_days).alias("session_date")))
-    matched = order_days.join(touches, ["customer_id", "session_date"], "inner")
+    first_day = F.date_sub(F.col("order_date"), lookback_days)
+    order_buckets = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+                     .select("order_id", "customer_id", "order_date", "order_revenue_ht_eur",
+                             F.explode(F.sequence(_date_bucket(first_day), _date_bucket(F.col("order_date"))))
+                             .alias("_bucket")))
+    touch_buckets = touches.withColumn("_bucket", _date_bucket(F.col("session_date")))
+    matched = (order_buckets.join(touch_buckets, ["customer_id", "_bucket"], "inner")
+               .where(F.col("session_date").between(F.date_sub(F.col("order_date"), lookback_days),
+                                                    F.col("order_date"))))
     per_order = Window.partitionBy("order_id")
     credited = matched.select(
         "order_id", "session_id", "session_date", *UTM_KEYS,
