@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from boutique.session import shared_folder
 
@@ -152,18 +153,19 @@ def sequence_positions(df: DataFrame, group_cols: list[str], order_cols: list[st
     offset_of = (F.create_map(*[F.lit(v) for kv in offsets.items() for v in kv])[F.col("_range")]
                  if offsets else F.lit(0))
     out = out.withColumn("_pos", F.col("_local") + offset_of.cast("long"))
+    # Last row of the nearest earlier non-empty range, looked up by range number.
+    last_row_type = T.StructType([T.StructField(c, schema[c]) for c in carried])
+    entries = [(r, prev) for r, prev in previous_last.items() if prev is not None]
+    if entries:
+        boundary_of = F.create_map(*[v for r, prev in entries for v in (
+            F.lit(r), F.struct(*[F.lit(prev[c]).cast(schema[c]).alias(c) for c in carried]))])[F.col("_range")]
+    else:
+        boundary_of = F.lit(None).cast(last_row_type)
+    out = out.withColumn("_boundary", boundary_of)
     for c in carried:
-        boundary = None
-        for r, prev in previous_last.items():
-            if prev is None:
-                continue
-            value = F.lit(prev[c]).cast(schema[c])
-            cond = F.col("_range") == r
-            boundary = F.when(cond, value) if boundary is None else boundary.when(cond, value)
-        if boundary is None:
-            boundary = F.lit(None).cast(schema[c])
         out = out.withColumn(f"_prev_{c}",
-                             F.when(F.col("_local") > 0, F.lag(c, 1).over(local)).otherwise(boundary))
+                             F.when(F.col("_local") > 0, F.lag(c, 1).over(local)).otherwise(F.col(f"_boundary.{c}")))
+    out = out.drop("_boundary")
     starts = out.groupBy(*group_cols).agg(F.min("_pos").alias("_start"))
     return (out.join(starts, group_cols, "inner")
             .withColumn("_group_pos", F.col("_pos") - F.col("_start"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from boutique.functions.columns import month_index, month_start, ratio
-from boutique.operators.finance import DELIVERED
+from boutique.operators.finance import DELIVERED, kept_lines
 
 
 def mart_customer_lifetime_value(stg_customers: DataFrame, stg_orders: DataFrame,
@@ -47,22 +47,27 @@ def mart_customer_lifetime_value(stg_customers: DataFrame, stg_orders: DataFrame
 
 
 def order_values(enriched: DataFrame) -> DataFrame:
-    """Net value per order over all its lines (any item status), NULL amounts as 0."""
+    """Net value per order over all its lines (any item status), NULL amounts as 0; the order id
+    is cast to its string form after the aggregation."""
     return (enriched.groupBy("order_id")
-            .agg(F.coalesce(F.sum("total_ht_eur"), F.lit(0.0)).alias("total_ht_eur")))
+            .agg(F.coalesce(F.sum("total_ht_eur"), F.lit(0.0)).alias("total_ht_eur"))
+            .withColumn("order_id", F.col("order_id").cast("string")))
 
 
 def delivered_order_base(stg_orders: DataFrame, enriched: DataFrame, stg_customers: DataFrame,
-                         delivered_status: str = DELIVERED) -> DataFrame:
+                         delivered_status: str = DELIVERED, exclude_cancelled_items: bool = False) -> DataFrame:
     """Delivered orders with their net value over all lines, signup date and month index.
 
     Inner joins: an order needs at least one line and a known customer; repeated order
     or customer rows multiply.  month_index counts calendar months from the signup month
-    to the order month and is negative for orders before signup.
+    to the order month and is negative for orders before signup.  By default the value
+    counts every line, cancelled ones included; ``exclude_cancelled_items`` values orders
+    over their non-cancelled lines only, as the finance marts do.
     """
     orders = stg_orders.where(F.col("order_status") == F.lit(delivered_status))
     signups = stg_customers.select("customer_id", "signup_date")
-    return (orders.join(order_values(enriched), "order_id", "inner")
+    lines = kept_lines(enriched) if exclude_cancelled_items else enriched
+    return (orders.join(order_values(lines), "order_id", "inner")
             .join(signups, "customer_id", "inner")
             .select(*stg_orders.columns, "total_ht_eur", "signup_date",
                     month_start("signup_date").alias("cohort_month"),

@@ -61,7 +61,9 @@ def kept_lines(enriched: DataFrame, excluded_status: str = CANCELLED) -> DataFra
 def int_orders_financial_aggregated(enriched: DataFrame, excluded_status: str = CANCELLED) -> DataFrame:
     """Per order: number of non-cancelled lines and the five money sums over them.
 
-    Sums skip NULL amounts and are NULL when every amount is NULL.
+    Sums skip NULL amounts and are NULL when every amount is NULL.  The lines may carry
+    their order ids as stored integers: the id is then cast to its string form once per
+    order, after the aggregation, rather than once per line.
     """
     return (kept_lines(enriched, excluded_status)
             .groupBy("order_id")
@@ -70,7 +72,8 @@ def int_orders_financial_aggregated(enriched: DataFrame, excluded_status: str =
                  F.sum("total_ht_eur").alias("order_revenue_ht_eur"),
                  F.sum("total_tax_eur").alias("order_tax_eur"),
                  F.sum("total_cost_eur").alias("order_total_cost_eur"),
-                 F.sum("net_margin_eur").alias("order_net_margin_eur")))
+                 F.sum("net_margin_eur").alias("order_net_margin_eur"))
+            .withColumn("order_id", F.col("order_id").cast("string")))
 
 
 def mart_finance_dashboard(stg_orders: DataFrame, financials: DataFrame,

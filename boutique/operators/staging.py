@@ -51,11 +51,14 @@ def stg_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def stg_order_items(order_items: DataFrame) -> DataFrame:
+def stg_order_items(order_items: DataFrame, ids_as_strings: bool = True) -> DataFrame:
+    """Staged order lines.  With ``ids_as_strings=False`` the ids keep their stored integer type,
+    for aggregations that group by an id and cast it once per group instead of once per line."""
+    ident = id_string if ids_as_strings else F.col
     return order_items.select(
-        id_string("item_id").alias("item_id"),
-        id_string("order_id").alias("order_id"),
-        id_string("product_id").alias("product_id"),
+        ident("item_id").alias("item_id"),
+        ident("order_id").alias("order_id"),
+        ident("product_id").alias("product_id"),
         F.col("quantity").cast("long").alias("quantity"),
         F.col("item_status"),
         F.col("unit_price_paid_ttc").cast("double").alias("unit_price_paid_ttc_eur"),

@@ -90,7 +90,8 @@ FINANCE_MART_KEY = "order_id"
 
 def finance_mart_from_raw(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
     """The finance mart of a batch of raw orders and lines (customers read whole)."""
-    financials = finance.int_orders_financial_aggregated(finance.int_order_items_enriched(stg_order_items(order_items)))
+    financials = finance.int_orders_financial_aggregated(
+        finance.int_order_items_enriched(stg_order_items(order_items, ids_as_strings=False)))
     return finance.mart_finance_dashboard(stg_orders(orders), financials, stg_customers(customers))
 
 
@@ -120,7 +121,8 @@ CUSTOMER_KEY = "customer_id"
 
 def delivered_order_facts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """One row per delivered order row with financials: customer, order, date, net value, margin."""
-    financials = finance.int_orders_financial_aggregated(finance.int_order_items_enriched(stg_order_items(order_items)))
+    financials = finance.int_orders_financial_aggregated(
+        finance.int_order_items_enriched(stg_order_items(order_items, ids_as_strings=False)))
     return (stg_orders(orders).where(F.col("order_status") == F.lit(finance.DELIVERED))
             .select("order_id", "customer_id", "order_date")
             .join(financials.select("order_id", "order_revenue_ht_eur", "order_net_margin_eur"), "order_id", "inner"))

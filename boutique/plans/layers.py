@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boutique.operators import cohorts, finance, marketing
-from boutique.operators.staging import Staged
+from boutique.operators.staging import Staged, stg_order_items
 from boutique.sources.raw import RawTables
 
 
@@ -35,10 +35,17 @@ class Layers:
         return self._model("int_order_items_enriched",
                            lambda: finance.int_order_items_enriched(self.stg.order_items))
 
+    @property
+    def enriched_by_stored_ids(self) -> DataFrame:
+        """Line amounts keyed by the stored integer ids, for aggregations by order."""
+        return self._model("_enriched_by_stored_ids",
+                           lambda: finance.int_order_items_enriched(
+                               stg_order_items(self.raw.order_items, ids_as_strings=False)))
+
     @property
     def financials(self) -> DataFrame:
         return self._model("int_orders_financial_aggregated",
-                           lambda: finance.int_orders_financial_aggregated(self.enriched))
+                           lambda: finance.int_orders_financial_aggregated(self.enriched_by_stored_ids))
 
     @property
     def finance_mart(self) -> DataFrame:
@@ -61,7 +68,7 @@ class Layers:
     @property
     def delivered_base(self) -> DataFrame:
         return self._model("delivered_order_base",
-                           lambda: cohorts.delivered_order_base(self.stg.orders, self.enriched,
+                           lambda: cohorts.delivered_order_base(self.stg.orders, self.enriched_by_stored_ids,
                                                                 self.stg.customers))
 
     @property
