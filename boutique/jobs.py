@@ -116,6 +116,10 @@ def cohort_cumulative_ltv(spark: SparkSession, raw_folder: str) -> DataFrame:
     return cohorts.cohort_cumulative_ltv(layers.delivered_base, layers.stg.customers)
 
 
+def lifetime_value_by_channel_cohort(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return cohorts.lifetime_value_by_channel_cohort(Layers(spark, raw_folder).lifetime_value_mart)
+
+
 def repeat_purchase_rate_by_cohort(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     return cohorts.repeat_purchase_rate_by_cohort(layers.stg.customers, layers.stg.orders)
@@ -204,6 +208,10 @@ def failure_rate_by_country_month(spark: SparkSession, raw_folder: str) -> DataF
         "country", "order_month", "orders", "failed_orders", "failure_rate")
 
 
+def order_status_mix_monthly(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return finance.order_status_mix_monthly(Layers(spark, raw_folder).stg.orders)
+
+
 def discount_code_performance(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     return finance.discount_code_performance(layers.stg.orders, layers.financials)

@@ -177,3 +177,17 @@ def repeat_purchase_rate_by_cohort(stg_customers: DataFrame, stg_orders: DataFra
                  F.count(F.when(F.col("_orders") >= 1, 1)).alias("buyers"),
                  F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers"))
             .withColumn("repeat_rate", ratio("repeat_buyers", "buyers")))
+
+
+def lifetime_value_by_channel_cohort(lifetime_value: DataFrame) -> DataFrame:
+    """Per (acquisition channel as stored, signup cohort month) of the lifetime value mart:
+    customer rows, buyers (at least one delivered order), total net value and margin, and the
+    average net value per customer row and per buyer.  NULL channel or month form groups."""
+    buyer = F.col("lifetime_orders_count") > 0
+    return (lifetime_value.groupBy("acquisition_channel", "cohorte_mois")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count(F.when(buyer, 1)).alias("buyers"),
+                 F.coalesce(F.sum("lifetime_value_ht_eur"), F.lit(0.0)).alias("lifetime_value_ht_eur"),
+                 F.coalesce(F.sum("lifetime_margin_eur"), F.lit(0.0)).alias("lifetime_margin_eur"))
+            .withColumn("avg_value_per_customer", ratio("lifetime_value_ht_eur", "customers"))
+            .withColumn("avg_value_per_buyer", ratio("lifetime_value_ht_eur", "buyers")))

@@ -219,3 +219,17 @@ def discount_code_performance(stg_orders: DataFrame, financials: DataFrame) -> D
                  F.coalesce(F.sum("order_revenue_ht_eur"), F.lit(0.0)).alias("revenue_ht_eur"),
                  F.coalesce(F.sum("order_net_margin_eur"), F.lit(0.0)).alias("net_margin_eur"))
             .withColumn("avg_order_value_ht_eur", ratio("revenue_ht_eur", "orders")))
+
+
+def order_status_mix_monthly(stg_orders: DataFrame) -> DataFrame:
+    """Per order month and status as stored (case and spaces kept, NULL a group): order rows,
+    their share of the month's rows, and shipping fees charged.  Shows the month's funnel of
+    delivered, shipped, pending, cancelled and returned orders."""
+    month = F.trunc("order_date", "month").alias("order_month")
+    counts = (stg_orders.groupBy(month, "order_status")
+              .agg(F.count(F.lit(1)).alias("orders"),
+                   F.coalesce(F.sum("shipping_fees_eur"), F.lit(0.0)).alias("shipping_fees_eur")))
+    monthly = counts.groupBy(F.col("order_month").alias("_month")).agg(F.sum("orders").alias("_month_orders"))
+    return (counts.join(monthly, counts["order_month"].eqNullSafe(monthly["_month"]), "inner")
+            .select("order_month", "order_status", "orders",
+                    ratio("orders", "_month_orders").alias("share_of_month"), "shipping_fees_eur"))

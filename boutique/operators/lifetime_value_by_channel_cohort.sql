@@ -1,0 +1,10 @@
+-- Customers, buyers, total and average lifetime value per acquisition channel and signup cohort.
+SELECT acquisition_channel, cohorte_mois, COUNT(*) AS customers,
+       COUNT(*) FILTER (WHERE lifetime_orders_count > 0) AS buyers,
+       COALESCE(SUM(lifetime_value_ht_eur), 0) AS lifetime_value_ht_eur,
+       COALESCE(SUM(lifetime_margin_eur), 0) AS lifetime_margin_eur,
+       COALESCE(SUM(lifetime_value_ht_eur), 0) / COUNT(*) AS avg_value_per_customer,
+       CASE WHEN COUNT(*) FILTER (WHERE lifetime_orders_count > 0) > 0
+            THEN COALESCE(SUM(lifetime_value_ht_eur), 0) / COUNT(*) FILTER (WHERE lifetime_orders_count > 0) END
+         AS avg_value_per_buyer
+FROM mart_customer_lifetime_value GROUP BY 1, 2

@@ -1,0 +1,7 @@
+-- Order rows, share of the month and shipping fees per order month and status.
+WITH c AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, order_status, COUNT(*) AS orders,
+                  COALESCE(SUM(shipping_fees_eur), 0) AS shipping_fees_eur
+           FROM stg_orders GROUP BY 1, 2)
+SELECT order_month, order_status, orders, orders / SUM(orders) OVER (PARTITION BY order_month) AS share_of_month,
+       shipping_fees_eur
+FROM c
