@@ -1,2 +1,2 @@
--- Reference result of cohort_activity.
+-- Expected rows of cohort_activity, in DuckDB SQL, for the tests.
 SELECT * FROM cohort_activity

@@ -1,2 +1,2 @@
--- Reference result of delivered_order_base.
+-- Expected rows of delivered_order_base, in DuckDB SQL, for the tests.
 SELECT * FROM delivered_order_base

@@ -1,2 +1,2 @@
--- Reference result of int_order_items_enriched.
+-- Expected rows of int_order_items_enriched, in DuckDB SQL, for the tests.
 SELECT * FROM int_order_items_enriched

@@ -1,2 +1,2 @@
--- Reference result of int_orders_financial_aggregated.
+-- Expected rows of int_orders_financial_aggregated, in DuckDB SQL, for the tests.
 SELECT * FROM int_orders_financial_aggregated

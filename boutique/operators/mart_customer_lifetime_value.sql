@@ -1,2 +1,2 @@
--- Reference result of mart_customer_lifetime_value.
+-- Expected rows of mart_customer_lifetime_value, in DuckDB SQL, for the tests.
 SELECT * FROM mart_customer_lifetime_value

@@ -1,2 +1,2 @@
--- Reference result of mart_finance_dashboard.
+-- Expected rows of mart_finance_dashboard, in DuckDB SQL, for the tests.
 SELECT * FROM mart_finance_dashboard

@@ -1,2 +1,2 @@
--- Reference result of mart_marketing_attribution.
+-- Expected rows of mart_marketing_attribution, in DuckDB SQL, for the tests.
 SELECT * FROM mart_marketing_attribution

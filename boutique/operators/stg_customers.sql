@@ -1,2 +1,2 @@
--- Reference result of stg_customers.
+-- Expected rows of stg_customers, in DuckDB SQL, for the tests.
 SELECT * FROM stg_customers

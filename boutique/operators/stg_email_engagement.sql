@@ -1,2 +1,2 @@
--- Reference result of stg_email_engagement.
+-- Expected rows of stg_email_engagement, in DuckDB SQL, for the tests.
 SELECT * FROM stg_email_engagement

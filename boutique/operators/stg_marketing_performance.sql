@@ -1,2 +1,2 @@
--- Reference result of stg_marketing_performance.
+-- Expected rows of stg_marketing_performance, in DuckDB SQL, for the tests.
 SELECT * FROM stg_marketing_performance

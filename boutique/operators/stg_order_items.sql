@@ -1,2 +1,2 @@
--- Reference result of stg_order_items.
+-- Expected rows of stg_order_items, in DuckDB SQL, for the tests.
 SELECT * FROM stg_order_items

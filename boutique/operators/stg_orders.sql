@@ -1,2 +1,2 @@
--- Reference result of stg_orders.
+-- Expected rows of stg_orders, in DuckDB SQL, for the tests.
 SELECT * FROM stg_orders

@@ -1,2 +1,2 @@
--- Reference result of stg_products.
+-- Expected rows of stg_products, in DuckDB SQL, for the tests.
 SELECT * FROM stg_products

@@ -1,2 +1,2 @@
--- Reference result of stg_web_sessions.
+-- Expected rows of stg_web_sessions, in DuckDB SQL, for the tests.
 SELECT * FROM stg_web_sessions
