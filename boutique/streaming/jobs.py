@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from boutique.operators.finance import int_order_items_enriched, int_orders_financial_aggregated
+from boutique.operators.finance import (ORDER_MEASURES, int_order_items_enriched, int_orders_financial_aggregated,
+                                        kept_lines)
 from boutique.operators.marketing import DEFAULT_UTM_SOURCE
-from boutique.operators.staging import stg_order_items, stg_web_sessions
-from boutique.plans.incremental import (BUCKET, DEFAULT_BUCKETS, bucket_of, finance_mart_from_raw,
-                                        merge_keyed_table, read_keyed_table, table_exists)
+from boutique.operators.staging import stg_customers, stg_order_items, stg_orders, stg_web_sessions
+from boutique.plans.incremental import DEFAULT_BUCKETS, merge_keyed_table, read_keyed_table
 from boutique.sources.raw import RAW_SCHEMAS
-from boutique.streaming import read_raw_stream, use_rocksdb_state
+from boutique.streaming import order_state, read_raw_stream, use_rocksdb_state
 
 
 def _start(df: DataFrame, checkpoint: str, on_batch, available_now: bool, output_mode: str = "update") -> StreamingQuery:
@@ -93,59 +92,54 @@ def start_email_events_dedup(spark: SparkSession, emails_folder: str, checkpoint
     return _start(counts, checkpoint, _merge_changed(table_path, EMAIL_EVENT_KEYS, buckets), available_now)
 
 
-def _append_batch(df: DataFrame, path: str, key: str, batch_id: int, buckets: int) -> None:
-    """Store one micro-batch's rows under its batch id; a replayed batch overwrites its own part."""
-    (df.withColumn(BUCKET, bucket_of(key, buckets)).withColumn("_batch", F.lit(batch_id)).repartition(BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET, "_batch").parquet(path))
-
-
-def _seen(spark: SparkSession, path: str, table: str, hit: list[int], ids: DataFrame, key: str) -> DataFrame:
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], RAW_SCHEMAS[table])
-    rows = spark.read.parquet(path).where(F.col(BUCKET).isin(hit))
-    return rows.join(ids, rows[key] == ids["_id"], "left_semi").select(*RAW_SCHEMAS[table].fieldNames())
+def _with_customers(changed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Join changed order rows to the fixed customer table, in the finance mart's column order."""
+    demographics = stg_customers(customers).select("customer_id", "country", "customer_age", "customer_gender")
+    return (changed.join(demographics, "customer_id", "inner")
+            .select("order_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("order_date_days").cast("int"))
+                    .alias("order_date"), "order_status", "country", "customer_age", "customer_gender",
+                    "payment_method", "discount_code", "shipping_fees_eur", *ORDER_MEASURES))
 
 
 def start_finance_mart(spark: SparkSession, orders_folder: str, lines_folder: str, customers: DataFrame,
-                       checkpoint: str, state_folder: str, mart_path: str, *, max_files_per_trigger: int = 1,
+                       checkpoint: str, mart_path: str, *, max_files_per_trigger: int = 1,
                        available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """The finance mart kept current from two streams, orders and order lines, in one query.
 
-    Both sources are read by one streaming query, so their progress is checkpointed
-    together.  Each micro-batch stores its raw rows by batch id (a replay overwrites its
-    own part), then recomputes the mart rows of every order the batch named, from all rows
-    of those orders seen so far, and merges them by order_id.  An order's row appears once
-    its order row and a non-cancelled line have arrived, in either order, and changes when
-    later lines arrive.
+    Both sources feed one query grouped by order id: a stateful operator keeps, per order,
+    its attributes and running line sums (``boutique.streaming.order_state``) and emits the
+    order's rows whenever they change, once its order row and a non-cancelled line have both
+    arrived, in either order.  The rows are joined to the (fixed) customers and merged into
+    the mart by order_id.  Progress and state are checkpointed together, so a restart neither
+    loses nor repeats a row.
     """
-    order_type = T.StructType(RAW_SCHEMAS["shop_orders"].fields)
-    line_type = T.StructType(RAW_SCHEMAS["order_items"].fields)
-    orders = read_raw_stream(spark, orders_folder, "shop_orders", max_files_per_trigger)
-    lines = read_raw_stream(spark, lines_folder, "order_items", max_files_per_trigger)
-    tagged = (orders.select(F.struct(*orders.columns).alias("o"), F.lit(None).cast(line_type).alias("l"))
-              .unionByName(lines.select(F.lit(None).cast(order_type).alias("o"), F.struct(*lines.columns).alias("l"))))
-    orders_seen, lines_seen = f"{state_folder}/orders_seen", f"{state_folder}/lines_seen"
+    use_rocksdb_state(spark)
+    orders = stg_orders(read_raw_stream(spark, orders_folder, "shop_orders", max_files_per_trigger))
+    lines = kept_lines(int_order_items_enriched(stg_order_items(
+        read_raw_stream(spark, lines_folder, "order_items", max_files_per_trigger), ids_as_strings=False)))
+    null_amounts = [F.lit(None).cast("double").alias(amount) for _, amount in order_state.MEASURES]
+    order_rows = orders.select(
+        F.col("order_id").cast("long").alias("key"), F.lit("o").alias("kind"), "customer_id",
+        F.datediff("order_date", F.lit("1970-01-01")).cast("long").alias("order_date_days"),
+        "order_status", "payment_method", "shipping_fees_eur", "discount_code", *null_amounts)
+    line_rows = lines.select(
+        F.col("order_id").alias("key"), F.lit("l").alias("kind"),
+        *[F.lit(None).cast(kind).alias(name) for name, kind in order_state.ORDER_FIELDS],
+        *[F.col(amount) for _, amount in order_state.MEASURES])
+    changed = (order_rows.unionByName(line_rows)
+               .groupBy("key")
+               .applyInPandasWithState(order_state.update_order, order_state.OUTPUT_SCHEMA,
+                                       order_state.STATE_SCHEMA, "update", "NoTimeout"))
+    mart = _with_customers(changed, customers)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.checkpoint(eager=True)
-        new_orders = batch.where(F.col("o").isNotNull()).select("o.*")
-        new_lines = batch.where(F.col("l").isNotNull()).select("l.*")
-        _append_batch(new_orders, orders_seen, "id", batch_id, buckets)
-        _append_batch(new_lines, lines_seen, "order_id", batch_id, buckets)
-        ids = (new_orders.select(F.col("id").alias("_id"))
-               .unionByName(new_lines.select(F.col("order_id").alias("_id"))).distinct())
-        hit = [r[0] for r in ids.select(bucket_of("_id", buckets)).distinct().collect()]
-        if not hit:
-            return
-        all_orders = _seen(session, orders_seen, "shop_orders", hit, ids, "id")
-        all_lines = _seen(session, lines_seen, "order_items", hit, ids, "order_id")
-        rows = finance_mart_from_raw(all_orders, all_lines, customers)
-        touched = ids.select(F.col("_id").cast("string").alias("order_id"))
-        merge_keyed_table(session, mart_path, rows, touched, "order_id", buckets)
-
-    return _start(tagged, checkpoint, on_batch, available_now, output_mode="append")
+        batch = batch.persist()
+        try:
+            merge_keyed_table(batch.sparkSession, mart_path, batch, batch.select("order_id"), "order_id", buckets)
+        finally:
+            batch.unpersist()
+
+    return _start(mart, checkpoint, on_batch, available_now)
 
 
 def read_result(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,0 +1,103 @@
+"""Per-order streaming state for the finance mart: the order's attributes and its running line sums.
+
+Orders and their lines arrive on two streams, in any order.  The order date travels as a
+day number (days since 1970-01-01) and becomes a date again in Spark.  Grouped by order id, each
+micro-batch updates one small state record per touched order (held in the checkpointed
+state store) and emits that order's current mart rows once both its order row and a
+non-cancelled line have been seen.  Nothing already processed is read again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+
+# Running sums kept per order: (output column, input amount column).
+MEASURES = (
+    ("order_revenue_ttc_eur", "total_ttc_eur"),
+    ("order_revenue_ht_eur", "total_ht_eur"),
+    ("order_tax_eur", "total_tax_eur"),
+    ("order_total_cost_eur", "total_cost_eur"),
+    ("order_net_margin_eur", "net_margin_eur"),
+)
+ORDER_FIELDS = (
+    ("customer_id", T.StringType()),
+    ("order_date_days", T.LongType()),
+    ("order_status", T.StringType()),
+    ("payment_method", T.StringType()),
+    ("shipping_fees_eur", T.DoubleType()),
+    ("discount_code", T.StringType()),
+)
+
+STATE_SCHEMA = T.StructType(
+    [T.StructField("copies", T.LongType())]
+    + [T.StructField(name, kind) for name, kind in ORDER_FIELDS]
+    + [T.StructField("lines", T.LongType())]
+    + [f for out, _ in MEASURES for f in (T.StructField(f"sum_{out}", T.DoubleType()),
+                                          T.StructField(f"n_{out}", T.LongType()))])
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("order_date_days", T.LongType()),
+    T.StructField("order_status", T.StringType()),
+    T.StructField("payment_method", T.StringType()),
+    T.StructField("discount_code", T.StringType()),
+    T.StructField("shipping_fees_eur", T.DoubleType()),
+    T.StructField("total_items_ordered", T.LongType()),
+] + [T.StructField(out, T.DoubleType()) for out, _ in MEASURES])
+
+def _none_if_na(value):
+    """A plain Python value (numpy scalars converted, so the state store keeps them) or None."""
+    if value is None or (not isinstance(value, str) and pd.isna(value)):
+        return None
+    return value.item() if hasattr(value, "item") else value
+
+
+def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one micro-batch of an order's rows into its state and emit its mart rows.
+
+    Input rows have ``kind`` 'o' (an order row, repeated copies counted) or 'l' (a
+    non-cancelled line with its amounts).  Sums skip NULL amounts and stay NULL while every
+    amount seen is NULL.
+    """
+    if state.exists:
+        record = dict(zip(STATE_SCHEMA.fieldNames(), state.get))
+    else:
+        record = {name: None for name in STATE_SCHEMA.fieldNames()}
+        record.update(copies=0, lines=0, **{f"n_{out}": 0 for out, _ in MEASURES},
+                      **{f"sum_{out}": 0.0 for out, _ in MEASURES})
+    for pdf in batches:
+        orders = pdf[pdf["kind"] == "o"]
+        if len(orders):
+            first = orders.iloc[0]
+            record["copies"] += len(orders)
+            for name, kind in ORDER_FIELDS:
+                value = _none_if_na(first[name])
+                # Columns with NULLs on line rows arrive as floats; the state keeps declared types.
+                record[name] = int(value) if value is not None and isinstance(kind, T.LongType) else value
+        lines = pdf[pdf["kind"] == "l"]
+        record["lines"] += len(lines)
+        for out, amount in MEASURES:
+            values = lines[amount].dropna()
+            record[f"sum_{out}"] += float(values.sum())
+            record[f"n_{out}"] += int(len(values))
+    state.update(tuple(record[name] for name in STATE_SCHEMA.fieldNames()))
+    if record["copies"] == 0 or record["lines"] == 0:
+        return
+    days = record["order_date_days"]
+    row = {
+        "order_id": str(key[0]),
+        "customer_id": record["customer_id"],
+        "order_date_days": None if days is None else int(days),
+        "order_status": record["order_status"],
+        "payment_method": record["payment_method"],
+        "discount_code": record["discount_code"],
+        "shipping_fees_eur": record["shipping_fees_eur"],
+        "total_items_ordered": record["lines"],
+    }
+    for out, _ in MEASURES:
+        row[out] = record[f"sum_{out}"] if record[f"n_{out}"] > 0 else None
+    yield pd.DataFrame([row] * int(record["copies"]), columns=OUTPUT_SCHEMA.fieldNames())
