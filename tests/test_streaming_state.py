@@ -1,0 +1,67 @@
+"""The per-order state function of the streaming finance mart, driven batch by batch."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from boutique.streaming import order_state
+
+
+class FakeState:
+    """Stands in for Spark's GroupState: keeps the last tuple passed to update."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _rows(kind, n=1, days=19500, amounts=(10.0, 8.0, 2.0, 5.0, 3.0)):
+    order = kind == "o"
+    return pd.DataFrame({
+        "kind": [kind] * n,
+        "customer_id": ["7" if order else None] * n,
+        "order_date_days": [float(days) if order else np.nan] * n,
+        "order_status": ["Delivered" if order else None] * n,
+        "payment_method": ["card" if order else None] * n,
+        "shipping_fees_eur": [4.9 if order else np.nan] * n,
+        "discount_code": ["NO_CODE" if order else None] * n,
+        **{amount: [np.nan if order else value] * n
+           for (_, amount), value in zip(order_state.MEASURES, amounts)},
+    })
+
+
+def _emit(state, batch):
+    out = list(order_state.update_order((42,), iter([batch]), state))
+    return pd.concat(out) if out else pd.DataFrame(columns=order_state.OUTPUT_SCHEMA.fieldNames())
+
+
+def test_lines_before_order_then_more_lines():
+    state = FakeState()
+    assert _emit(state, _rows("l", 2)).empty
+    first = _emit(state, _rows("o", 2))
+    assert len(first) == 2
+    assert list(first["total_items_ordered"]) == [2, 2]
+    assert first.iloc[0]["order_revenue_ttc_eur"] == 20.0
+    assert first.iloc[0]["order_date_days"] == 19500 and isinstance(state.get[2], int)
+    later = _emit(state, _rows("l", 1))
+    assert list(later["total_items_ordered"]) == [3, 3]
+    assert later.iloc[0]["order_net_margin_eur"] == 9.0
+
+
+def test_all_null_amounts_stay_null():
+    state = FakeState()
+    _emit(state, _rows("o"))
+    out = _emit(state, _rows("l", 1, amounts=(np.nan,) * 5))
+    assert len(out) == 1 and out.iloc[0]["total_items_ordered"] == 1
+    assert all(out.iloc[0][name] is None for name, _ in order_state.MEASURES)
