@@ -36,7 +36,7 @@ def mart_customer_lifetime_value(stg_customers: DataFrame, stg_orders: DataFrame
              F.sum("order_revenue_ht_eur").alias("lifetime_value_ht_eur"),
              F.sum("order_net_margin_eur").alias("lifetime_margin_eur")))
     return (stg_customers.join(per_customer, "customer_id", "left")
-            .select("customer_id", "signup_date",
+            .select(F.col("customer_id").cast("string").alias("customer_id"), "signup_date",
                     month_start("signup_date").alias("cohorte_mois"),
                     "acquisition_channel", "country",
                     F.coalesce(F.col("number_of_orders"), F.lit(0)).cast("long").alias("lifetime_orders_count"),
@@ -47,11 +47,9 @@ def mart_customer_lifetime_value(stg_customers: DataFrame, stg_orders: DataFrame
 
 
 def order_values(enriched: DataFrame) -> DataFrame:
-    """Net value per order over all its lines (any item status), NULL amounts as 0; the order id
-    is cast to its string form after the aggregation."""
+    """Net value per order over all its lines (any item status), NULL amounts as 0."""
     return (enriched.groupBy("order_id")
-            .agg(F.coalesce(F.sum("total_ht_eur"), F.lit(0.0)).alias("total_ht_eur"))
-            .withColumn("order_id", F.col("order_id").cast("string")))
+            .agg(F.coalesce(F.sum("total_ht_eur"), F.lit(0.0)).alias("total_ht_eur")))
 
 
 def delivered_order_base(stg_orders: DataFrame, enriched: DataFrame, stg_customers: DataFrame,
@@ -59,7 +57,8 @@ def delivered_order_base(stg_orders: DataFrame, enriched: DataFrame, stg_custome
     """Delivered orders with their net value over all lines, signup date and month index.
 
     Inner joins: an order needs at least one line and a known customer; repeated order
-    or customer rows multiply.  month_index counts calendar months from the signup month
+    or customer rows multiply.  The inputs may carry their ids as stored integers (all of
+    them alike); ids are strings in the output either way.  month_index counts calendar months from the signup month
     to the order month and is negative for orders before signup.  By default the value
     counts every line, cancelled ones included; ``exclude_cancelled_items`` values orders
     over their non-cancelled lines only, as the finance marts do.
@@ -67,9 +66,11 @@ def delivered_order_base(stg_orders: DataFrame, enriched: DataFrame, stg_custome
     orders = stg_orders.where(F.col("order_status") == F.lit(delivered_status))
     signups = stg_customers.select("customer_id", "signup_date")
     lines = kept_lines(enriched) if exclude_cancelled_items else enriched
+    ids = ("order_id", "customer_id", "session_id")
+    staged = [F.col(c).cast("string").alias(c) if c in ids else F.col(c) for c in stg_orders.columns]
     return (orders.join(order_values(lines), "order_id", "inner")
             .join(signups, "customer_id", "inner")
-            .select(*stg_orders.columns, "total_ht_eur", "signup_date",
+            .select(*staged, "total_ht_eur", "signup_date",
                     month_start("signup_date").alias("cohort_month"),
                     month_start("order_date").alias("order_month"),
                     month_index("order_date", "signup_date").alias("month_index")))

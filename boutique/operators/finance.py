@@ -58,7 +58,8 @@ def kept_lines(enriched: DataFrame, excluded_status: str = CANCELLED) -> DataFra
     return enriched.where(F.col("item_status") != F.lit(excluded_status))
 
 
-def int_orders_financial_aggregated(enriched: DataFrame, excluded_status: str = CANCELLED) -> DataFrame:
+def int_orders_financial_aggregated(enriched: DataFrame, excluded_status: str = CANCELLED,
+                                    ids_as_strings: bool = True) -> DataFrame:
     """Per order: number of non-cancelled lines and the five money sums over them.
 
     Sums skip NULL amounts and are NULL when every amount is NULL.  The lines may carry
@@ -73,7 +74,7 @@ def int_orders_financial_aggregated(enriched: DataFrame, excluded_status: str =
                  F.sum("total_tax_eur").alias("order_tax_eur"),
                  F.sum("total_cost_eur").alias("order_total_cost_eur"),
                  F.sum("net_margin_eur").alias("order_net_margin_eur"))
-            .withColumn("order_id", F.col("order_id").cast("string")))
+            .withColumn("order_id", F.col("order_id").cast("string") if ids_as_strings else F.col("order_id")))
 
 
 def mart_finance_dashboard(stg_orders: DataFrame, financials: DataFrame,
@@ -81,14 +82,16 @@ def mart_finance_dashboard(stg_orders: DataFrame, financials: DataFrame,
     """Per order: attributes, customer demographics and financials; all statuses.
 
     Inner joins on order_id and customer_id: orders without a non-cancelled line
-    or without a known customer are absent; repeated rows multiply.
+    or without a known customer are absent; repeated rows multiply.  The inputs may carry
+    their ids as stored integers; the order id is a string in the output either way.
     """
     orders = stg_orders.select("order_id", "customer_id", "order_date", "order_status",
                                "payment_method", "discount_code", "shipping_fees_eur")
     customers = stg_customers.select("customer_id", "country", "customer_age", "customer_gender")
     return (orders.join(financials, "order_id", "inner")
             .join(customers, "customer_id", "inner")
-            .select("order_id", "order_date", "order_status", "country", "customer_age",
+            .select(F.col("order_id").cast("string").alias("order_id"), "order_date", "order_status", "country",
+                    "customer_age",
                     "customer_gender", "payment_method", "discount_code", "shipping_fees_eur",
                     *ORDER_MEASURES))
 

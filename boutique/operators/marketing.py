@@ -34,7 +34,8 @@ def mart_marketing_attribution(stg_orders: DataFrame, stg_web_sessions: DataFram
     """Per order: UTM tags of the session named on the order, with net revenue and margin.
 
     Orders left-join sessions on session_id (repeated session ids multiply rows), then
-    inner-join their financials.  All statuses; orders of unknown customers included.
+    inner-join their financials.  All statuses; orders of unknown customers included.  The
+    inputs may carry their ids as stored integers; the order id is a string in the output.
     """
     orders = stg_orders.select("order_id", "session_id", "order_date", "discount_code")
     sessions = stg_web_sessions.select("session_id", "utm_source", "utm_medium", "utm_campaign", "device")
@@ -42,8 +43,8 @@ def mart_marketing_attribution(stg_orders: DataFrame, stg_web_sessions: DataFram
     return with_default_utm(
         tagged.join(financials.select("order_id", "order_revenue_ht_eur", "order_net_margin_eur"),
                     "order_id", "inner")
-    ).select("order_id", "order_date", "utm_source", "utm_medium", "utm_campaign", "device",
-             "order_revenue_ht_eur", "order_net_margin_eur", "discount_code")
+    ).select(F.col("order_id").cast("string").alias("order_id"), "order_date", "utm_source", "utm_medium",
+             "utm_campaign", "device", "order_revenue_ht_eur", "order_net_margin_eur", "discount_code")
 
 
 # Spend channel names (trimmed, lower-cased) mapped to the UTM source that tags their clicks.

@@ -17,9 +17,15 @@ from boutique.functions.columns import id_string
 NO_DISCOUNT_CODE = "NO_CODE"
 
 
-def stg_customers(customers: DataFrame) -> DataFrame:
+def _ids(as_strings: bool):
+    return id_string if as_strings else F.col
+
+
+def stg_customers(customers: DataFrame, ids_as_strings: bool = True) -> DataFrame:
+    """Staged customers.  With ``ids_as_strings=False`` ids keep their stored integer type, for
+    joins that cast ids to strings only in their output (same rows, cheaper keys)."""
     return customers.select(
-        id_string("id").alias("customer_id"),
+        _ids(ids_as_strings)("id").alias("customer_id"),
         F.col("signup_date").cast("date").alias("signup_date"),
         F.col("first_acquisition_channel").alias("acquisition_channel"),
         F.col("country"),
@@ -38,11 +44,13 @@ def stg_products(products: DataFrame) -> DataFrame:
     )
 
 
-def stg_orders(orders: DataFrame) -> DataFrame:
+def stg_orders(orders: DataFrame, ids_as_strings: bool = True) -> DataFrame:
+    """Staged orders; ``ids_as_strings=False`` keeps the stored integer ids (see stg_customers)."""
+    ident = _ids(ids_as_strings)
     return orders.select(
-        id_string("id").alias("order_id"),
-        id_string("customer_id").alias("customer_id"),
-        id_string("session_id").alias("session_id"),
+        ident("id").alias("order_id"),
+        ident("customer_id").alias("customer_id"),
+        ident("session_id").alias("session_id"),
         F.col("order_date").cast("date").alias("order_date"),
         F.col("status").alias("order_status"),
         F.col("payment_method"),
@@ -54,7 +62,7 @@ def stg_orders(orders: DataFrame) -> DataFrame:
 def stg_order_items(order_items: DataFrame, ids_as_strings: bool = True) -> DataFrame:
     """Staged order lines.  With ``ids_as_strings=False`` the ids keep their stored integer type,
     for aggregations that group by an id and cast it once per group instead of once per line."""
-    ident = id_string if ids_as_strings else F.col
+    ident = _ids(ids_as_strings)
     return order_items.select(
         ident("item_id").alias("item_id"),
         ident("order_id").alias("order_id"),
@@ -67,10 +75,12 @@ def stg_order_items(order_items: DataFrame, ids_as_strings: bool = True) -> Data
     )
 
 
-def stg_web_sessions(web_sessions: DataFrame) -> DataFrame:
+def stg_web_sessions(web_sessions: DataFrame, ids_as_strings: bool = True) -> DataFrame:
+    """Staged sessions; ``ids_as_strings=False`` keeps the stored integer ids (see stg_customers)."""
+    ident = _ids(ids_as_strings)
     return web_sessions.select(
-        id_string("session_id").alias("session_id"),
-        id_string("customer_id").alias("customer_id"),
+        ident("session_id").alias("session_id"),
+        ident("customer_id").alias("customer_id"),
         F.to_date(F.col("date")).alias("session_date"),
         F.lower(F.col("utm_source")).alias("utm_source"),
         F.lower(F.col("utm_medium")).alias("utm_medium"),

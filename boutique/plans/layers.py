@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boutique.operators import cohorts, finance, marketing
-from boutique.operators.staging import Staged, stg_order_items
+from boutique.operators.staging import Staged, stg_customers, stg_order_items, stg_orders, stg_web_sessions
 from boutique.sources.raw import RawTables
 
 
@@ -47,29 +47,50 @@ class Layers:
         return self._model("int_orders_financial_aggregated",
                            lambda: finance.int_orders_financial_aggregated(self.enriched_by_stored_ids))
 
+    # The marts join on the stored integer ids and cast them to strings in their output.
+
+    @property
+    def _orders_by_stored_ids(self) -> DataFrame:
+        return self._model("_orders_by_stored_ids", lambda: stg_orders(self.raw.orders, ids_as_strings=False))
+
+    @property
+    def _customers_by_stored_ids(self) -> DataFrame:
+        return self._model("_customers_by_stored_ids",
+                           lambda: stg_customers(self.raw.customers, ids_as_strings=False))
+
+    @property
+    def _financials_by_stored_ids(self) -> DataFrame:
+        return self._model("_financials_by_stored_ids", lambda: finance.int_orders_financial_aggregated(
+            self.enriched_by_stored_ids, ids_as_strings=False))
+
     @property
     def finance_mart(self) -> DataFrame:
         return self._model("mart_finance_dashboard",
-                           lambda: finance.mart_finance_dashboard(self.stg.orders, self.financials,
-                                                                  self.stg.customers))
+                           lambda: finance.mart_finance_dashboard(self._orders_by_stored_ids,
+                                                                  self._financials_by_stored_ids,
+                                                                  self._customers_by_stored_ids))
 
     @property
     def attribution_mart(self) -> DataFrame:
         return self._model("mart_marketing_attribution",
-                           lambda: marketing.mart_marketing_attribution(self.stg.orders, self.stg.web_sessions,
-                                                                        self.financials))
+                           lambda: marketing.mart_marketing_attribution(
+                               self._orders_by_stored_ids,
+                               stg_web_sessions(self.raw.web_sessions, ids_as_strings=False),
+                               self._financials_by_stored_ids))
 
     @property
     def lifetime_value_mart(self) -> DataFrame:
         return self._model("mart_customer_lifetime_value",
-                           lambda: cohorts.mart_customer_lifetime_value(self.stg.customers, self.stg.orders,
-                                                                        self.financials))
+                           lambda: cohorts.mart_customer_lifetime_value(self._customers_by_stored_ids,
+                                                                        self._orders_by_stored_ids,
+                                                                        self._financials_by_stored_ids))
 
     @property
     def delivered_base(self) -> DataFrame:
         return self._model("delivered_order_base",
-                           lambda: cohorts.delivered_order_base(self.stg.orders, self.enriched_by_stored_ids,
-                                                                self.stg.customers))
+                           lambda: cohorts.delivered_order_base(self._orders_by_stored_ids,
+                                                                self.enriched_by_stored_ids,
+                                                                self._customers_by_stored_ids))
 
     @property
     def cohort_activity(self) -> DataFrame:
