@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boutique.operators.finance import (ORDER_MEASURES, int_order_items_enriched, int_orders_financial_aggregated,
-                                        kept_lines)
+from boutique.operators.finance import int_order_items_enriched, int_orders_financial_aggregated, kept_lines
 from boutique.operators.marketing import DEFAULT_UTM_SOURCE
 from boutique.operators.staging import stg_customers, stg_order_items, stg_orders, stg_web_sessions
 from boutique.plans.incremental import DEFAULT_BUCKETS, merge_keyed_table, read_keyed_table
 from boutique.sources.raw import RAW_SCHEMAS
-from boutique.streaming import order_state, read_raw_stream, use_rocksdb_state
+from boutique.streaming import read_raw_stream, use_rocksdb_state
 
 
 def _start(df: DataFrame, checkpoint: str, on_batch, available_now: bool, output_mode: str = "update") -> StreamingQuery:
@@ -92,13 +91,17 @@ def start_email_events_dedup(spark: SparkSession, emails_folder: str, checkpoint
     return _start(counts, checkpoint, _merge_changed(table_path, EMAIL_EVENT_KEYS, buckets), available_now)
 
 
-def _with_customers(changed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Join changed order rows to the fixed customer table, in the finance mart's column order."""
-    demographics = stg_customers(customers).select("customer_id", "country", "customer_age", "customer_gender")
-    return (changed.join(demographics, "customer_id", "inner")
-            .select("order_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("order_date_days").cast("int"))
-                    .alias("order_date"), "order_status", "country", "customer_age", "customer_gender",
-                    "payment_method", "discount_code", "shipping_fees_eur", *ORDER_MEASURES))
+# Order attributes carried through the per-order streaming aggregate.
+ORDER_ATTRIBUTES = ("customer_id", "order_date", "order_status", "payment_method", "shipping_fees_eur",
+                    "discount_code")
+# Running sums per order: (mart column, line amount column).
+LINE_SUMS = (
+    ("order_revenue_ttc_eur", "total_ttc_eur"),
+    ("order_revenue_ht_eur", "total_ht_eur"),
+    ("order_tax_eur", "total_tax_eur"),
+    ("order_total_cost_eur", "total_cost_eur"),
+    ("order_net_margin_eur", "net_margin_eur"),
+)
 
 
 def start_finance_mart(spark: SparkSession, orders_folder: str, lines_folder: str, customers: DataFrame,
@@ -106,40 +109,47 @@ def start_finance_mart(spark: SparkSession, orders_folder: str, lines_folder: st
                        available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """The finance mart kept current from two streams, orders and order lines, in one query.
 
-    Both sources feed one query grouped by order id: a stateful operator keeps, per order,
-    its attributes and running line sums (``boutique.streaming.order_state``) and emits the
-    order's rows whenever they change, once its order row and a non-cancelled line have both
-    arrived, in either order.  The rows are joined to the (fixed) customers and merged into
-    the mart by order_id.  Progress and state are checkpointed together, so a restart neither
-    loses nor repeats a row.
+    Order rows and non-cancelled lines are tagged and aggregated together by order id in the
+    checkpointed state store: copies of the order row, its attributes (copies are identical),
+    the line count and the line sums.  Each micro-batch emits the orders whose aggregate
+    changed; those with both an order row and a line become one mart row per copy, are joined
+    to the (fixed) customers and merged into the mart by order_id.  An order's row thus
+    appears once both sides have arrived, in either order, and changes when later lines
+    arrive; a restart resumes from the checkpointed state without loss or repetition.
     """
-    use_rocksdb_state(spark)
-    orders = stg_orders(read_raw_stream(spark, orders_folder, "shop_orders", max_files_per_trigger))
+    orders = stg_orders(read_raw_stream(spark, orders_folder, "shop_orders", max_files_per_trigger),
+                        ids_as_strings=False)
     lines = kept_lines(int_order_items_enriched(stg_order_items(
         read_raw_stream(spark, lines_folder, "order_items", max_files_per_trigger), ids_as_strings=False)))
-    null_amounts = [F.lit(None).cast("double").alias(amount) for _, amount in order_state.MEASURES]
-    order_rows = orders.select(
-        F.col("order_id").cast("long").alias("key"), F.lit("o").alias("kind"), "customer_id",
-        F.datediff("order_date", F.lit("1970-01-01")).cast("long").alias("order_date_days"),
-        "order_status", "payment_method", "shipping_fees_eur", "discount_code", *null_amounts)
-    line_rows = lines.select(
-        F.col("order_id").alias("key"), F.lit("l").alias("kind"),
-        *[F.lit(None).cast(kind).alias(name) for name, kind in order_state.ORDER_FIELDS],
-        *[F.col(amount) for _, amount in order_state.MEASURES])
-    changed = (order_rows.unionByName(line_rows)
-               .groupBy("key")
-               .applyInPandasWithState(order_state.update_order, order_state.OUTPUT_SCHEMA,
-                                       order_state.STATE_SCHEMA, "update", "NoTimeout"))
-    mart = _with_customers(changed, customers)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    order_types = {f.name: f.dataType for f in orders.schema.fields}
+    tagged = (orders.select(F.col("order_id").alias("key"), F.lit(True).alias("is_order"),
+                            *ORDER_ATTRIBUTES, *[F.lit(None).cast("double").alias(a) for _, a in LINE_SUMS])
+              .unionByName(lines.select(F.col("order_id").alias("key"), F.lit(False).alias("is_order"),
+                                        *[F.lit(None).cast(order_types[c]).alias(c) for c in ORDER_ATTRIBUTES],
+                                        *[F.col(a) for _, a in LINE_SUMS])))
+    per_order = (tagged.groupBy("key")
+                 .agg(F.count(F.when(F.col("is_order"), 1)).alias("_copies"),
+                      F.count(F.when(~F.col("is_order"), 1)).alias("total_items_ordered"),
+                      *[F.max(c).alias(c) for c in ORDER_ATTRIBUTES],
+                      *[F.sum(a).alias(out) for out, a in LINE_SUMS]))
+    demographics = stg_customers(customers, ids_as_strings=False).select(
+        "customer_id", "country", "customer_age", "customer_gender")
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        ready = (changed.where((F.col("_copies") > 0) & (F.col("total_items_ordered") > 0))
+                 .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+                 .join(demographics, "customer_id", "inner")
+                 .select(F.col("key").cast("string").alias("order_id"), "order_date", "order_status", "country",
+                         "customer_age", "customer_gender", "payment_method", "discount_code",
+                         "shipping_fees_eur", F.col("total_items_ordered").cast("long"),
+                         *[out for out, _ in LINE_SUMS])
+                 .persist())
         try:
-            merge_keyed_table(batch.sparkSession, mart_path, batch, batch.select("order_id"), "order_id", buckets)
+            merge_keyed_table(ready.sparkSession, mart_path, ready, ready.select("order_id"), "order_id", buckets)
         finally:
-            batch.unpersist()
+            ready.unpersist()
 
-    return _start(mart, checkpoint, on_batch, available_now)
+    return _start(per_order, checkpoint, on_batch, available_now)
 
 
 def read_result(spark: SparkSession, table_path: str) -> DataFrame:
