@@ -102,20 +102,20 @@ def fit_rates(documents: DataFrame, totals: list[float], highest: float = 1.0) -
     """A rate from 0 to `highest` for each document, as an expression on its `chances`.
 
     The rates bring the expected totals, the sums of rate * n_tokens * chance, as near to `totals` as
-    they can.  All start at `highest`.  Each step moves against the gradient, scaled by the inverse of
-    the domains' overlap so that rare domains take part at once, and is cut to the allowed range.
+    they can, each difference measured against the domain's present total.  All start at `highest`.
+    Each step moves against the gradient and is cut to the allowed range; the present totals bound the
+    curvature, so whole steps never overshoot.
     """
-    size = len(totals)
-    chance = [F.get("chances", F.lit(k)) for k in range(size)]
-    overlap = documents.agg(*(F.sum(F.col("n_tokens") * chance[i] * chance[j]) for i in range(size) for j in range(size))).first()
-    matrix = np.array([x or 0.0 for x in overlap]).reshape(size, size)
-    scale = np.linalg.pinv(matrix + np.eye(size) * max(matrix.max(), 1.0) * 1e-9)
+    chance = [F.get("chances", F.lit(k)) for k in range(len(totals))]
+    present = None
     rate, last = F.lit(float(highest)), None
     for _ in range(_MAX_STEPS):
         reached = np.array([x or 0.0 for x in documents.agg(*(F.sum(rate * F.col("n_tokens") * x) for x in chance)).first()])
+        if present is None:
+            present = np.maximum(reached / highest, 1e-9)
         if last is not None and np.abs(reached - last).max() <= 1e-4 * max(sum(totals), 1.0):
             break
-        step, last = scale @ (reached - np.array(totals)), reached
+        step, last = (reached - np.array(totals)) / present, reached
         change = sum((x * float(s) for x, s in zip(chance, step, strict=True)), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), F.least(F.lit(float(highest)), rate - change))
     return rate
