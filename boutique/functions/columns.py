@@ -47,10 +47,6 @@ def normalised_channel(c: ColumnOrName) -> Column:
     return F.lower(F.trim(col(c)))
 
 
-def round_half_even(c: ColumnOrName, digits: int) -> Column:
-    return F.bround(col(c), digits)
-
-
 def percent_label(share: ColumnOrName, digits: int = 1) -> Column:
     """100 * share rounded to ``digits`` decimals (halves to even) followed by '%', e.g. '6.2%'."""
     pct = F.bround(col(share).cast("decimal(38,18)") * 100, digits)

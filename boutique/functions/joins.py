@@ -1,35 +1,25 @@
-"""Join helpers for the two shapes that hurt at scale: NULL join keys and small dimension tables."""
+"""Left join for keys that are often NULL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# NULL keys are dealt to this many join keys of their own, which match nothing.
+NULL_SPREAD = 1 << 20
+
 
 def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` where many left keys may be NULL.
 
-    A NULL key never matches, but a plain left join still shuffles those rows and
-    hashes them all to one partition.  Here they bypass the join: the rows with a
-    key are joined, the others get NULL right-hand columns, and the two parts are
-    unioned (no shuffle for the union).  Output: left's columns, then right's
-    non-key columns.
-    """
-    right_cols = [f for f in right.schema.fields if f.name != key]
-    out_cols = left.columns + [f.name for f in right_cols]
-    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left").select(*out_cols)
-    unkeyed = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_cols])
-    return keyed.unionByName(unkeyed)
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check runs a small counting job over ``df`` (capped at max_rows + 1 rows).
-    Above the bound the frame is returned unmarked and Spark picks a shuffle join,
-    which adaptive execution may still turn into a broadcast from measured sizes.
+    A NULL key never matches, but a plain left join hashes all such rows to one partition.
+    Here a second join column is 0 for real keys and a spread hash of the row for NULL keys,
+    so one join reads each side once and no partition gathers the NULLs.  Output: left's
+    columns, then right's non-key columns.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    right_cols = [c for c in right.columns if c != key]
+    spread = F.pmod(F.xxhash64(*left.columns), F.lit(NULL_SPREAD)) + 1
+    keyed = left.withColumn("_spread", F.when(F.col(key).isNull(), spread).otherwise(0).cast("long"))
+    matches = right.select(F.col(key).alias("_key"), F.lit(0).cast("long").alias("_zero"), *right_cols)
+    same = (F.col(key) == F.col("_key")) & (F.col("_spread") == F.col("_zero"))
+    return keyed.join(matches, same, "left").select(*left.columns, *right_cols)

@@ -20,12 +20,6 @@ from pyspark.sql import types as T
 
 from boutique.session import shared_folder
 
-# Largest table of distinct values that is broadcast when ranks are joined back.
-BROADCAST_MAX_ROWS = 2_000_000
-# Tables of at most this many rows (checked by counting) are ordered in one partition;
-# larger ones go through range partitioning.
-SMALL_TABLE_ROWS = 200_000
-
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
@@ -42,15 +36,6 @@ def prefix_sums(df: DataFrame, order_cols: list[str], weight: str | None = None,
     ``out`` is the 0-based position of the row.
     """
     w = F.col(weight) if weight else F.lit(1)
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    rows = df.count()
-    if ranges is None and rows <= SMALL_TABLE_ROWS:
-        # Proven small: one ordered window is cheaper than sampling ranges.
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        weighted = df.withColumn("_weight", w.cast("long"))
-        total = weighted.agg(F.sum("_weight")).first()[0] or 0
-        return (weighted.withColumn(out, F.coalesce(F.sum("_weight").over(before), F.lit(0))).drop("_weight"),
-                rows, total)
     shared_folder(df.sparkSession)  # makes sure a checkpoint folder is set
     ranged = (df.repartitionByRange(_range_count(df, ranges), *[F.col(c).asc_nulls_first() for c in order_cols])
               .withColumn("_range", F.spark_partition_id())
@@ -88,10 +73,8 @@ def tied_rank(df: DataFrame, value: Column | str, out: str, *, ranges: int | Non
     keyed = df.withColumn("_rank_key", v)
     counts = (keyed.where(F.col("_rank_key").isNotNull())
               .groupBy("_rank_key").agg(F.count(F.lit(1)).alias("_count")))
-    ranked, distinct_values, rows = prefix_sums(counts, ["_rank_key"], "_count", ranges=ranges, out="_before")
+    ranked, _, rows = prefix_sums(counts, ["_rank_key"], "_count", ranges=ranges, out="_before")
     ranks = ranked.select("_rank_key", (F.col("_before") + 1).alias(out))
-    if distinct_values <= BROADCAST_MAX_ROWS:
-        ranks = F.broadcast(ranks)
     return keyed.join(ranks, "_rank_key", "left").drop("_rank_key"), rows
 
 
@@ -124,14 +107,6 @@ def sequence_positions(df: DataFrame, group_cols: list[str], order_cols: list[st
     lag_cols = list(lag_cols or [])
     keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
     carried = group_cols + [c for c in lag_cols if c not in group_cols]
-    if ranges is None and df.count() <= SMALL_TABLE_ROWS:
-        # Proven small: ordinary windows per group.
-        in_group = Window.partitionBy(*group_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        out = df.withColumn("_group_pos", F.row_number().over(in_group) - 1)
-        for c in carried:
-            previous = F.col(c) if c in group_cols else F.lag(c, 1).over(in_group)
-            out = out.withColumn(f"_prev_{c}", F.when(F.col("_group_pos") > 0, previous))
-        return out
     shared_folder(df.sparkSession)
     ranged = (df.repartitionByRange(_range_count(df, ranges), *keys)
               .withColumn("_range", F.spark_partition_id())

@@ -83,11 +83,6 @@ def mart_customer_lifetime_value(spark: SparkSession, raw_folder: str) -> DataFr
     return _stored(spark, "mart_customer_lifetime_value", Layers(spark, raw_folder).lifetime_value_mart)
 
 
-def customer_lifetime_value(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The lifetime value mart as a lazy DataFrame, without storing it."""
-    return Layers(spark, raw_folder).lifetime_value_mart
-
-
 # Cohorts ------------------------------------------------------------------------
 
 def delivered_order_base(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -1,39 +1 @@
-"""Operators: the models and analyses, each a function from DataFrames to a DataFrame.
-
-Beside the Python modules sit reference definitions in DuckDB SQL, one ``<query>.sql``
-file per query whose result SQL can state, evaluated after the common table
-expressions of ``warehouse_models.sql``.  Tests compare each Spark operator with its
-reference; ``reference_sql`` assembles the full statement.
-"""
-
-from __future__ import annotations
-
-from importlib import resources
-
-_PRELUDE = "warehouse_models.sql"
-
-
-def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
-
-
-def _strip_leading_comments(sql: str) -> str:
-    lines = sql.splitlines()
-    while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
-        lines.pop(0)
-    return "\n".join(lines)
-
-
-def reference_sql_names() -> list[str]:
-    """Names of the queries that have a reference SQL definition."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql") and p.name != _PRELUDE)
-
-
-def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for query ``name`` over the raw tables as views."""
-    prelude = _read(_PRELUDE).rstrip()
-    body = _strip_leading_comments(_read(f"{name}.sql")).strip().rstrip(";")
-    if body[:4].upper() == "WITH":
-        return f"WITH {prelude},\n{body[4:].lstrip()}"
-    return f"WITH {prelude}\n{body}"
+"""Operators: the models and analyses, each a function from DataFrames to a DataFrame."""

@@ -38,11 +38,13 @@ def daily_spend(stg_marketing: DataFrame, by_channel: bool = False) -> DataFrame
 
 def revenue_calendar(base: DataFrame) -> DataFrame:
     """(date, revenue_ht) for every day from the first to the last order date; 0 without sales."""
-    days = (base.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
-            .where(F.col("lo").isNotNull())
-            .select(F.explode(F.sequence("lo", "hi")).alias("date")))
-    return (days.join(daily_revenue(base), "date", "left")
-            .select("date", F.coalesce(F.col("revenue_ht"), F.lit(0.0)).alias("revenue_ht")))
+    # One row per day, so ordering them in one task is cheap; each day also yields the empty days after it.
+    order = Window.orderBy("date")
+    daily = daily_revenue(base).where(F.col("date").isNotNull()).withColumn(
+        "_last", F.coalesce(F.date_sub(F.lead("date").over(order), 1), F.col("date")))
+    on_day = F.when(F.col("_day") == F.col("date"), F.coalesce("revenue_ht", F.lit(0.0))).otherwise(0.0)
+    return (daily.withColumn("_day", F.explode(F.sequence("date", "_last")))
+            .select(F.col("_day").alias("date"), on_day.alias("revenue_ht")))
 
 
 def daily_spend_revenue(base: DataFrame, stg_marketing: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Exact per-group quantiles come from exact global positions (range partitioning, see
 ``boutique.functions.ranking``), so the largest country never has to fit in one task's
-memory.  The approximate variants use Spark's mergeable sketches (HyperLogLog++ for
-distinct counts, Greenwald-Khanna for percentiles), which are combined map-side.
+memory.  Distinct visitors come from a mergeable sketch (HyperLogLog++), combined map-side.
 """
 
 from __future__ import annotations
@@ -51,34 +50,13 @@ def order_value_quartiles_by_country(finance_mart: DataFrame) -> DataFrame:
     return exact_group_quantiles(finance_mart, "country", "order_revenue_ht_eur")
 
 
-# Groups up to this many values get exact percentiles from an in-memory buffer; larger groups
-# use the mergeable sketch, whose rank error there is far below one value gap.
-EXACT_GROUP_MAX_VALUES = 10_000
+def approx_order_value_percentiles(finance_mart: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of order net value per country, with the number of orders.
 
-
-def approx_order_value_percentiles(finance_mart: DataFrame, accuracy: int = 100_000,
-                                   exact_group_max: int = EXACT_GROUP_MAX_VALUES) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of order net value per country, with the exact
-    number of orders.
-
-    A sketch returns an order statistic, not the value interpolated between two of them, so
-    on a small group it can miss by a whole gap between neighbouring values.  Groups of at
-    most ``exact_group_max`` values are therefore computed exactly (their buffer is bounded
-    by that size); larger groups use the sketch, whose rank error is about count/accuracy.
+    A sketch can miss by a whole gap between neighbouring values of a small country, so every
+    country's percentiles come from exact positions, whatever its size.
     """
-    probabilities = [0.5, 0.9, 0.99]
-    values = finance_mart.where(F.col("order_revenue_ht_eur").isNotNull()).select("country", "order_revenue_ht_eur")
-    sizes = values.groupBy(F.col("country").alias("_group")).agg(F.count(F.lit(1)).alias("orders"))
-    sized = values.join(sizes, F.col("country").eqNullSafe(F.col("_group")), "inner").select(
-        "country", "order_revenue_ht_eur", "orders")
-    small = (sized.where(F.col("orders") <= exact_group_max).groupBy("country")
-             .agg(F.max("orders").alias("orders"), F.percentile("order_revenue_ht_eur", probabilities).alias("_p")))
-    large = (sized.where(F.col("orders") > exact_group_max).groupBy("country")
-             .agg(F.max("orders").alias("orders"),
-                  F.percentile_approx("order_revenue_ht_eur", probabilities, accuracy).cast("array<double>").alias("_p")))
-    return (small.unionByName(large)
-            .select("country", F.col("orders").cast("long"),
-                    F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99")))
+    return exact_group_quantiles(finance_mart, "country", "order_revenue_ht_eur", (0.5, 0.9, 0.99), ("p50", "p90", "p99"))
 
 
 def approx_daily_unique_visitors(stg_web_sessions: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -1,8 +1,7 @@
 """Product analyses: margin and returns per category, top products, products bought together.
 
-Lines join the product catalogue on product_id.  The catalogue is bounded (it stops
-growing with the shop's volume), so it is broadcast after a size check; one product
-holding a large share of lines (gift wrapping) then causes no shuffle skew.
+Lines are summed per product before they meet the catalogue, so one product holding a large
+share of lines (gift wrapping) causes no shuffle skew.
 """
 
 from __future__ import annotations
@@ -10,22 +9,21 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from boutique.functions.columns import ratio
-from boutique.functions.joins import broadcast_if_bounded
 from boutique.operators.finance import DELIVERED, kept_lines
 
-# Largest catalogue (rows) that is broadcast to the line scan.
-CATALOGUE_BROADCAST_ROWS = 5_000_000
 
-
-def _with_category(lines: DataFrame, stg_products: DataFrame, how: str = "left") -> DataFrame:
-    catalogue = broadcast_if_bounded(stg_products.select("product_id", "product_category"),
-                                     CATALOGUE_BROADCAST_ROWS)
-    return lines.join(catalogue, "product_id", how)
+def _by_category(lines: DataFrame, stg_products: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Sums per product category.  Lines are summed per product before the catalogue joins, so a
+    product on a large share of lines is one row by then."""
+    per_product = lines.groupBy("product_id").agg(*[total.alias(name) for name, total in sums.items()])
+    catalogue = stg_products.select("product_id", "product_category")
+    return (per_product.join(catalogue, "product_id", "left").groupBy("product_category")
+            .agg(*[F.sum(name).alias(name) for name in sums]))
 
 
 def product_category_margin(enriched: DataFrame, stg_products: DataFrame) -> DataFrame:
@@ -34,28 +32,21 @@ def product_category_margin(enriched: DataFrame, stg_products: DataFrame) -> Dat
     A product listed twice in the catalogue counts twice; lines of unknown products fall in
     the NULL category.
     """
-    lines = _with_category(kept_lines(enriched), stg_products)
-    return (lines.groupBy("product_category")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-                 F.coalesce(F.sum("total_ttc_eur"), F.lit(0.0)).alias("revenue_ttc_eur"),
-                 F.coalesce(F.sum("total_ht_eur"), F.lit(0.0)).alias("revenue_ht_eur"),
-                 F.coalesce(F.sum("total_cost_eur"), F.lit(0.0)).alias("cost_eur"),
-                 F.coalesce(F.sum("net_margin_eur"), F.lit(0.0)).alias("net_margin_eur"))
+    money = {"revenue_ttc_eur": "total_ttc_eur", "revenue_ht_eur": "total_ht_eur", "cost_eur": "total_cost_eur",
+             "net_margin_eur": "net_margin_eur"}
+    sums = {"lines": F.count(F.lit(1)), "units": F.coalesce(F.sum("quantity"), F.lit(0)).cast("long"),
+            **{name: F.coalesce(F.sum(column), F.lit(0.0)) for name, column in money.items()}}
+    return (_by_category(kept_lines(enriched), stg_products, sums)
             .withColumn("margin_rate", ratio("net_margin_eur", "revenue_ht_eur")))
 
 
 def returns_rate_by_category(enriched: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Units delivered, returned and cancelled per category, and the share returned."""
-    lines = _with_category(enriched, stg_products)
-
     def units(status: str):
         return F.coalesce(F.sum(F.when(F.col("item_status") == status, F.col("quantity"))), F.lit(0)).cast("long")
 
-    return (lines.groupBy("product_category")
-            .agg(units("Delivered").alias("units_delivered"),
-                 units("Returned").alias("units_returned"),
-                 units("Cancelled").alias("units_cancelled"))
+    sums = {f"units_{status.lower()}": units(status) for status in ("Delivered", "Returned", "Cancelled")}
+    return (_by_category(enriched, stg_products, sums)
             .withColumn("return_rate",
                         ratio("units_returned", F.col("units_delivered") + F.col("units_returned"))))
 

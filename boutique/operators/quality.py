@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boutique.functions.joins import broadcast_if_bounded, left_join_nullable_key
+from boutique.functions.joins import left_join_nullable_key
 from boutique.sources.sinks import write_table
 
 
@@ -134,9 +134,8 @@ def quarantine_reasons(order_items: DataFrame, orders: DataFrame, products: Data
     """
     lines = order_items.withColumn("_row", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     known_orders = orders.select(F.col("id").alias("order_id")).distinct().withColumn("_order_known", F.lit(True))
-    known_products = broadcast_if_bounded(
-        products.select(F.col("id").alias("product_id")).distinct().withColumn("_product_known", F.lit(True)),
-        5_000_000)
+    known_products = (products.select(F.col("id").alias("product_id")).distinct()
+                      .withColumn("_product_known", F.lit(True)))
     firsts = lines.groupBy("item_id").agg(F.min("_row").alias("_first_row"))
     checked = (lines.join(known_orders, "order_id", "left")
                .join(firsts, "item_id", "left"))

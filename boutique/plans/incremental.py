@@ -101,16 +101,25 @@ def store_finance_mart(path: str, orders: DataFrame, order_items: DataFrame, cus
     write_keyed_table(finance_mart_from_raw(orders, order_items, customers), path, FINANCE_MART_KEY, buckets)
 
 
-def merge_finance_mart(spark: SparkSession, path: str, orders: DataFrame, order_items: DataFrame,
-                       customers: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def touched_orders(batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
+    """Ids of the orders that a batch of raw orders and lines names, on an order or on a line."""
+    return (batch_orders.select(F.col("id").alias("order_id"))
+            .unionByName(batch_items.select("order_id")).where(F.col("order_id").isNotNull()).distinct())
+
+
+def merge_finance_mart(spark: SparkSession, path: str, batch_orders: DataFrame, batch_items: DataFrame,
+                       orders: DataFrame, order_items: DataFrame, customers: DataFrame,
+                       buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge a batch of raw orders and lines into the stored finance mart, keyed on order_id.
 
-    Every order id named by the batch (on an order or on a line) is touched: its stored rows
-    are replaced by the rows the batch yields for it.
+    ``orders`` and ``order_items`` hold all raw rows so far, the batch included.  Every order the
+    batch names is rebuilt from all its rows there, so a late line adds to its order.
     """
-    touched = (stg_orders(orders).select(FINANCE_MART_KEY)
-               .unionByName(stg_order_items(order_items).select(FINANCE_MART_KEY)))
-    merge_keyed_table(spark, path, finance_mart_from_raw(orders, order_items, customers), touched,
+    touched = touched_orders(batch_orders, batch_items)
+    rebuilt = finance_mart_from_raw(
+        orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi").select(orders.columns),
+        order_items.join(touched, "order_id", "left_semi").select(order_items.columns), customers)
+    merge_keyed_table(spark, path, rebuilt, touched.select(F.col("order_id").cast("string").alias("order_id")),
                       FINANCE_MART_KEY, buckets)
 
 
@@ -149,17 +158,22 @@ def store_customer_lifetime_value(facts_path: str, table_path: str, orders: Data
                       CUSTOMER_KEY, buckets)
 
 
-def upsert_customer_lifetime_value(spark: SparkSession, facts_path: str, table_path: str, orders: DataFrame,
-                                   order_items: DataFrame, customers: DataFrame,
+def upsert_customer_lifetime_value(spark: SparkSession, facts_path: str, table_path: str, batch_orders: DataFrame,
+                                   batch_items: DataFrame, orders: DataFrame, order_items: DataFrame,
+                                   customers: DataFrame,
                                    buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert the customers with a delivered order in a new batch.
+    """Upsert the customers whose delivered orders a new batch adds or completes.
 
+    ``orders`` and ``order_items`` hold all raw rows so far, the batch included.
     The batch's delivered-order facts replace any stored facts of the same orders (within
     the customers' buckets); then those customers' rows are recomputed from all their
     stored facts and replace their rows in the table.  Both steps are keyed replacements,
     so upserting the same batch twice changes nothing.
     """
-    batch_facts = delivered_order_facts(orders, order_items).checkpoint(eager=True)
+    touched = touched_orders(batch_orders, batch_items)
+    batch_facts = delivered_order_facts(
+        orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi").select(orders.columns),
+        order_items.join(touched, "order_id", "left_semi").select(order_items.columns)).checkpoint(eager=True)
     changed = batch_facts.select(CUSTOMER_KEY).where(F.col(CUSTOMER_KEY).isNotNull()).distinct()
     facts_bucketed = spark.read.parquet(facts_path)
     hit = [r[0] for r in changed.select(bucket_of(CUSTOMER_KEY, buckets)).distinct().collect()]

@@ -29,6 +29,9 @@ class Layers:
     def override(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (e.g. a stored copy) wherever model ``name`` is needed."""
         self._cache[name] = df
+        if name == "int_orders_financial_aggregated":
+            # The marts join on integer ids; the stored copy holds them as decimal strings.
+            self._cache["_financials_by_stored_ids"] = df.withColumn("order_id", df["order_id"].cast("long"))
 
     @property
     def enriched(self) -> DataFrame:

@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and DuckDB helpers."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from boutique.sources.raw import RAW_TABLES
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -45,51 +39,3 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    for table in RAW_TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con.execute(sql).fetchdf()
-
-
-def _canonical(value):
-    if value is None or value is pd.NaT or value is pd.NA:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 4)
-    if isinstance(value, pd.Timestamp):
-        return value.date()
-    if isinstance(value, (list, tuple, np.ndarray)):
-        return tuple(_canonical(v) for v in value)
-    if hasattr(value, "item") and not isinstance(value, (str, bytes)):
-        return _canonical(value.item())
-    return value
-
-
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_canonical(v) for v in row) for row in df.astype(object).itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if v is not None else 0) for v in r))
-
-
-def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=2e-4)
-        except (TypeError, ValueError):
-            return False
-    return a == b
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
-    """Equal as multisets of rows; doubles within a relative 1e-6 (and 2e-4 absolute)."""
-    assert list(actual.columns) == list(expected.columns)
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    got, want = _rows(actual), _rows(expected)
-    for g, w in zip(got, want):
-        assert all(_close(x, y) for x, y in zip(g, w)), f"row {g} != {w}"

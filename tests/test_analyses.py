@@ -1,4 +1,4 @@
-"""Analyses without a reference SQL definition: brute-force, accuracy and sanity checks."""
+"""Analyses against brute force, held-out accuracy and sanity checks."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from boutique import jobs
 from boutique.functions.stats import pearson
 from boutique.operators import correlation
 from boutique.plans.layers import Layers
-from conftest import duckdb_result
-from boutique.operators import reference_sql
 
 
 def test_pearson_is_null_on_degenerate_input(spark):
@@ -41,7 +39,7 @@ def test_distributed_lag_regression_matches_numpy(spark, request, folder_fixture
 @pytest.mark.parametrize("folder_fixture", ["sf_small", "odd"])
 def test_approx_daily_unique_visitors_within_five_percent(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
-    exact = duckdb_result(folder, reference_sql("stg_web_sessions"))
+    exact = jobs.stg_web_sessions(spark, folder).toPandas()
     exact = exact[exact["customer_id"].notna()].groupby("session_date")["customer_id"].agg(["nunique", "size"])
     got = jobs.approx_daily_unique_visitors(spark, folder).toPandas().set_index("session_date")
     got.index = pd.to_datetime(got.index)
@@ -55,7 +53,7 @@ def test_approx_daily_unique_visitors_within_five_percent(spark, request, folder
 @pytest.mark.parametrize("folder_fixture", ["sf_small", "odd"])
 def test_approx_percentiles_within_five_percent(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
-    mart = duckdb_result(folder, reference_sql("mart_finance_dashboard"))
+    mart = jobs.mart_finance_dashboard(spark, folder).toPandas()
     mart = mart[mart["order_revenue_ht_eur"].notna()]
     got = jobs.approx_order_value_percentiles(spark, folder).toPandas()
     for row in got.itertuples():

@@ -85,11 +85,9 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_no_single_partition_window_in_rfm_plan(spark, sf_small, monkeypatch):
-    """With the buyers above the small-table bound, no step orders all buyers in one partition."""
+def test_no_single_partition_window_in_rfm_plan(spark, sf_small):
+    """No step orders all buyers in one partition."""
     from boutique import jobs
-    from boutique.functions import ranking
-    monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 0)
     plan = _plan(jobs.rfm_scores(spark, sf_small))
     assert "SinglePartition" not in plan
     assert "CartesianProduct" not in plan
