@@ -1,91 +1,21 @@
-"""Keyed tables kept current by merging changes instead of rebuilding them.
-
-A keyed table is a Parquet folder partitioned by ``_bucket`` = hash(key) mod B.  A merge
-replaces every stored row whose key was touched by the new rows of those keys, and
-rewrites only the buckets it touched: Spark prunes the read to those partitions and
-overwrites them with dynamic partition overwrite, leaving the other buckets untouched.
-Replaying the same merge yields the same table, so a job retried after a failure, or a
-stream batch re-executed after a restart, cannot double-count.
+"""Warehouse tables kept current by merging changes instead of rebuilding them.
+
+The tables are keyed (``boutique.sources.keyed``): a merge writes the rows of its own batch and
+replaces them by key, so repeating it after a failure cannot double-count.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutique.operators import cohorts, finance
 from boutique.operators.staging import stg_customers, stg_order_items, stg_orders
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def _keys(key: str | list[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
-def bucket_of(key: str | list[str] | Column, buckets: int) -> Column:
-    cols = [key] if isinstance(key, Column) else [F.col(k) for k in _keys(key)]
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
-
-
-def write_keyed_table(df: DataFrame, path: str, key: str | list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store ``df`` at ``path`` partitioned by key bucket, replacing the whole table."""
-    (df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET)
-       .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows, without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def merge_keyed_table(spark: SparkSession, path: str, new_rows: DataFrame, touched_keys: DataFrame,
-                      key: str | list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the stored rows of every key in ``touched_keys`` by the rows of ``new_rows``.
-
-    Keys compare NULL-safely (a NULL key part is a value of its own).  ``new_rows`` must hold
-    only touched keys.  Only the buckets of touched keys are read and rewritten.  The merged
-    buckets are checkpointed before the write, so the write never reads the files it replaces.
-    A table that does not exist yet is created from ``new_rows``.
-    """
-    keys = _keys(key)
-    if not table_exists(spark, path):
-        write_keyed_table(new_rows, path, keys, buckets)
-        return
-    touched = touched_keys.select(*keys).distinct().withColumn(BUCKET, bucket_of(keys, buckets))
-    # One small value per touched bucket (at most ``buckets`` values).
-    hit = sorted(r[0] for r in touched.select(BUCKET).distinct().collect())
-    if not hit:
-        return
-    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(hit))
-    t = touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    kept = stored.join(t, [stored[k].eqNullSafe(t[f"_t_{k}"]) for k in keys], "left_anti")
-    incoming = new_rows.withColumn(BUCKET, bucket_of(keys, buckets)).select(*stored.columns)
-    # Hash-partitioning by bucket writes one file per bucket instead of one per task and bucket.
-    merged = kept.unionByName(incoming).repartition(BUCKET).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    present = {r[0] for r in merged.select(BUCKET).distinct().collect()}
-    schema = merged.drop(BUCKET).schema
-    for b in hit:
-        if b not in present:
-            # Every row of this bucket was replaced by nothing: overwrite it with no rows.
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
-
+from boutique.sources.keyed import merge_keyed_table, read_keyed_table, write_keyed_table
 
 # Finance mart ---------------------------------------------------------------------
 
-FINANCE_MART_KEY = "order_id"
+ORDER_KEY = "order_id"
 
 
 def finance_mart_from_raw(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -95,10 +25,9 @@ def finance_mart_from_raw(orders: DataFrame, order_items: DataFrame, customers:
     return finance.mart_finance_dashboard(stg_orders(orders), financials, stg_customers(customers))
 
 
-def store_finance_mart(path: str, orders: DataFrame, order_items: DataFrame, customers: DataFrame,
-                       buckets: int = DEFAULT_BUCKETS) -> None:
+def store_finance_mart(path: str, orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> None:
     """Build the finance mart from a first batch and store it as a keyed table."""
-    write_keyed_table(finance_mart_from_raw(orders, order_items, customers), path, FINANCE_MART_KEY, buckets)
+    write_keyed_table(finance_mart_from_raw(orders, order_items, customers), path, [ORDER_KEY])
 
 
 def touched_orders(batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
@@ -107,20 +36,25 @@ def touched_orders(batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame
             .unionByName(batch_items.select("order_id")).where(F.col("order_id").isNotNull()).distinct())
 
 
-def merge_finance_mart(spark: SparkSession, path: str, batch_orders: DataFrame, batch_items: DataFrame,
-                       orders: DataFrame, order_items: DataFrame, customers: DataFrame,
-                       buckets: int = DEFAULT_BUCKETS) -> None:
+def _rows_of(touched: DataFrame, orders: DataFrame, order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi").select(orders.columns),
+            order_items.join(touched, "order_id", "left_semi").select(order_items.columns))
+
+
+def _as_strings(touched: DataFrame) -> DataFrame:
+    return touched.select(F.col("order_id").cast("string").alias("order_id"))
+
+
+def merge_finance_mart(path: str, batch_orders: DataFrame, batch_items: DataFrame,
+                       orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> None:
     """Merge a batch of raw orders and lines into the stored finance mart, keyed on order_id.
 
     ``orders`` and ``order_items`` hold all raw rows so far, the batch included.  Every order the
     batch names is rebuilt from all its rows there, so a late line adds to its order.
     """
     touched = touched_orders(batch_orders, batch_items)
-    rebuilt = finance_mart_from_raw(
-        orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi").select(orders.columns),
-        order_items.join(touched, "order_id", "left_semi").select(order_items.columns), customers)
-    merge_keyed_table(spark, path, rebuilt, touched.select(F.col("order_id").cast("string").alias("order_id")),
-                      FINANCE_MART_KEY, buckets)
+    rebuilt = finance_mart_from_raw(*_rows_of(touched, orders, order_items), customers)
+    merge_keyed_table(path, rebuilt, [ORDER_KEY], replaced=_as_strings(touched))
 
 
 # Customer lifetime value ------------------------------------------------------------
@@ -149,44 +83,30 @@ def _lifetime_rows(customers: DataFrame, facts: DataFrame, customer_ids: DataFra
 
 
 def store_customer_lifetime_value(facts_path: str, table_path: str, orders: DataFrame, order_items: DataFrame,
-                                  customers: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+                                  customers: DataFrame) -> None:
     """Build the lifetime value table from a first batch; keep its delivered-order facts beside it."""
-    facts = delivered_order_facts(orders, order_items)
-    write_keyed_table(facts, facts_path, CUSTOMER_KEY, buckets)
-    spark = orders.sparkSession
-    write_keyed_table(_lifetime_rows(customers, read_keyed_table(spark, facts_path)), table_path,
-                      CUSTOMER_KEY, buckets)
+    write_keyed_table(delivered_order_facts(orders, order_items), facts_path, [ORDER_KEY])
+    facts = read_keyed_table(orders.sparkSession, facts_path)
+    write_keyed_table(_lifetime_rows(customers, facts), table_path, [CUSTOMER_KEY])
 
 
 def upsert_customer_lifetime_value(spark: SparkSession, facts_path: str, table_path: str, batch_orders: DataFrame,
                                    batch_items: DataFrame, orders: DataFrame, order_items: DataFrame,
-                                   customers: DataFrame,
-                                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert the customers whose delivered orders a new batch adds or completes.
-
-    ``orders`` and ``order_items`` hold all raw rows so far, the batch included.
-    The batch's delivered-order facts replace any stored facts of the same orders (within
-    the customers' buckets); then those customers' rows are recomputed from all their
-    stored facts and replace their rows in the table.  Both steps are keyed replacements,
-    so upserting the same batch twice changes nothing.
+                                   customers: DataFrame) -> None:
+    """Upsert the customers whose delivered orders a new batch adds, completes or takes away.
+
+    ``orders`` and ``order_items`` hold all raw rows so far, the batch included.  The facts of the
+    orders that the batch names are rebuilt; their customers' rows are then recomputed from all their
+    facts.  The facts are stored last: a run that dies in between finds the old ones and, when it is
+    repeated, the same customers.
     """
-    touched = touched_orders(batch_orders, batch_items)
-    batch_facts = delivered_order_facts(
-        orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi").select(orders.columns),
-        order_items.join(touched, "order_id", "left_semi").select(order_items.columns)).checkpoint(eager=True)
-    changed = batch_facts.select(CUSTOMER_KEY).where(F.col(CUSTOMER_KEY).isNotNull()).distinct()
-    facts_bucketed = spark.read.parquet(facts_path)
-    hit = [r[0] for r in changed.select(bucket_of(CUSTOMER_KEY, buckets)).distinct().collect()]
-    if not hit:
-        return
-    stored_facts = facts_bucketed.where(F.col(BUCKET).isin(hit))
-    kept = stored_facts.join(batch_facts.select("order_id").distinct(), "order_id", "left_anti")
-    merged_facts = kept.unionByName(
-        batch_facts.where(F.col(CUSTOMER_KEY).isNotNull())
-        .withColumn(BUCKET, bucket_of(CUSTOMER_KEY, buckets)).select(*stored_facts.columns)
-    ).repartition(BUCKET).checkpoint(eager=True)
-    (merged_facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(facts_path))
-    customer_facts = merged_facts.drop(BUCKET).join(changed, CUSTOMER_KEY, "left_semi")
-    new_rows = _lifetime_rows(customers, customer_facts, changed)
-    merge_keyed_table(spark, table_path, new_rows, changed, CUSTOMER_KEY, buckets)
+    touched = touched_orders(batch_orders, batch_items).checkpoint()
+    ids = _as_strings(touched)
+    batch_facts = delivered_order_facts(*_rows_of(touched, orders, order_items)).checkpoint()
+    stored = read_keyed_table(spark, facts_path)
+    changed = (stored.join(ids, ORDER_KEY, "left_semi").select(CUSTOMER_KEY)
+               .unionByName(batch_facts.select(CUSTOMER_KEY)).where(F.col(CUSTOMER_KEY).isNotNull())
+               .distinct().checkpoint())
+    facts = stored.join(ids, ORDER_KEY, "left_anti").unionByName(batch_facts).join(changed, CUSTOMER_KEY, "left_semi")
+    merge_keyed_table(table_path, _lifetime_rows(customers, facts, changed), [CUSTOMER_KEY], replaced=changed)
+    merge_keyed_table(facts_path, batch_facts, [ORDER_KEY], replaced=ids)

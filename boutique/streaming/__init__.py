@@ -2,7 +2,7 @@
 
 Each job reads its source with the declared raw schema, keeps its aggregate state in the
 checkpointed state store, and after every micro-batch merges the changed rows into a
-keyed table (``boutique.plans.incremental``).  A merge replaces rows by key, so a
+keyed table (``boutique.sources.keyed``).  A merge replaces rows by key, so a
 micro-batch re-executed after a restart leaves the table as it was: restarting from the
 checkpoint neither loses nor double-counts a row.  No watermark is set, so no row is
 dropped for arriving late.

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boutique.operators.finance import int_order_items_enriched, int_orders_financial_aggregated, kept_lines
 from boutique.operators.marketing import DEFAULT_UTM_SOURCE
 from boutique.operators.staging import stg_customers, stg_order_items, stg_orders, stg_web_sessions
-from boutique.plans.incremental import DEFAULT_BUCKETS, merge_keyed_table, read_keyed_table
+from boutique.sources.keyed import merge_keyed_table, read_keyed_table
 from boutique.sources.raw import RAW_SCHEMAS
 from boutique.streaming import read_raw_stream, use_rocksdb_state
 
@@ -26,15 +26,9 @@ def _start(df: DataFrame, checkpoint: str, on_batch, available_now: bool, output
     return writer.start()
 
 
-def _merge_changed(table_path: str, keys: list[str], buckets: int):
+def _merge_changed(table_path: str, keys: list[str]):
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        # The batch is read several times by the merge; keep it instead of re-running the
-        # stateful micro-batch plan each time.
-        changed = changed.persist()
-        try:
-            merge_keyed_table(changed.sparkSession, table_path, changed, changed.select(*keys), keys, buckets)
-        finally:
-            changed.unpersist()
+        merge_keyed_table(table_path, changed, keys)
     return on_batch
 
 
@@ -42,24 +36,23 @@ ORDER_TOTALS_KEYS = ["order_id"]
 
 
 def start_order_financials(spark: SparkSession, lines_folder: str, checkpoint: str, table_path: str, *,
-                           max_files_per_trigger: int = 1, available_now: bool = True,
-                           buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                           max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Per-order totals of the non-cancelled lines, kept current as order lines stream in.
 
     The running totals live in the state store; each micro-batch emits the orders whose
     totals changed (update mode) and they replace those orders' rows in the table.
     """
+    use_rocksdb_state(spark)
     lines = read_raw_stream(spark, lines_folder, "order_items", max_files_per_trigger)
     totals = int_orders_financial_aggregated(int_order_items_enriched(stg_order_items(lines)))
-    return _start(totals, checkpoint, _merge_changed(table_path, ORDER_TOTALS_KEYS, buckets), available_now)
+    return _start(totals, checkpoint, _merge_changed(table_path, ORDER_TOTALS_KEYS), available_now)
 
 
 SESSION_COUNT_KEYS = ["session_date", "utm_source"]
 
 
 def start_sessions_by_source_daily(spark: SparkSession, sessions_folder: str, checkpoint: str, table_path: str, *,
-                                   max_files_per_trigger: int = 1, available_now: bool = True,
-                                   buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                                   max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Tracked sessions per visit day and lower-cased UTM source ('organic/direct' when missing).
 
     No watermark: a visit older than rows already seen still counts toward its own day.
@@ -68,15 +61,14 @@ def start_sessions_by_source_daily(spark: SparkSession, sessions_folder: str, ch
     counts = (sessions.groupBy("session_date",
                                F.coalesce(F.col("utm_source"), F.lit(DEFAULT_UTM_SOURCE)).alias("utm_source"))
               .agg(F.count(F.lit(1)).alias("sessions")))
-    return _start(counts, checkpoint, _merge_changed(table_path, SESSION_COUNT_KEYS, buckets), available_now)
+    return _start(counts, checkpoint, _merge_changed(table_path, SESSION_COUNT_KEYS), available_now)
 
 
 EMAIL_EVENT_KEYS = ["event_date", "email_type", "event"]
 
 
 def start_email_events_dedup(spark: SparkSession, emails_folder: str, checkpoint: str, table_path: str, *,
-                             max_files_per_trigger: int = 1, available_now: bool = True,
-                             buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                             max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Distinct e-mail events per (event day, type, event), dropping webhook retries.
 
     Rows equal in all five columns are one event however far apart they arrive, so the
@@ -88,7 +80,7 @@ def start_email_events_dedup(spark: SparkSession, emails_folder: str, checkpoint
     distinct_events = events.dropDuplicates(list(RAW_SCHEMAS["email_engagement"].fieldNames()))
     counts = (distinct_events.groupBy(F.to_date("date").alias("event_date"), "email_type", "event")
               .agg(F.count(F.lit(1)).alias("events")))
-    return _start(counts, checkpoint, _merge_changed(table_path, EMAIL_EVENT_KEYS, buckets), available_now)
+    return _start(counts, checkpoint, _merge_changed(table_path, EMAIL_EVENT_KEYS), available_now)
 
 
 # Order attributes carried through the per-order streaming aggregate.
@@ -106,7 +98,7 @@ LINE_SUMS = (
 
 def start_finance_mart(spark: SparkSession, orders_folder: str, lines_folder: str, customers: DataFrame,
                        checkpoint: str, mart_path: str, *, max_files_per_trigger: int = 1,
-                       available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """The finance mart kept current from two streams, orders and order lines, in one query.
 
     Order rows and non-cancelled lines are tagged and aggregated together by order id in the
@@ -117,6 +109,7 @@ def start_finance_mart(spark: SparkSession, orders_folder: str, lines_folder: st
     appears once both sides have arrived, in either order, and changes when later lines
     arrive; a restart resumes from the checkpointed state without loss or repetition.
     """
+    use_rocksdb_state(spark)
     orders = stg_orders(read_raw_stream(spark, orders_folder, "shop_orders", max_files_per_trigger),
                         ids_as_strings=False)
     lines = kept_lines(int_order_items_enriched(stg_order_items(
@@ -142,12 +135,8 @@ def start_finance_mart(spark: SparkSession, orders_folder: str, lines_folder: st
                  .select(F.col("key").cast("string").alias("order_id"), "order_date", "order_status", "country",
                          "customer_age", "customer_gender", "payment_method", "discount_code",
                          "shipping_fees_eur", F.col("total_items_ordered").cast("long"),
-                         *[out for out, _ in LINE_SUMS])
-                 .persist())
-        try:
-            merge_keyed_table(ready.sparkSession, mart_path, ready, ready.select("order_id"), "order_id", buckets)
-        finally:
-            ready.unpersist()
+                         *[out for out, _ in LINE_SUMS]))
+        merge_keyed_table(mart_path, ready, ["order_id"])
 
     return _start(per_order, checkpoint, on_batch, available_now)
 

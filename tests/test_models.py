@@ -8,6 +8,7 @@ import pytest
 
 from boutique import jobs
 from boutique.plans import incremental
+from boutique.sources.keyed import read_keyed_table
 from boutique.sources.raw import RAW_SCHEMAS, RawTables
 
 
@@ -77,8 +78,8 @@ def test_a_late_line_joins_the_stored_order(spark, shop, tmp_path):
     incremental.store_finance_mart(path, raw.orders, raw.order_items.where("item_id <> 102"), raw.customers)
     nothing = raw.orders.limit(0)
     for _ in range(2):
-        incremental.merge_finance_mart(spark, path, nothing, late, raw.orders, raw.order_items, raw.customers)
-    merged = incremental.read_keyed_table(spark, path)
+        incremental.merge_finance_mart(path, nothing, late, raw.orders, raw.order_items, raw.customers)
+    merged = read_keyed_table(spark, path)
     whole = incremental.finance_mart_from_raw(raw.orders, raw.order_items, raw.customers)
     assert sorted(map(str, merged.select(whole.columns).collect())) == sorted(map(str, whole.collect()))
 
