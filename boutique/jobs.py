@@ -389,5 +389,8 @@ def product_recommendations(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def markov_channel_attribution(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
-    return models.markov_channel_attribution(layers.stg.web_sessions, cohorts.delivered_orders(layers.stg.orders),
-                                             layers.financials)
+    return models.markov_channel_attribution(layers.raw.web_sessions, layers.stg.orders, layers.financials)
+
+
+def markov_channel_attribution_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return markov_channel_attribution(spark, raw_folder).select("utm_source", "removal_effect", "attributed_revenue_ht_eur")

@@ -97,7 +97,7 @@ def mart_finance_dashboard(stg_orders: DataFrame, financials: DataFrame,
 
 
 # VAT by customer country, as decimal strings (rate, not rate + 1).
-DEFAULT_VAT_RATES = {"France": "0.20", "Belgique": "0.21", "Suisse": "0.081"}
+DEFAULT_VAT_RATES = {"France": "0.20", "Belgique": "0.21", "Suisse": "0.081", "Luxembourg": "0.17"}
 
 
 def _vat_rate(country, rates: dict[str, str]):

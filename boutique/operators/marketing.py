@@ -177,30 +177,25 @@ def multi_touch_attribution(stg_orders: DataFrame, stg_web_sessions: DataFrame,
     The date-range join is an equi-join on (customer, date bucket): each order is expanded to
     the few 8-day buckets its look-back window overlaps and meets the sessions of those
     buckets, then the exact range is applied.  A customer with many orders and sessions (the
-    guest account) thus only pairs rows that are at most a few days outside the range.
+    guest account) thus only pairs rows that are at most a few days outside the range.  One more
+    row per order, in a bucket that no session has, stays unmatched; it is the order's result if
+    nothing else is.
     """
     orders = (stg_orders.select("order_id", "customer_id", "order_date").distinct()
               .join(financials.select("order_id", "order_revenue_ht_eur"), "order_id", "inner"))
     touches = (stg_web_sessions.where(F.col("session_id").isNotNull() & F.col("customer_id").isNotNull())
-               .select("customer_id", "session_id", "session_date", *UTM_KEYS).distinct())
+               .select("customer_id", "session_id", "session_date", *UTM_KEYS).distinct()
+               .withColumn("_bucket", _date_bucket(F.col("session_date"))))
     first_day = F.date_sub(F.col("order_date"), lookback_days)
-    order_buckets = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-                     .select("order_id", "customer_id", "order_date", "order_revenue_ht_eur",
-                             F.explode(F.sequence(_date_bucket(first_day), _date_bucket(F.col("order_date"))))
-                             .alias("_bucket")))
-    touch_buckets = touches.withColumn("_bucket", _date_bucket(F.col("session_date")))
-    matched = (order_buckets.join(touch_buckets, ["customer_id", "_bucket"], "inner")
-               .where(F.col("session_date").between(F.date_sub(F.col("order_date"), lookback_days),
-                                                    F.col("order_date"))))
-    per_order = Window.partitionBy("order_id")
-    credited = matched.select(
-        "order_id", "session_id", "session_date", *UTM_KEYS,
-        (F.lit(1.0) / F.count(F.lit(1)).over(per_order)).alias("weight"), "order_revenue_ht_eur")
-    untouched = (orders.join(matched.select("order_id").distinct(), "order_id", "left_anti")
-                 .select("order_id", F.lit(None).cast("string").alias("session_id"),
-                         F.lit(None).cast("date").alias("session_date"),
-                         *[F.lit(None).cast("string").alias(k) for k in UTM_KEYS],
-                         F.lit(1.0).alias("weight"), "order_revenue_ht_eur"))
-    return (with_default_utm(credited.unionByName(untouched))
+    # Hashed, so that the extra rows of one customer spread over all tasks.
+    own_bucket = F.lit(-1_000_000) - F.pmod(F.xxhash64("order_id"), F.lit(100_000))
+    window_buckets = F.coalesce(F.sequence(_date_bucket(first_day), _date_bucket(F.col("order_date"))),
+                                F.array().cast("array<bigint>"))
+    bucketed = orders.withColumn("_bucket", F.explode(F.concat(window_buckets, F.array(own_bucket))))
+    matched = (bucketed.join(touches, ["customer_id", "_bucket"], "left")
+               .where((F.col("_bucket") <= -1_000_000) | F.col("session_date").between(first_day, F.col("order_date"))))
+    counted = matched.withColumn("_touches", F.count("session_id").over(Window.partitionBy("order_id")))
+    return (with_default_utm(counted.where(F.col("session_id").isNotNull() | (F.col("_touches") == 0)))
+            .withColumn("weight", F.lit(1.0) / F.greatest("_touches", F.lit(1)))
             .select("order_id", "session_id", "session_date", *UTM_KEYS, "weight",
                     (F.col("weight") * F.col("order_revenue_ht_eur")).alias("credited_revenue_ht_eur")))
