@@ -106,6 +106,10 @@ def cohort_retention_matrix(spark: SparkSession, raw_folder: str) -> DataFrame:
     return cohorts.cohort_retention_matrix(cohort_retention(spark, raw_folder))
 
 
+def cohort_retention_matrix_long(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return cohorts.cohort_retention_matrix_long(cohort_retention(spark, raw_folder))
+
+
 def cohort_cumulative_ltv(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     return cohorts.cohort_cumulative_ltv(layers.delivered_base, layers.stg.customers)

@@ -125,6 +125,18 @@ def cohort_retention_matrix(retention: DataFrame) -> DataFrame:
     return wide.select("cohort_month", *[F.col(str(k)).alias(f"month_{k}") for k in indexes])
 
 
+def cohort_retention_matrix_long(retention: DataFrame) -> DataFrame:
+    """The whole matrix as rows: each cohort month with every month index that any cohort has.
+
+    Cells without buyers are NULL.  A cohort has at most one cell per month of the calendar span.
+    """
+    indexes = retention.select(F.collect_set("month_index")).scalar()
+    cells = (retention.groupBy("cohort_month")
+             .agg(F.map_from_entries(F.collect_list(F.struct("month_index", "retention"))).alias("_cells")))
+    return (cells.select("cohort_month", "_cells", F.explode(indexes).alias("month_index"))
+            .select("cohort_month", "month_index", F.try_element_at("_cells", F.col("month_index")).alias("retention")))
+
+
 def cohort_cumulative_ltv(base: DataFrame, stg_customers: DataFrame, horizon: int = 24) -> DataFrame:
     """Average cumulative net value per signed-up customer, per cohort and month since signup.
 

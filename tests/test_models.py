@@ -102,3 +102,23 @@ def test_models_learn_from_known_customers_only(spark, shop):
     facts = layers.finance_mart.select("order_id", "order_date", "order_revenue_ht_eur").limit(0).selectExpr("'1' AS customer_id", "*")
     known = customer_features(layers.raw.customers, facts, layers.stg.web_sessions, layers.stg.emails, day(1, 10), known_only=True)
     assert [r.customer_id for r in known.collect()] == ["1"]
+
+
+def test_long_retention_matrix_has_every_cell(spark):
+    from boutique.operators.cohorts import cohort_retention, cohort_retention_matrix_long
+
+    cells = [(day(1, 1), 0, 4), (day(1, 1), 2, 1), (day(2, 1), 0, 2), (day(3, 1), 2, 5)]
+    activity = spark.createDataFrame(cells, "cohort_month date, month_index int, active_customers long")
+    found = {(r.cohort_month.month, r.month_index): r.retention for r in cohort_retention_matrix_long(cohort_retention(activity)).collect()}
+    assert found == {(1, 0): 1, (1, 2): 0.25, (2, 0): 1, (2, 2): None, (3, 0): None, (3, 2): None}
+
+
+def test_expected_tax_follows_the_country(spark):
+    from boutique.operators.finance import vat_by_country
+
+    lines = spark.createDataFrame([("1", "1", 11.70, 1.70, 1), ("2", "2", 11.70, 1.70, 1)],
+                                  "item_id string, order_id string, unit_price_paid_ttc_eur double, unit_tax_amount_eur double, quantity int")
+    orders = spark.createDataFrame([("1", "1", day(1, 1)), ("2", "2", day(1, 1))], "order_id string, customer_id string, order_date date")
+    customers = spark.createDataFrame([("1", "Luxembourg"), ("2", "luxembourg")], "customer_id string, country string")
+    found = rows(vat_by_country(lines, orders, customers), "item_id", "vat_rate", "expected_unit_tax_eur", "tax_gap_eur")
+    assert found == {"1": (0.17, 1.7, 0), "2": (None, None, None)}
