@@ -78,7 +78,7 @@ def tied_rank(df: DataFrame, value: Column | str, out: str, *, ranges: int | Non
     return keyed.join(ranks, "_rank_key", "left").drop("_rank_key"), rows
 
 
-def quantile_bin(rank: Column | str, n: int, q: int = 4) -> Column:
+def quantile_bin(rank: Column | str, n: Column | int, q: int = 4) -> Column:
     """Bin 1..q of a 1-based rank among n values, matching quantile cuts closed on the right.
 
     bin = max(1, ceil(q * (rank - 1) / (n - 1))), and 1 when n = 1.  A value lies above an
@@ -86,9 +86,8 @@ def quantile_bin(rank: Column | str, n: int, q: int = 4) -> Column:
     floating-point edge is needed; equal values (equal ranks) always share a bin.
     """
     r = F.col(rank) if isinstance(rank, str) else rank
-    if n <= 1:
-        return F.when(r.isNotNull(), F.lit(1))
-    return F.greatest(F.lit(1), F.ceil(F.lit(q) * (r - 1) / F.lit(n - 1))).cast("int")
+    steps = F.greatest(F.lit(n) - 1, F.lit(1))
+    return F.when(r.isNotNull(), F.greatest(F.lit(1), F.ceil(F.lit(q) * (r - 1) / steps))).cast("int")
 
 
 def sequence_positions(df: DataFrame, group_cols: list[str], order_cols: list[str], *,

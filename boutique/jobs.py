@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutique.operators import (cohorts, correlation, distribution, email, finance, lifecycle, marketing, models,
                                 products, quality, rfm)
-from boutique.plans import analytics, warehouse
+from boutique.plans import analytics, restatement, warehouse
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
 from boutique.sources.raw import RAW_TABLES
@@ -146,6 +146,10 @@ def segment_shares(spark: SparkSession, raw_folder: str) -> DataFrame:
     return rfm.segment_shares(rfm_segments(spark, raw_folder))
 
 
+def rfm_segment_migration(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return rfm.rfm_segment_migration(Layers(spark, raw_folder).delivered_base)
+
+
 # Spend and revenue --------------------------------------------------------------
 
 def daily_spend_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -245,6 +249,11 @@ def roas_by_channel(spark: SparkSession, raw_folder: str) -> DataFrame:
     return marketing.roas_by_channel(layers.attribution_mart, layers.stg.marketing)
 
 
+def roas_by_campaign(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return marketing.roas_by_campaign(layers.attribution_mart, layers.raw["campaign_spend"])
+
+
 def campaign_performance(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     return marketing.campaign_performance(layers.stg.web_sessions, layers.attribution_mart)
@@ -279,6 +288,11 @@ def email_attributed_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
                                           cohorts.delivered_orders(layers.stg.orders), layers.financials)
 
 
+def email_order_lift(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return email.email_order_lift(layers.stg.emails, cohorts.delivered_orders(layers.stg.orders), layers.financials)
+
+
 # Data quality ---------------------------------------------------------------------
 
 def tracking_anomalies(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -352,6 +366,10 @@ def build_warehouse_layers(spark: SparkSession, raw_folder: str) -> DataFrame:
     return warehouse.build_warehouse_layers(spark, raw_folder, job_folder(spark, "warehouse"))
 
 
+def clean_revenue_restatement(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return restatement.clean_revenue_restatement(spark, raw_folder, job_folder(spark, "restatement"))
+
+
 def customer_analytics_run(spark: SparkSession, raw_folder: str) -> DataFrame:
     return analytics.customer_analytics_run(spark, raw_folder, job_folder(spark, "analytics"))
 

@@ -1,4 +1,4 @@
-"""E-mail engagement: funnel rates per type and month, and revenue following a click."""
+"""E-mail engagement: funnel rates per type and month, revenue following a click, orders before and after an e-mail."""
 
 from __future__ import annotations
 
@@ -47,3 +47,35 @@ def email_attributed_revenue(raw_emails: DataFrame, delivered: DataFrame, financ
                 .where(F.col("_pick") == 1))
     return (credited.groupBy("email_type")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_revenue_ht_eur").alias("revenue_ht_eur")))
+
+
+def email_order_lift(stg_emails: DataFrame, delivered: DataFrame, financials: DataFrame,
+                     window_days: int = 7) -> DataFrame:
+    """Per e-mail type: recipients' delivered orders and net revenue in the ``window_days`` days from
+    the day of sending, against as many days before it.
+
+    An order counts once for every e-mail whose window holds it.  Orders are summed per customer and
+    day, and e-mails counted per customer, type and day, before the two meet, so a customer with very
+    many orders brings at most one row per day.
+    """
+    mails = (stg_emails.where((F.col("email_event") == "sent") & F.col("customer_id").isNotNull())
+             .groupBy("email_id", "email_type", "customer_id").agg(F.min("email_date").alias("_sent"))
+             .groupBy("customer_id", "email_type", "_sent").agg(F.count(F.lit(1)).alias("_mails")))
+    daily = (delivered.join(financials.select("order_id", "order_revenue_ht_eur"), "order_id", "inner")
+             .groupBy("customer_id", F.col("order_date").alias("_day"))
+             .agg(F.count(F.lit(1)).alias("_orders"), F.sum("order_revenue_ht_eur").alias("_revenue")))
+    offsets = F.explode(F.sequence(F.lit(-window_days), F.lit(window_days - 1)))
+    days = mails.withColumn("_offset", offsets).withColumn("_day", F.expr("date_add(_sent, _offset)"))
+    before = F.col("_offset") < 0
+
+    def total(value: str, side, zero):
+        return F.coalesce(F.sum(F.when(side, F.col("_mails") * F.col(value))), F.lit(zero))
+
+    return (days.join(daily, ["customer_id", "_day"], "left")
+            .groupBy("email_type")
+            .agg(F.sum(F.when(F.col("_offset") == 0, F.col("_mails"))).alias("emails"),
+                 total("_orders", before, 0).alias("orders_before"),
+                 total("_orders", ~before, 0).alias("orders_after"),
+                 total("_revenue", before, 0.0).alias("revenue_before_ht_eur"),
+                 total("_revenue", ~before, 0.0).alias("revenue_after_ht_eur"))
+            .withColumn("order_lift", ratio("orders_after", "orders_before")))

@@ -82,6 +82,29 @@ def roas_by_channel(attribution_mart: DataFrame, stg_marketing: DataFrame,
             .withColumn("roas", ratio("attributed_revenue_ht_eur", "ad_spend_eur")))
 
 
+def roas_by_campaign(attribution_mart: DataFrame, campaign_spend: DataFrame,
+                     channel_map: dict[str, str] | None = None) -> DataFrame:
+    """Return on ad spend per UTM source and campaign: attributed net revenue / what the campaign cost.
+
+    Campaigns match in any case; spend that names no campaign belongs to the default campaign of
+    its channel.  A campaign found on one side only has no orders, or no spend.
+    """
+    mapping = SPEND_TO_UTM_SOURCE if channel_map is None else channel_map
+    keys = ["utm_source", "utm_campaign"]
+    revenue = attribution_mart.groupBy(*keys).agg(F.countDistinct("order_id").alias("_orders"),
+                                                  F.sum("order_revenue_ht_eur").alias("_revenue"))
+    campaign = F.coalesce(F.lower("campaign"), F.lit(DEFAULT_UTM_CAMPAIGN))
+    spend = (campaign_spend.groupBy(_mapped_channel(F.col("channel"), mapping).alias("utm_source"),
+                                    campaign.alias("utm_campaign"))
+             .agg(F.sum("ad_spend").alias("ad_spend_eur")))
+    return (revenue.join(spend, keys, "full_outer")
+            .select(*keys,
+                    F.coalesce(F.col("_orders"), F.lit(0)).cast("long").alias("attributed_orders"),
+                    F.coalesce(F.col("_revenue"), F.lit(0.0)).alias("attributed_revenue_ht_eur"),
+                    "ad_spend_eur")
+            .withColumn("roas", ratio("attributed_revenue_ht_eur", "ad_spend_eur")))
+
+
 UTM_KEYS = ["utm_source", "utm_medium", "utm_campaign"]
 
 

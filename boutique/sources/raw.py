@@ -79,6 +79,16 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Tables that only some shops have; just the analyses that read them need them.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "campaign_spend": T.StructType([
+        T.StructField("date", T.DateType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("campaign", T.StringType()),
+        T.StructField("ad_spend", T.DoubleType()),
+    ]),
+}
+
 # Types a stored column may have and still be read as the declared type.
 _COMPATIBLE = {
     T.TimestampNTZType: (T.TimestampNTZType, T.TimestampType),
@@ -124,24 +134,28 @@ def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     The result has exactly the declared columns, in declared order.  Column pruning and
     filter pushdown still reach the Parquet scan, as this is a plain projection.
     """
-    if table not in RAW_SCHEMAS:
+    schema = RAW_SCHEMAS.get(table) or OPTIONAL_SCHEMAS.get(table)
+    if schema is None:
         raise MissingInputError(f"unknown raw table {table!r}")
     path = os.path.join(folder, f"{table}.parquet") if "://" not in folder else f"{folder}/{table}.parquet"
     try:
         df = spark.read.parquet(path)
     except AnalysisException as exc:
         raise MissingInputError(f"raw table {table!r} not found at {path}") from exc
-    check_columns(df, table, RAW_SCHEMAS[table])
-    return conform(df, RAW_SCHEMAS[table])
+    check_columns(df, table, schema)
+    return conform(df, schema)
 
 
 class RawTables:
-    """Lazy access to the raw tables of one folder; each table is read when first asked for."""
+    """Lazy access to the raw tables of one folder; each table is read when first asked for.
+
+    ``frames`` gives some tables as DataFrames instead, for instance cleaned ones.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
