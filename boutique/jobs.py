@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutique.operators import (cohorts, correlation, distribution, email, finance, lifecycle, marketing, models,
-                                products, quality, rfm)
+from boutique.operators import (backtests, cohorts, correlation, distribution, email, finance, lifecycle, marketing,
+                                models, products, quality, rfm)
 from boutique.plans import analytics, restatement, warehouse
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
@@ -402,6 +402,18 @@ def ltv_forecast(spark: SparkSession, raw_folder: str) -> DataFrame:
                                layers.stg.emails)
 
 
+def churn_model_evaluation(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return backtests.churn_model_evaluation(layers.raw.customers, cohorts.delivered_orders(layers.stg.orders),
+                                            _delivered_facts(layers), layers.stg.web_sessions, layers.stg.emails)
+
+
+def ltv_forecast_backtest(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return backtests.ltv_forecast_backtest(layers.raw.customers, _delivered_facts(layers), layers.stg.web_sessions,
+                                           layers.stg.emails)
+
+
 def product_recommendations(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     strength = models.purchase_strength(cohorts.delivered_orders(layers.stg.orders), layers.enriched,
