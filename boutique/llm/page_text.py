@@ -29,11 +29,15 @@ MAX_LINK_SHARE = 0.5
 _UNSEEN = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "textarea", "math"}
 _ASIDE = {"nav", "footer", "aside", "form", "header", "menu", "dialog", "button", "select"}
 _ARTICLE = {"article", "main"}
-# Words in a class, id or role that name such a part of a page.
+# Elements that hold the whole page, whatever they are named.
+_WHOLE = {"html", "body"}
+# Words in a class, id or role that name such a part of a page.  A name like "has-sidebar" tells what stands inside.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)(?=$|[\s_-])"
 )
+# Names of parts that hold articles other than the page's own.  Other names don't count for an element around an article.
+_OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:comments?|disqus|related|sponsored)(?:[_-](?:area|articles|content|list|posts|section|wrapper))?(?=$|\s)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -65,12 +69,18 @@ def blocks(html: str) -> list[Block]:
     open_elements: list[tuple[str, str]] = []
     unseen = aside = links = articles = 0
     inside: list[int] = []
+    # Elements that only their names make an aside: those now open, the one around each block, and those around an article.
+    named: list[int] = []
+    named_around: list[int] = []
+    around_article: set[int] = set()
+    n_named = 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text and not unseen:
             linked = len(" ".join(unescape(" ".join(linked_parts)).split()))
             found.append(Block(text, linked, aside > 0, inside[-1] if inside else 0))
+            named_around.append(named[-1] if named else 0)
         parts.clear()
         linked_parts.clear()
 
@@ -103,6 +113,8 @@ def blocks(html: str) -> list[Block]:
                 links -= element == "a"
                 if kind == "article":
                     inside.pop()
+                elif kind == "named":
+                    named.pop()
                 if element == name:
                     break
         elif name not in _VOID and not tag[3].endswith("/"):
@@ -112,8 +124,17 @@ def blocks(html: str) -> list[Block]:
                 kind = "article"
                 articles += 1
                 inside.append(articles)
-            elif name in _ASIDE or (tag[3] and any(_ASIDE_NAMES.search("".join(x).lower()) for x in _NAMES.findall(tag[3]))):
+                for element in reversed(named):
+                    if element in around_article:
+                        break
+                    around_article.add(element)
+            elif name in _ASIDE:
                 kind = "aside"
+            elif tag[3] and name not in _WHOLE and any(map(_ASIDE_NAMES.search, names := ["".join(x).lower() for x in _NAMES.findall(tag[3])])):
+                kind = "aside" if any(map(_OTHER_ARTICLES.search, names)) else "named"
+                if kind == "named":
+                    n_named += 1
+                    named.append(n_named)
             elif name in _INLINE and name != "a":
                 continue
             elif name in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
@@ -121,6 +142,8 @@ def blocks(html: str) -> list[Block]:
                 if open_elements and open_elements[-1][0] == name:
                     unclosed = open_elements.pop()[1]
                     aside -= unclosed == "aside"
+                    if unclosed == "named":
+                        named.pop()
             else:
                 kind = ""
             open_elements.append((name, kind))
@@ -131,7 +154,11 @@ def blocks(html: str) -> list[Block]:
                 raw_end = _RAW_END[name].search(html, position)
                 position = raw_end.start() if raw_end else end
     close_block()
-    return found
+    # An element around an article has only such elements around it, so the innermost one decides.
+    return [
+        block._replace(aside=block.aside or (element > 0 and element not in around_article))
+        for block, element in zip(found, named_around, strict=True)
+    ]
 
 
 def _first_pass(block: Block, has_article: bool) -> bool | None:

@@ -17,6 +17,18 @@ def test_an_article_keeps_all_its_blocks_and_nothing_else():
     assert main_text(html) == f"A title & more Bold line {PROSE} a | b | c THE!! END!!"
 
 
+def test_names_of_elements_around_the_article_do_not_count():
+    page = f'<article><p>{PROSE}</p></article><div class="sidebar"><p>{PROSE}</p></div>'
+    for html in (
+        f'<html class="sticky-header"><body class="has-sidebar">{page}</body></html>',
+        f'<body class="cookies header-fixed"><div class="with-sidebar"><div id="nav-wrapper">{page}</div></div></body>',
+        f'<div class="page-sidebar"><main>{PROSE}</main></div>',
+        f'<div class="with-sidebar"><p>{PROSE}</p><div class="sidebar">{PROSE}</div></div>',
+        f'{page}<div id="comments"><article class="comment"><p>{PROSE}</p></article></div>',
+    ):
+        assert main_text(html) == PROSE
+
+
 def test_short_blocks_inherit_without_an_article():
     html = f"<div>{PROSE}</div><div>Short.</div><div>{PROSE}</div><div><a href=x>one</a> <a href=y>two</a></div><div>Tail</div><div><a>three</a></div>"
     assert main_text(html) == f"{PROSE} Short. {PROSE}"
