@@ -39,6 +39,8 @@ _ASIDE_NAMES = re.compile(
 # Names of parts that hold articles other than the page's own.  Other names don't count for an element around an article.
 _OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:comments?|disqus|related|sponsored)(?:[_-](?:area|articles|content|list|posts|section|wrapper))?(?=$|\s)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Words; in scripts without spaces, two characters count as one.
+_WORDS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]{2}|[^\s\u3040-\u30ff\u3400-\u9fff]+")
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -161,9 +163,9 @@ def blocks(html: str) -> list[Block]:
     ]
 
 
-def _first_pass(block: Block, has_article: bool) -> bool | None:
+def _first_pass(block: Block) -> bool | None:
     """True: content, False: boilerplate, None: undecided."""
-    if block.aside or (has_article and not block.article) or block.linked > MAX_LINK_SHARE * len(block.text):
+    if block.aside or block.linked > MAX_LINK_SHARE * len(block.text):
         return False
     words = block.text.lower().split()
     common = sum(word.strip(".,;:!?") in COMMON_WORDS for word in words)
@@ -175,25 +177,42 @@ def _first_pass(block: Block, has_article: bool) -> bool | None:
 def content_blocks(found: list[Block]) -> list[bool]:
     """Which blocks are content.
 
-    An undecided block inherits from the nearest decided blocks before and after it in the same
-    article, or on the whole page if that has none; content wins if they differ or if there are none.
-    Boilerplate that the markup names, such as a menu, is no neighbour.
+    An undecided block outside articles inherits from the nearest decided blocks before and after it
+    there; content wins if they differ.  Without such neighbours it is content if the page has no
+    article.  An undecided block in an article is content, unless the article is a teaser: links and no
+    content of its own, on a page with content outside articles.  Boilerplate that the markup names,
+    such as a menu, is no neighbour.  On a page whose language has no listed common words, long blocks
+    outside articles are content if they hold more text than any article.
     """
     has_article = any(block.article for block in found)
-    labels = [_first_pass(block, has_article) for block in found]
+    labels = [_first_pass(block) for block in found]
+    if has_article and not any(labels):
+        long = [i for i, block in enumerate(found) if labels[i] is None and not block.article and len(_WORDS.findall(block.text)) >= MIN_WORDS]
+        sizes: dict[int, int] = {}
+        for block in found:
+            sizes[block.article] = sizes.get(block.article, 0) + len(block.text) - block.linked
+        if sum(len(found[i].text) for i in long) > max(size for article, size in sizes.items() if article):
+            for i in long:
+                labels[i] = True
     near: list[list[bool]] = [[] for _ in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
-        last: dict[int, bool] = {}
+        last = None
         for i in order:
-            if labels[i] is None:
-                near[i] += [last[found[i].article]] if found[i].article in last else []
-            elif not found[i].aside and (found[i].article or not has_article):
-                last[found[i].article] = labels[i]
-    # In an article a list of links says nothing about the text around it.
-    return [
-        label if label is not None else bool(block.article) or not around or any(around)
+            if found[i].article or found[i].aside:
+                continue
+            if labels[i] is not None:
+                last = labels[i]
+            elif last is not None:
+                near[i].append(last)
+    decided = [
+        label if label is not None or block.article else any(around) or (not around and not has_article)
         for label, around, block in zip(labels, near, found, strict=True)
     ]
+    outside = any(label and not block.article for label, block in zip(decided, found, strict=True))
+    filled = {block.article for label, block in zip(labels, found, strict=True) if label}
+    linked = {block.article for label, block in zip(labels, found, strict=True) if label is False and not block.aside}
+    teasers = linked - filled if outside else set()
+    return [block.article not in teasers if label is None else label for label, block in zip(decided, found, strict=True)]
 
 
 def main_text(html: str | None) -> str:

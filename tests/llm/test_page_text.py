@@ -29,6 +29,14 @@ def test_names_of_elements_around_the_article_do_not_count():
         assert main_text(html) == PROSE
 
 
+def test_text_outside_of_teaser_articles():
+    teasers = '<article><h3><a href="/a">Another page</a></h3><p>Read on</p></article>' * 3
+    assert main_text(f"<div>{PROSE}</div><div>Short.</div><div>{PROSE}</div>{teasers}<div><a href=x>one</a></div>") == f"{PROSE} Short. {PROSE}"
+    for text in ("Река была длинной, дорога вдоль неё вела через старый лес к маленькому дому у моста.", "这条河很长沿着河边的路穿过古老的森林一直通向桥边的小房子"):
+        assert main_text(f"<div>{text}</div>{teasers}") == text
+    assert main_text(f"<div>My site</div><article><h1>Title</h1><p>{PROSE}</p></article><div>Imprint</div>") == f"Title {PROSE}"
+
+
 def test_short_blocks_inherit_without_an_article():
     html = f"<div>{PROSE}</div><div>Short.</div><div>{PROSE}</div><div><a href=x>one</a> <a href=y>two</a></div><div>Tail</div><div><a>three</a></div>"
     assert main_text(html) == f"{PROSE} Short. {PROSE}"
