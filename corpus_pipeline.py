@@ -18,30 +18,56 @@ from boutique.llm.tables import read
 from boutique.session import run_folder
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a `row_key` of id and text, which rows without an id and different texts under one id have too.
+
+    Only rows that repeat both share a key, and they are the same document.
+    """
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Row keys, as `doc_id`, and texts."""
+    return _keyed(docs).select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _labels(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Labels of the documents, with row keys as `doc_id`."""
+    keys = _keyed(docs).select(F.col("doc_id").cast("long"), "row_key").distinct()
+    labels = read(spark, sf_dir, "labels").withColumn("doc_id", F.col("doc_id").cast("long"))
+    return labels.join(keys, "doc_id").drop("doc_id").withColumnRenamed("row_key", "doc_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't among the rejected ones."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose row key isn't among the rejected ones."""
+    keys = rejected.select(F.col("doc_id").alias("row_key"))
+    return _keyed(docs).join(keys, "row_key", "left_anti").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs, read(spark, sf_dir, "labels")).where(~F.col("kept")))
+    return _without(docs, judge_quality(_by_key(docs), _labels(spark, docs, sf_dir)).where(~F.col("kept")))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the documents are labelled with."""
-    languages = identify_languages(docs, docs, public_tokenizer("piece_bpe_32k.model"))
+    languages = identify_languages(_by_key(docs), docs, public_tokenizer("piece_bpe_32k.model"))
     return _without(docs, languages.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.5)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """One document of each group of near duplicates: that with the smallest id."""
+    groups = near_duplicates(_by_key(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
+    ids = _keyed(docs).select("row_key", F.col("doc_id").cast("long").alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))
+    kept = groups.distinct().join(ids, "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return _keyed(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that good, poor and toxic text have their target shares."""
-    return _without(docs, mixing_rates(docs, labelled_domains(read(spark, sf_dir, "labels"))).where(~F.col("used")))
+    rates = mixing_rates(_by_key(docs), labelled_domains(_labels(spark, docs, sf_dir)))
+    return _without(docs, rates.where(~F.col("used")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus pipeline on the smallest tables and on an empty one."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,3 +20,19 @@ def test_each_stage_keeps_document_columns(spark, sf_small):
 def test_empty_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(0)
     assert all(stage(spark, docs, sf_small).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_rows_without_an_id_of_their_own(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    good = corpus_pipeline.good_quality(spark, docs, sf_small).orderBy("doc_id").limit(20).cache()
+    # Junk made up for the test, without an id and under the ids of good documents.
+    junk = good.withColumn("text", F.concat(F.lit("$$ ## "), F.col("doc_id").cast("string")))
+    no_id = F.lit(None).cast("long")
+    rows = good.unionByName(junk).unionByName(junk.withColumn("doc_id", no_id)).unionByName(good.withColumn("doc_id", no_id))
+    kept = corpus_pipeline.good_quality(spark, rows, sf_small).select("doc_id", "text").collect()
+    texts = {r.doc_id: r.text for r in good.collect()}
+    assert sorted(kept, key=str) == sorted([(i, text) for i, text in texts.items()] + [(None, text) for text in texts.values()], key=str)
+
+    once = {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, good, sf_small).collect()}
+    doubled = good.unionByName(good).unionByName(good.withColumn("doc_id", no_id))
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, doubled, sf_small).collect()) == sorted(once)
