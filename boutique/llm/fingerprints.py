@@ -1,8 +1,9 @@
-"""Fingerprints of texts from chains of content words that follow common words.
+"""Fingerprints of texts from chains of content words.
 
-A common word anchors a chain of the next few words that aren't common.  The set of all chains
-tells running text apart even if the pages around it are alike; its share of common elements with
-another text's set measures how alike the two are.
+The documents' most frequent words are anchors: each begins a chain of the next few words that aren't.
+Where a text has no anchor for a while, as in a rarer language, in code or in tables, chains begin at
+the words with the lowest hashes.  The set of all chains tells running text apart even if the pages
+around it are alike; its share of common elements with another text's set measures how alike the two are.
 """
 
 from __future__ import annotations
@@ -10,14 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boutique.llm.common_words import COMMON_WORDS
-from boutique.llm.tables import read
+from boutique.llm.tables import read, stored
 
 CHAIN_WORDS = 3
 # Words after an anchor among which its chain is looked for.
 CHAIN_REACH = 8
-_NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The start of a text is an anchor too, so a text without common words has a chain.
+# Anchors are the most frequent words that together make up at most this share of all words.
+ANCHOR_SHARE = 1 / 3
+MAX_ANCHORS = 200
+# In scripts without spaces, each character is a word.
+_NO_WORD = (
+    r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    r"|(?=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u312F\u31A0-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF])"
+)
+# The start of a text is an anchor too, so a short text has a chain.
 _START = ""
 
 
@@ -27,16 +34,46 @@ def content_words(text: Column) -> Column:
     return F.concat(F.array(F.lit(_START)), words)
 
 
-def signatures(words: Column) -> Column:
-    """Sorted distinct hashes of the chains in `content_words`; one for the whole text if it has common words only."""
-    common = sorted(COMMON_WORDS)
+def frequent_words(documents: DataFrame) -> list[str]:
+    """The anchors: the most frequent words in the `text` of all documents."""
+    words = documents.select(F.explode(content_words(F.col("text"))).alias("word"))
+    counts = stored(words.where((F.col("word") != _START) & (F.length("word") <= 40)).groupBy("word").agg(F.count("*").alias("n")))
+    left = (counts.agg(F.sum("n")).first()[0] or 0) * ANCHOR_SHARE
+    anchors = []
+    for word, n in counts.orderBy(F.desc("n"), "word").limit(MAX_ANCHORS).collect():
+        left -= n
+        if left < 0:
+            break
+        anchors.append(word)
+    return anchors
 
-    def chain(word: Column, place: Column) -> Column:
-        ahead = F.filter(F.slice(words, place + 2, CHAIN_REACH), lambda other: ~other.isin(common))
-        return F.when(word.isin([_START, *common]), F.hash(word, F.slice(ahead, 1, CHAIN_WORDS)))
 
-    chains = F.array_sort(F.array_distinct(F.array_compact(F.transform(words, chain))))
-    return F.when(F.size(words) > 1, chains).otherwise(F.array().cast("array<int>"))
+def signatures(words: Column, anchors: list[str]) -> Column:
+    """Sorted distinct hashes of the chains in `content_words`.
+
+    Of every `CHAIN_WORDS` words in a row without an anchor, the one with the lowest hash begins a chain,
+    so that the chains leave no such stretch out.
+    """
+
+    def code(word: Column) -> Column:
+        positive = F.shiftrightunsigned(F.xxhash64(word), 1)
+        return F.when(word.isin([_START, *anchors]), -1 - positive).otherwise(positive)
+
+    def chains(codes: Column) -> Column:
+        def chain(own: Column, place: Column) -> Column:
+            ahead = F.filter(F.slice(codes, place + 2, CHAIN_REACH), lambda other: other >= 0)
+            row = F.slice(codes, place + 1, CHAIN_WORDS)
+            lowest = F.array_min(row)
+            begin = place + F.array_position(row, lowest).cast("int")
+            return F.when(own < 0, F.hash(own, F.slice(ahead, 1, CHAIN_WORDS))).when(
+                (lowest >= 0) & (place <= F.size(codes) - CHAIN_WORDS), F.hash(F.slice(codes, begin, CHAIN_WORDS))
+            )
+
+        return F.array_sort(F.array_distinct(F.array_compact(F.transform(codes, chain))))
+
+    # Bound to a lambda's variable, the codes are worked out once for a text and not once for a word.
+    found = F.get(F.transform(F.array(F.transform(words, code)), chains), F.lit(0))
+    return F.when(F.size(words) > 1, found).otherwise(F.array().cast("array<int>"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -61,7 +98,7 @@ def similar_texts(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     and `other_id` (the classes, smaller id first) and `likeness`.
     """
     words = documents.select(F.col("doc_id").cast("long"), content_words(F.col("text")).alias("words"))
-    sets = words.select("doc_id", signatures(F.col("words")).alias("chains")).where("size(chains) > 0")
+    sets = words.select("doc_id", signatures(F.col("words"), frequent_words(documents)).alias("chains")).where("size(chains) > 0")
     classes = sets.groupBy("chains").agg(F.min("doc_id").alias("doc_id"))
     chains = classes.select("doc_id", F.size("chains").alias("length"), F.explode("chains").alias("chain"))
     frequency = chains.groupBy("chain").agg(F.count("*").alias("n"))
@@ -112,6 +149,7 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     equal ids follow each other in the order of their texts; rows without an id come last.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    anchors = frequent_words(texts)
     ends = _ranges(texts)
     if ends:
         # The document at the end of a range is also the one that follows the next range.
@@ -137,8 +175,8 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
         )
         .select(
             "doc_id", "text", "range", "follows", "n_chars", "edited_sha256",
-            signatures(F.col("words")).alias("chains"),
-            signatures(F.col("edited_words")).alias("edited_chains"),
+            signatures(F.col("words"), anchors).alias("chains"),
+            signatures(F.col("edited_words"), anchors).alias("edited_chains"),
         )
         .withColumn("next_chains", F.lead("chains").over(order))
     )

@@ -49,3 +49,19 @@ def test_similar_pairs_as_among_all_pairs(spark):
     sets = [(i, set(x.split())) for x, i in sets.items()]
     expected = {(i, j) for i, a in sets for j, b in sets if i < j and len(a & b) >= 0.8 * len(a | b) - 1e-9}
     assert expected and {(r.doc_id, r.other_id) for r in similar_texts(documents).collect()} == expected
+
+
+def test_whole_texts_count_without_frequent_words(spark):
+    draw = random.Random(8)
+    # Made-up words in scripts that the other documents don't use.
+    russian = ["".join(draw.choices("абвгдежзиклмнопрст", k=6)) for _ in range(2000)]
+    chinese = [chr(draw.randrange(0x4E00, 0x9000)) for _ in range(2000)]
+    texts = ["the river and the stone of the house " * 200] * 20
+    for words, space in ((russian, " "), (chinese, "")):
+        opening = draw.choices(words, k=10)
+        texts += [space.join(opening + draw.choices(words, k=300)) for _ in range(3)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r for r in fingerprint_edits(documents).collect() if r.doc_id >= 20]
+    assert len({r.fingerprint for r in found}) == 6
+    assert all(0.2 < r.near_edited < 0.5 and r.near_next < 0.2 for r in found)
+    assert similar_texts(documents).collect() == []
