@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutique.session import shared_folder
+from boutique.session import run_folder, shared_folder
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -19,6 +19,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once as a Parquet table in a new shared folder, so that columns can be read alone."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id for every id that has a link.
 
