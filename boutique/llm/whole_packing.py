@@ -24,6 +24,7 @@ from boutique.llm.tables import read, written
 END_OF_DOCUMENT = 0
 # A window with a gap of more than this share is packed again.
 _LOOSE = 1 / 16
+_NO_WINDOW = 1 << 60
 _PIECES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 _PLACED = _PIECES | {"sequence_id": pa.int64(), "offset": pa.int64(), "loose": pa.bool_()}
 _PLACED_SCHEMA = ("doc_id long, piece int, start long, length long, ids binary, "
@@ -39,26 +40,26 @@ def _tokenizer(definition: str) -> WordTokenizer:
 def sum_of_squares(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
     """Window number and offset for each piece of at most `window` tokens."""
     open_windows: list[list[int]] = [[] for _ in range(window + 1)]
-    # Open windows per gap.  Full windows aren't counted.
-    counts = np.zeros(window + 1, dtype=np.int64)
+    # When a window leaves a gap size for a smaller one, the sum of squares grows by twice the windows
+    # that have the smaller gap, less twice those that had the larger.  Full windows aren't counted.
+    joined = np.zeros(window + 1, dtype=np.int64)
+    joined[0] = -1
+    left = np.full(window + 1, -_NO_WINDOW)
     numbers, offsets, windows = [0] * len(lengths), [0] * len(lengths), 0
-    for piece in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+    for piece in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
         size = lengths[piece]
-        # One window moves from its gap to the one that is smaller by `size`.
-        growth = 2 * (counts[: window + 1 - size] - counts[size:] + 1)
-        growth[0] -= 1
-        growth[counts[size:] == 0] = np.iinfo(np.int64).max
-        gap = size + int(growth.argmin())
-        if counts[gap]:
-            counts[gap] -= 1
+        gap = size + int((joined[: window + 1 - size] - left[size:]).argmin())
+        if open_windows[gap]:
             numbers[piece] = open_windows[gap].pop()
+            joined[gap] = 2 * len(open_windows[gap])
+            left[gap] = joined[gap] or -_NO_WINDOW
         else:
             gap, numbers[piece] = window, windows
             windows += 1
         offsets[piece] = window - gap
         if gap > size:
-            counts[gap - size] += 1
             open_windows[gap - size].append(numbers[piece])
+            joined[gap - size] = left[gap - size] = 2 * len(open_windows[gap - size])
     return numbers, offsets
 
 
