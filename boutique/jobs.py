@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boutique.operators import (backtests, cohorts, correlation, distribution, email, finance, lifecycle, marketing,
                                 models, products, quality, rfm)
-from boutique.plans import analytics, restatement, warehouse
+from boutique.plans import analytics, restatement, vat_return, warehouse
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
 from boutique.sources.raw import RAW_TABLES
@@ -192,6 +192,11 @@ def vat_gap_by_country(spark: SparkSession, raw_folder: str) -> DataFrame:
     return finance.vat_gap_by_country(finance.vat_lines(stg.order_items, stg.orders, stg.customers))
 
 
+def vat_return_quarterly(spark: SparkSession, raw_folder: str) -> DataFrame:
+    raw = Layers(spark, raw_folder).raw
+    return vat_return.vat_return_quarterly(raw.customers, raw.orders, raw.order_items)
+
+
 def finance_kpis(spark: SparkSession, raw_folder: str) -> DataFrame:
     return finance.finance_kpis(Layers(spark, raw_folder).finance_mart)
 
@@ -278,6 +283,12 @@ def multi_touch_attribution(spark: SparkSession, raw_folder: str) -> DataFrame:
     return marketing.multi_touch_attribution(layers.stg.orders, layers.stg.web_sessions, layers.financials)
 
 
+def last_click_by_time(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return marketing.last_click_by_time(layers.orders_by_stored_ids, layers.raw.web_sessions,
+                                        layers.financials_by_stored_ids)
+
+
 def email_engagement_rates(spark: SparkSession, raw_folder: str) -> DataFrame:
     return email.email_engagement_rates(Layers(spark, raw_folder).stg.emails)
 
@@ -339,6 +350,10 @@ def new_vs_returning_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
     return lifecycle.new_vs_returning_revenue(cohorts.delivered_orders(layers.stg.orders), layers.financials)
 
 
+def repeat_purchase_curve(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return lifecycle.repeat_purchase_curve(cohorts.delivered_orders(Layers(spark, raw_folder).stg.orders))
+
+
 def customer_360(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(layers.delivered_base)))

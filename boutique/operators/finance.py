@@ -121,6 +121,19 @@ def order_lines_with_country(stg_order_items: DataFrame, stg_orders: DataFrame,
     return left_join_nullable_key(lines, customers, "customer_id")
 
 
+def _tax_to_the_cent(price, rate):
+    """Tax contained in a price, rounded to the cent with halves away from zero, as an exact decimal.
+
+    A decimal quotient would itself be rounded first.  Whole half cents are counted instead, which
+    integer division gives exactly, and an odd one is rounded up.
+    """
+    thousandths = (rate * 1000).cast("decimal(3,0)")
+    half_cents = F.call_function("div", F.abs(price.cast("decimal(31,18)")) * (thousandths * F.lit(200)).cast("decimal(6,0)"),
+                                 thousandths + 1000)
+    cents = F.call_function("div", half_cents + 1, F.lit(2)) * F.signum(price).cast("long")
+    return cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))
+
+
 VAT_COLUMNS = ["item_id", "order_id", "country", "vat_rate", "unit_price_paid_ttc_eur",
                "unit_tax_amount_eur", "expected_unit_tax_eur", "tax_gap_eur"]
 
@@ -136,34 +149,32 @@ def vat_lines(stg_order_items: DataFrame, stg_orders: DataFrame, stg_customers:
               rates: dict[str, str] | None = None) -> DataFrame:
     """The VAT check of every line, with the line's quantity and the order date kept for grouping.
 
-    expected = p * rate / (1 + rate), rounded to the cent with halves away from zero,
-    computed in decimal arithmetic on the decimal value of p; unknown countries have no rate.
+    expected = p * rate / (1 + rate), rounded to the cent with halves away from zero and computed
+    exactly on all digits of p; unknown countries have no rate.
     """
     rates = rates or DEFAULT_VAT_RATES
     joined = order_lines_with_country(stg_order_items, stg_orders, stg_customers)
     rate = _vat_rate(F.col("country"), rates)
-    price = F.col("unit_price_paid_ttc_eur").cast("decimal(24,10)")
-    expected = F.round(price * rate / (F.lit(1) + rate), 2).cast("double")
+    expected = _tax_to_the_cent(F.col("unit_price_paid_ttc_eur"), rate)
+    recorded = F.col("unit_tax_amount_eur").cast("decimal(31,18)")
     return joined.select(
         "item_id", "order_id", "country", rate.cast("double").alias("vat_rate"),
         "unit_price_paid_ttc_eur", "unit_tax_amount_eur",
-        expected.alias("expected_unit_tax_eur"),
-        (F.col("unit_tax_amount_eur") - expected).alias("tax_gap_eur"),
+        expected.cast("double").alias("expected_unit_tax_eur"),
+        (recorded - expected).cast("double").alias("tax_gap_eur"),
         "quantity", "order_date")
 
 
 def vat_gap_by_country(vat_lines: DataFrame, tolerance_eur: float = 0.01) -> DataFrame:
     """Per (country, order month): lines, lines with a rate, lines whose recorded tax is off by a
-    cent or more, and the total gap (gap times quantity).
-
-    The gap is compared after rounding to 6 decimals, so a one-cent gap computed in floating
-    point (0.00999999...) still counts.
+    cent or more, and the total gap (gap times quantity).  The gaps must be exact, as those of
+    ``vat_lines`` are: one of 0.0099996 doesn't count.
     """
     gap = F.col("tax_gap_eur")
     return (vat_lines.groupBy("country", F.trunc("order_date", "month").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count("vat_rate").alias("lines_with_rate"),
-                 F.count(F.when(F.abs(F.round(gap, 6)) >= tolerance_eur, 1)).alias("mismatched_lines"),
+                 F.count(F.when(F.abs(gap) >= tolerance_eur, 1)).alias("mismatched_lines"),
                  F.coalesce(F.sum(gap * F.col("quantity")), F.lit(0.0)).alias("tax_gap_eur")))
 
 

@@ -8,7 +8,7 @@ large share) in one task.  The full order sequence uses exact global positions f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boutique.functions.columns import id_string, month_start
@@ -93,3 +93,30 @@ def customer_360(customers: DataFrame, lifetime_value: DataFrame, segments: Data
                     "last_session_date",
                     F.coalesce(F.col("emails_opened"), F.lit(0)).cast("long").alias("emails_opened"),
                     F.coalesce(F.col("emails_clicked"), F.lit(0)).cast("long").alias("emails_clicked")))
+
+
+def repeat_purchase_curve(delivered: DataFrame) -> DataFrame:
+    """Share of first-time buyers who have ordered again within each number of days after their first order.
+
+    The product-limit estimate: on each day only buyers who have been followed that long and haven't
+    ordered again yet count as at risk, so buyers who came recently don't pull the curve down.  They
+    are followed to the latest order of all.  ``delivered`` has a row per order.  Returns a row for each
+    number of days after which somebody came back.
+
+    Orders are first counted per customer and day, so what is gathered per customer is bounded by days.
+    """
+    days = delivered.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("orders"))
+    first = F.min(F.struct("order_date", "orders")).alias("first")
+    firsts = days.groupBy("customer_id").agg(first, F.sort_array(F.collect_list("order_date")).alias("days"))
+    second = F.when(F.col("first.orders") > 1, F.col("first.order_date")).otherwise(F.get("days", F.lit(1)))
+    latest = days.agg(F.max("order_date").alias("end"))
+    waits = firsts.join(latest).select(
+        F.datediff(second, "first.order_date").alias("wait"), F.datediff("end", "first.order_date").alias("follow_up"))
+    # From here on there is one row per number of days.
+    leaving = waits.groupBy(F.coalesce("wait", "follow_up").alias("days_since_first")).agg(
+        F.count(F.lit(1)).alias("leaving"), F.count("wait").alias("repeat_buyers"))
+    later = Window.orderBy(F.desc("days_since_first"))
+    so_far = Window.orderBy("days_since_first")
+    at_risk = leaving.withColumn("at_risk", F.sum("leaving").over(later)).where("repeat_buyers > 0")
+    return at_risk.select("days_since_first", "at_risk", "repeat_buyers",
+                          (1 - F.product(1 - F.col("repeat_buyers") / F.col("at_risk")).over(so_far)).alias("repeat_share"))

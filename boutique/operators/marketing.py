@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from boutique.functions.carrying import carry_forward
 from boutique.functions.columns import month_start, normalised_channel, ratio
 from boutique.functions.joins import left_join_nullable_key
 
@@ -222,3 +223,28 @@ def multi_touch_attribution(stg_orders: DataFrame, stg_web_sessions: DataFrame,
             .withColumn("weight", F.lit(1.0) / F.greatest("_touches", F.lit(1)))
             .select("order_id", "session_id", "session_date", *UTM_KEYS, "weight",
                     (F.col("weight") * F.col("order_revenue_ht_eur")).alias("credited_revenue_ht_eur")))
+
+
+def last_click_by_time(orders: DataFrame, web_sessions: DataFrame, financials: DataFrame) -> DataFrame:
+    """Per order: its customer's latest visit up to the end of the order date, however old, with net revenue.
+
+    ``orders`` are staged, ``web_sessions`` is the raw table, whose visits carry their time of day; both and
+    ``financials`` hold ids in their stored type.  The session named on the order plays no part.  Of visits at
+    the same instant the greatest session id counts, then the first UTM tags.  An order without a
+    customer, a date or an earlier visit has the default UTM tags and no session.
+    """
+    visits = (web_sessions.where(F.col("session_id").isNotNull() & F.col("customer_id").isNotNull())
+              .select("customer_id", F.col("date").alias("_time"),
+                      F.struct("session_id", F.to_date("date").alias("session_date"),
+                               *[F.lower(c).alias(c) for c in UTM_KEYS]).alias("_visit")))
+    placed = (orders.select("order_id", "customer_id", "order_date").distinct()
+              .join(financials.select("order_id", "order_revenue_ht_eur"), "order_id")
+              .withColumn("_time", F.date_add("order_date", 1).cast("timestamp_ntz")))
+    # At midnight after the order date the order comes first.  The best of several visits comes last.
+    order = [F.col("_time").asc_nulls_first(), F.col("_visit").isNotNull().asc(), F.col("_visit.session_id").asc(),
+             *[F.col(f"_visit.{c}").desc_nulls_first() for c in UTM_KEYS], F.col("order_id").asc()]
+    sequence = placed.unionByName(visits, allowMissingColumns=True)
+    clicked = carry_forward(sequence, "customer_id", order, "_visit", "_click").where(F.col("order_id").isNotNull())
+    return with_default_utm(clicked.select("order_id", "order_date", "_click.*", "order_revenue_ht_eur")).select(
+        F.col("order_id").cast("string"), "order_date", F.col("session_id").cast("string"), "session_date", *UTM_KEYS,
+        "order_revenue_ht_eur")

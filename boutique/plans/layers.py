@@ -53,7 +53,7 @@ class Layers:
     # The marts join on the stored integer ids and cast them to strings in their output.
 
     @property
-    def _orders_by_stored_ids(self) -> DataFrame:
+    def orders_by_stored_ids(self) -> DataFrame:
         return self._model("_orders_by_stored_ids", lambda: stg_orders(self.raw.orders, ids_as_strings=False))
 
     @property
@@ -62,36 +62,36 @@ class Layers:
                            lambda: stg_customers(self.raw.customers, ids_as_strings=False))
 
     @property
-    def _financials_by_stored_ids(self) -> DataFrame:
+    def financials_by_stored_ids(self) -> DataFrame:
         return self._model("_financials_by_stored_ids", lambda: finance.int_orders_financial_aggregated(
             self.enriched_by_stored_ids, ids_as_strings=False))
 
     @property
     def finance_mart(self) -> DataFrame:
         return self._model("mart_finance_dashboard",
-                           lambda: finance.mart_finance_dashboard(self._orders_by_stored_ids,
-                                                                  self._financials_by_stored_ids,
+                           lambda: finance.mart_finance_dashboard(self.orders_by_stored_ids,
+                                                                  self.financials_by_stored_ids,
                                                                   self._customers_by_stored_ids))
 
     @property
     def attribution_mart(self) -> DataFrame:
         return self._model("mart_marketing_attribution",
                            lambda: marketing.mart_marketing_attribution(
-                               self._orders_by_stored_ids,
+                               self.orders_by_stored_ids,
                                stg_web_sessions(self.raw.web_sessions, ids_as_strings=False),
-                               self._financials_by_stored_ids))
+                               self.financials_by_stored_ids))
 
     @property
     def lifetime_value_mart(self) -> DataFrame:
         return self._model("mart_customer_lifetime_value",
                            lambda: cohorts.mart_customer_lifetime_value(self._customers_by_stored_ids,
-                                                                        self._orders_by_stored_ids,
-                                                                        self._financials_by_stored_ids))
+                                                                        self.orders_by_stored_ids,
+                                                                        self.financials_by_stored_ids))
 
     @property
     def delivered_base(self) -> DataFrame:
         return self._model("delivered_order_base",
-                           lambda: cohorts.delivered_order_base(self._orders_by_stored_ids,
+                           lambda: cohorts.delivered_order_base(self.orders_by_stored_ids,
                                                                 self.enriched_by_stored_ids,
                                                                 self._customers_by_stored_ids))
 
