@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutique.operators import (backtests, cohorts, correlation, distribution, email, finance, lifecycle, marketing,
-                                models, products, quality, rfm)
+from boutique.operators import (backtests, buyers, carryover, coalitions, cohorts, correlation, distribution, email, finance,
+                                lifecycle, marketing, models, products, quality, rfm)
 from boutique.plans import analytics, restatement, vat_return, warehouse
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
@@ -176,6 +176,11 @@ def distributed_lag_regression(spark: SparkSession, raw_folder: str) -> DataFram
     return correlation.distributed_lag_regression(layers.delivered_base, layers.stg.marketing)
 
 
+def ad_carryover_by_channel(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return carryover.ad_carryover_by_channel(layers.delivered_base, layers.stg.marketing)
+
+
 def daily_revenue_anomalies(spark: SparkSession, raw_folder: str) -> DataFrame:
     return correlation.daily_revenue_anomalies(Layers(spark, raw_folder).delivered_base)
 
@@ -354,6 +359,12 @@ def repeat_purchase_curve(spark: SparkSession, raw_folder: str) -> DataFrame:
     return lifecycle.repeat_purchase_curve(cohorts.delivered_orders(Layers(spark, raw_folder).stg.orders))
 
 
+def buyers_over_any_months(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Store a summary of each day's buyers and answer all spans of months from the summaries."""
+    delivered = cohorts.delivered_orders(Layers(spark, raw_folder).stg.orders)
+    return buyers.buyers_over_any_months(buyers.store_daily_buyers(delivered, f"{job_folder(spark, 'warehouse')}/daily_buyers"))
+
+
 def customer_360(spark: SparkSession, raw_folder: str) -> DataFrame:
     layers = Layers(spark, raw_folder)
     segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(layers.delivered_base)))
@@ -443,3 +454,9 @@ def markov_channel_attribution(spark: SparkSession, raw_folder: str) -> DataFram
 
 def markov_channel_attribution_revenue(spark: SparkSession, raw_folder: str) -> DataFrame:
     return markov_channel_attribution(spark, raw_folder).select("utm_source", "removal_effect", "attributed_revenue_ht_eur")
+
+
+def shapley_channel_attribution(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return coalitions.shapley_channel_attribution(layers.raw.web_sessions, layers.orders_by_stored_ids,
+                                                  layers.financials_by_stored_ids)
