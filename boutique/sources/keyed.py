@@ -4,8 +4,8 @@ Each merge writes one new folder with its own rows and a marker for every key it
 one commit row.  Readers see committed folders only and take each key's rows from the newest folder
 that names the key.  A merge therefore costs as much as its batch, whatever the table holds; one that
 dies before its commit changes nothing, and running it again gives the same table.  A table has one
-writer at a time.  `compact_keyed_table` folds all batches into one; it leaves the older folders for
-readers that still use them.
+writer at a time.  After a number of merges all batches are folded into one, so a read never opens
+more than that many; the older folders are left for readers that still use them.
 """
 
 from __future__ import annotations
@@ -17,19 +17,26 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "version long, batch string, whole boolean, keys array<string>"
+# Merges after which the batches are folded into one.
+_MERGES = 50
 _VERSION, _LIVE = "_version", "_live"
 
 
 def _commits(spark: SparkSession, path: str) -> list[Row]:
-    """Commits since the table was last written whole, oldest first: one small row per merge."""
+    """Commits since the table was last written whole, oldest first: one small row per merge.
+
+    They lie in a folder named after the first of them, so earlier ones are listed but not read.
+    """
     try:
-        rows = spark.read.schema(_COMMITS).parquet(f"{path}/commits").collect()
+        files = spark.read.schema(_COMMITS).parquet(f"{path}/commits").inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    first = max((row.version for row in rows if row.whole), default=0)
-    return sorted((row for row in rows if row.version >= first), key=lambda row: row.version)
+    first = max((int(file.rsplit("/", 2)[-2].removeprefix("since=")) for file in files), default=None)
+    if first is None:
+        return []
+    return sorted(spark.read.schema(_COMMITS).parquet(f"{path}/commits/since={first}").collect(), key=lambda row: row.version)
 
 
 def write_batch(path: str, rows: DataFrame, replaced: DataFrame | None, version: int) -> str:
@@ -42,8 +49,9 @@ def write_batch(path: str, rows: DataFrame, replaced: DataFrame | None, version:
     return batch
 
 
-def _commit(spark: SparkSession, path: str, version: int, batch: str, whole: bool, keys: list[str]) -> None:
-    spark.createDataFrame([(version, batch, whole, keys)], _COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/commits")
+def _commit(spark: SparkSession, path: str, first: int, version: int, batch: str, whole: bool, keys: list[str]) -> None:
+    commit = spark.createDataFrame([(version, batch, whole, keys)], _COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits/since={first}")
 
 
 def _next_version(commits: list[Row]) -> int:
@@ -54,7 +62,7 @@ def write_keyed_table(df: DataFrame, path: str, keys: list[str]) -> None:
     """Make ``df`` the whole content of the table at ``path``."""
     spark = df.sparkSession
     version = _next_version(_commits(spark, path))
-    _commit(spark, path, version, write_batch(path, df, None, version), True, keys)
+    _commit(spark, path, version, version, write_batch(path, df, None, version), True, keys)
 
 
 def merge_keyed_table(path: str, new_rows: DataFrame, keys: list[str], replaced: DataFrame | None = None) -> None:
@@ -64,9 +72,12 @@ def merge_keyed_table(path: str, new_rows: DataFrame, keys: list[str], replaced:
     table that does not exist yet is created.
     """
     spark = new_rows.sparkSession
-    version = _next_version(_commits(spark, path))
+    commits = _commits(spark, path)
+    version = _next_version(commits)
     batch = write_batch(path, new_rows, None if replaced is None else replaced.select(*keys), version)
-    _commit(spark, path, version, batch, False, keys)
+    _commit(spark, path, commits[0].version if commits else version, version, batch, False, keys)
+    if len(commits) + 1 >= _MERGES:
+        compact_keyed_table(spark, path)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:

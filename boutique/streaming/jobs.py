@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boutique.operators.finance import int_order_items_enriched, int_orders_financial_aggregated, kept_lines
-from boutique.operators.marketing import DEFAULT_UTM_SOURCE
+from boutique.operators.marketing import DEFAULT_UTM_SOURCE, UTM_KEYS, mart_marketing_attribution
 from boutique.operators.staging import stg_customers, stg_order_items, stg_orders, stg_web_sessions
 from boutique.sources.keyed import merge_keyed_table, read_keyed_table
 from boutique.sources.raw import RAW_SCHEMAS
@@ -141,5 +141,44 @@ def start_finance_mart(spark: SparkSession, orders_folder: str, lines_folder: st
     return _start(per_order, checkpoint, on_batch, available_now)
 
 
+VISIT_COLUMNS = [*UTM_KEYS, "device"]
+ORDER_COLUMNS = ["order_id", "order_date", "discount_code"]
+
+
+def start_marketing_attribution(spark: SparkSession, orders_folder: str, sessions_folder: str, financials: DataFrame,
+                                checkpoint: str, folder: str, *, max_files_per_trigger: int = 1,
+                                available_now: bool = True) -> StreamingQuery:
+    """The attribution mart kept current from streams of orders and visits, whichever of the two comes first.
+
+    An order stands in the mart with the default UTM tags until the visit that it names arrives, however
+    late.  What has arrived is kept in tables under ``folder``, not in streaming state, which would
+    have to forget old visits or grow for ever.  A batch gives new rows to its own orders and to
+    earlier orders that name one of its visits.  Rows are stored under the number of their batch, so a
+    batch that is repeated after a restart replaces itself.  ``financials`` hold stored integer ids.
+    The mart is the table ``mart_marketing_attribution`` in ``folder``.
+    """
+    orders = stg_orders(read_raw_stream(spark, orders_folder, "shop_orders", max_files_per_trigger), ids_as_strings=False)
+    visits = stg_web_sessions(read_raw_stream(spark, sessions_folder, "web_sessions", max_files_per_trigger), ids_as_strings=False)
+    # A visit without an id is named by no order.
+    arriving = (orders.select("session_id", *ORDER_COLUMNS, F.lit(True).alias("is_order"))
+                .unionByName(visits.where(F.col("session_id").isNotNull()).select("session_id", *VISIT_COLUMNS, F.lit(False).alias("is_order")),
+                             allowMissingColumns=True))
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        merge_keyed_table(f"{folder}/arrived", rows.withColumn("batch", F.lit(batch_id)), ["batch"])
+        arrived = read_keyed_table(spark, f"{folder}/arrived")
+        every_order, every_visit = arrived.where("is_order"), arrived.where("not is_order")
+        new = arrived.where(F.col("batch") == batch_id)
+        visited = every_order.join(new.where("not is_order").select("session_id").distinct(), "session_id", "left_semi")
+        changed = new.where("is_order").select("order_id").unionByName(visited.select("order_id")).distinct()
+        current = every_order.join(changed, "order_id", "left_semi").select("session_id", *ORDER_COLUMNS)
+        named = every_visit.join(current.select("session_id").distinct(), "session_id", "left_semi")
+        mart = mart_marketing_attribution(current, named.select("session_id", *VISIT_COLUMNS), financials)
+        merge_keyed_table(f"{folder}/mart_marketing_attribution", mart, ["order_id"])
+
+    return _start(arriving, checkpoint, on_batch, available_now, output_mode="append")
+
+
 def read_result(spark: SparkSession, table_path: str) -> DataFrame:
     return read_keyed_table(spark, table_path)

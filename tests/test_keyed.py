@@ -43,3 +43,13 @@ def test_a_merge_writes_only_its_batch(spark, tmp_path):
     keyed.merge_keyed_table(path, spark.createDataFrame([("5",)], "id string"), ["id"])
     (added,) = set((tmp_path / "table" / "batches").iterdir()) - before
     assert spark.read.parquet(str(added)).count() == 1
+
+
+def test_many_merges_are_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_MERGES", 4)
+    path, expected = str(tmp_path / "table"), {}
+    for i in range(11):
+        keyed.merge_keyed_table(path, frame(spark, (f"k{i % 3}", 1, i), (f"only {i}", 1, i)), ["id"])
+        expected |= {f"k{i % 3}": i, f"only {i}": i}
+        assert len(keyed._commits(spark, path)) < 4
+    assert current(spark, path) == sorted((key, 1, value) for key, value in expected.items())
