@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutique.operators import (backtests, buyers, carryover, coalitions, cohorts, correlation, distribution, email, finance,
-                                lifecycle, marketing, models, products, quality, rfm)
+from boutique.operators import (backtests, buyers, carryover, coalitions, cohorts, correlation, distribution, email, families,
+                                finance, lifecycle, marketing, models, products, quality, rfm)
 from boutique.plans import analytics, restatement, vat_return, warehouse
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
@@ -252,6 +252,11 @@ def product_affinity_pairs(spark: SparkSession, raw_folder: str) -> DataFrame:
     return products.product_affinity_pairs(layers.stg.orders, layers.enriched)
 
 
+def product_families(spark: SparkSession, raw_folder: str) -> DataFrame:
+    layers = Layers(spark, raw_folder)
+    return families.product_families(products.delivered_baskets(layers.stg.orders, layers.enriched))
+
+
 # Marketing ------------------------------------------------------------------------
 
 def roas_by_channel(spark: SparkSession, raw_folder: str) -> DataFrame:
