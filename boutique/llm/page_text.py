@@ -8,6 +8,7 @@ label of their nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -26,8 +27,9 @@ MIN_WORDS = 12
 MAX_LINK_SHARE = 0.5
 
 # Elements whose text is no part of an article.
-_UNSEEN = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "textarea", "math"}
-_ASIDE = {"nav", "footer", "aside", "form", "header", "menu", "dialog", "button", "select"}
+_UNSEEN = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "textarea", "annotation"}
+_IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+_ASIDE = {"nav", "footer", "aside", "header", "menu", "dialog", "button", "select"}
 _ARTICLE = {"article", "main"}
 # Elements that hold the whole page, whatever they are named.
 _WHOLE = {"html", "body"}
@@ -36,19 +38,23 @@ _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)(?=$|[\s_-])"
 )
+# On these elements an id is an anchor, often made from a heading such as "Related work".
+_ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "section", "li", "figure", "table"}
 # Names of parts that hold articles other than the page's own.  Other names don't count for an element around an article.
 _OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:comments?|disqus|related|sponsored)(?:[_-](?:area|articles|content|list|posts|section|wrapper))?(?=$|\s)")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Words; in scripts without spaces, two characters count as one.
 _WORDS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]{2}|[^\s\u3040-\u30ff\u3400-\u9fff]+")
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "label", "mark", "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup",
+    "mtext", "munder", "munderover", "annotation", "semantics", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""",
+    # A quote that doesn't start a value hides no ">".
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""",
     re.DOTALL,
 )
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "iframe", "noscript")}
@@ -63,6 +69,16 @@ class Block(NamedTuple):
     article: int
 
 
+def _is_long(block: Block) -> bool:
+    return block.linked <= MAX_LINK_SHARE * len(block.text) and len(_WORDS.findall(block.text)) >= MIN_WORDS
+
+
+def _part_names(element: str, attributes: str) -> list[str]:
+    """Names that may tell which part of a page an element is."""
+    names = [(kind.lower(), "".join(values).lower()) for kind, *values in _NAMES.findall(attributes)]
+    return [name for kind, name in names if kind != "id" or element not in _ANCHORED or _OTHER_ARTICLES.fullmatch(name)]
+
+
 def blocks(html: str) -> list[Block]:
     """Text blocks of a page in order.  `article` numbers the article or main element around a block (0: none)."""
     found: list[Block] = []
@@ -71,7 +87,7 @@ def blocks(html: str) -> list[Block]:
     open_elements: list[tuple[str, str]] = []
     unseen = aside = links = articles = 0
     inside: list[int] = []
-    # Elements that only their names make an aside: those now open, the one around each block, and those around an article.
+    # Forms, and elements that only their names make an aside: those now open, the one around each block, and those around an article.
     named: list[int] = []
     named_around: list[int] = []
     around_article: set[int] = set()
@@ -120,6 +136,10 @@ def blocks(html: str) -> list[Block]:
                 if element == name:
                     break
         elif name not in _VOID and not tag[3].endswith("/"):
+            if open_elements and open_elements[-1][0] == "head" and name not in _IN_HEAD:
+                # The end tag of the head may be left out.
+                open_elements.pop()
+                unseen -= 1
             if name in _UNSEEN:
                 kind = "unseen"
             elif name in _ARTICLE:
@@ -132,8 +152,10 @@ def blocks(html: str) -> list[Block]:
                     around_article.add(element)
             elif name in _ASIDE:
                 kind = "aside"
-            elif tag[3] and name not in _WHOLE and any(map(_ASIDE_NAMES.search, names := ["".join(x).lower() for x in _NAMES.findall(tag[3])])):
-                kind = "aside" if any(map(_OTHER_ARTICLES.search, names)) else "named"
+            elif name == "form" or (
+                tag[3] and name not in _WHOLE and any(map(_ASIDE_NAMES.search, _part_names(name, tag[3])))
+            ):
+                kind = "aside" if any(map(_OTHER_ARTICLES.search, _part_names(name, tag[3]))) else "named"
                 if kind == "named":
                     n_named += 1
                     named.append(n_named)
@@ -156,6 +178,14 @@ def blocks(html: str) -> list[Block]:
                 raw_end = _RAW_END[name].search(html, position)
                 position = raw_end.start() if raw_end else end
     close_block()
+    if named_around and not articles:
+        # Some sites put the whole page into one form.  Where no other text is long, the largest such part is the main one.
+        sizes = Counter({0: 0})
+        for block, element in zip(found, named_around, strict=True):
+            if not block.aside and _is_long(block):
+                sizes[element] += len(block.text)
+        if not sizes[0]:
+            around_article.add(max(sizes, key=sizes.__getitem__))
     # An element around an article has only such elements around it, so the innermost one decides.
     return [
         block._replace(aside=block.aside or (element > 0 and element not in around_article))
@@ -182,16 +212,16 @@ def content_blocks(found: list[Block]) -> list[bool]:
     article.  An undecided block in an article is content, unless the article is a teaser: links and no
     content of its own, on a page with content outside articles.  Boilerplate that the markup names,
     such as a menu, is no neighbour.  On a page whose language has no listed common words, long blocks
-    outside articles are content if they hold more text than any article.
+    outside articles are content if they hold more text than any article there is.
     """
     has_article = any(block.article for block in found)
     labels = [_first_pass(block) for block in found]
-    if has_article and not any(labels):
-        long = [i for i, block in enumerate(found) if labels[i] is None and not block.article and len(_WORDS.findall(block.text)) >= MIN_WORDS]
+    if not any(labels):
+        long = [i for i, block in enumerate(found) if labels[i] is None and not block.article and _is_long(block)]
         sizes: dict[int, int] = {}
         for block in found:
             sizes[block.article] = sizes.get(block.article, 0) + len(block.text) - block.linked
-        if sum(len(found[i].text) for i in long) > max(size for article, size in sizes.items() if article):
+        if sum(len(found[i].text) for i in long) > max((size for article, size in sizes.items() if article), default=0):
             for i in long:
                 labels[i] = True
     near: list[list[bool]] = [[] for _ in found]
@@ -226,7 +256,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Takes `page_id`, `url` and `html`; other columns are ignored.  Returns `page_id`, `url`, `text`
     and `n_chars` (its characters), a row for each row of `pages`.  A missing or empty page, or one
-    without content, has an empty text.
+    without content, has an empty text.  A `header` element is left out also within an article, with a
+    title that stands in it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,6 +37,34 @@ def test_text_outside_of_teaser_articles():
     assert main_text(f"<div>My site</div><article><h1>Title</h1><p>{PROSE}</p></article><div>Imprint</div>") == f"Title {PROSE}"
 
 
+def test_pages_inside_one_form_or_without_an_end_of_the_head():
+    menu = '<div class="menu"><a href="/a">Home</a></div>'
+    assert main_text(f'<form id="aspnetForm" action="/"><input>{menu}<div><p>{PROSE}</p><p>Short.</p></div></form>') == f"{PROSE} Short."
+    assert main_text(f"<form><header>Site</header><article><p>{PROSE}</p></article></form>") == PROSE
+    assert main_text(f"<div>{PROSE}</div><form><p>{PROSE} {PROSE}</p></form>") == PROSE
+    assert main_text('<form class="newsletter"><label>Mail</label></form>') == ""
+    for start in "<body>", "<div>", "":
+        assert main_text(f"<html><head><meta charset=utf-8><title>T</title><style>p</style>{start}<p>{PROSE}</p>") == PROSE
+
+
+def test_other_languages_beside_a_menu():
+    text = "Река была длинной, дорога вдоль неё вела через старый лес к маленькому дому у моста."
+    menu = "<div><a href=/a>Главная</a> <a href=/b>Новости</a></div>"
+    for around in "", "form":
+        assert main_text(f"<{around or 'div'}>{menu}<div>{text}</div><div>{text}</div></{around or 'div'}>{menu}") == f"{text} {text}"
+
+
+def test_ids_of_headings_and_sections_are_anchors():
+    html = f"""<article><h2 id="related-work">Related work</h2><p>{PROSE}</p><h2 id='market-share'>Market share</h2>
+      <section id="social-media"><p>{PROSE}</p></section><section id="comments"><p>{PROSE}</p></section></article>"""
+    assert main_text(html) == f"Related work {PROSE} Market share {PROSE}"
+
+
+def test_formulas_and_stray_quotes():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow><annotation>a+1</annotation></semantics></math>"
+    assert main_text(f'<article><p class="a"">Let {formula} be.</p><p title="x > y" class=b\'>{PROSE}</p></article>') == f"Let a+1 be. {PROSE}"
+
+
 def test_short_blocks_inherit_without_an_article():
     html = f"<div>{PROSE}</div><div>Short.</div><div>{PROSE}</div><div><a href=x>one</a> <a href=y>two</a></div><div>Tail</div><div><a>three</a></div>"
     assert main_text(html) == f"{PROSE} Short. {PROSE}"
