@@ -28,7 +28,9 @@ FIT_ROUNDS = 3
 LONGEST_WORD = 24
 UNDETERMINED = "und"
 
-_WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+# Signs such as fractions and Roman numerals, which regular expressions take for letters.
+_NUMERALS = "".join(sign for sign in map(chr, range(0x110000)) if sign.isnumeric() and not sign.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]{{1,{LONGEST_WORD}}}")
 _CACHED_WORDS = 500_000
 _BASE = np.uint64(0x100000001B3)
 # Probability of a character that is no piece of the vocabulary, in any language.

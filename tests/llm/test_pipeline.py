@@ -23,13 +23,15 @@ def test_empty_documents(spark, sf_small):
 
 
 def test_rows_without_an_id_of_their_own(spark, sf_small):
-    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("row_key", F.lit("clash"))
     good = corpus_pipeline.good_quality(spark, docs, sf_small).orderBy("doc_id").limit(20).cache()
     # Junk made up for the test, without an id and under the ids of good documents.
     junk = good.withColumn("text", F.concat(F.lit("$$ ## "), F.col("doc_id").cast("string")))
     no_id = F.lit(None).cast("long")
     rows = good.unionByName(junk).unionByName(junk.withColumn("doc_id", no_id)).unionByName(good.withColumn("doc_id", no_id))
-    kept = corpus_pipeline.good_quality(spark, rows, sf_small).select("doc_id", "text").collect()
+    found = corpus_pipeline.good_quality(spark, rows, sf_small).cache()
+    assert found.columns == docs.columns and {r.row_key for r in found.collect()} == {"clash"}
+    kept = found.select("doc_id", "text").collect()
     texts = {r.doc_id: r.text for r in good.collect()}
     assert sorted(kept, key=str) == sorted([(i, text) for i, text in texts.items()] + [(None, text) for text in texts.values()], key=str)
 
