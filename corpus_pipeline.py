@@ -6,7 +6,7 @@ their own columns; the last returns the pieces of the training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutique.llm.languages import UNDETERMINED, identify_languages
@@ -18,30 +18,30 @@ from boutique.llm.tables import read
 from boutique.session import run_folder
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a `row_key` of id and text, which rows without an id and different texts under one id have too.
+def _row_key() -> Column:
+    """A key of id and text, which rows without an id and different texts under one id have too.
 
     Only rows that repeat both share a key, and they are the same document.
     """
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
     """Row keys, as `doc_id`, and texts."""
-    return _keyed(docs).select(F.col("row_key").alias("doc_id"), "text")
+    return docs.select(_row_key().alias("doc_id"), "text")
 
 
 def _labels(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Labels of the documents, with row keys as `doc_id`."""
-    keys = _keyed(docs).select(F.col("doc_id").cast("long"), "row_key").distinct()
+    keys = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key")).distinct()
     labels = read(spark, sf_dir, "labels").withColumn("doc_id", F.col("doc_id").cast("long"))
     return labels.join(keys, "doc_id").drop("doc_id").withColumnRenamed("row_key", "doc_id")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose row key isn't among the rejected ones."""
-    keys = rejected.select(F.col("doc_id").alias("row_key"))
-    return _keyed(docs).join(keys, "row_key", "left_anti").select(docs.columns)
+    keys = rejected.select(F.col("doc_id").alias("rejected_key"))
+    return docs.join(keys, _row_key() == keys["rejected_key"], "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +58,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id."""
     groups = near_duplicates(_by_key(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
-    ids = _keyed(docs).select("row_key", F.col("doc_id").cast("long").alias("id")).distinct()
+    ids = docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("long").alias("id")).distinct()
     first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))
     kept = groups.distinct().join(ids, "row_key").groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return _keyed(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    return docs.join(kept, _row_key() == kept["row_key"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
