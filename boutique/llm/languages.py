@@ -28,9 +28,7 @@ FIT_ROUNDS = 3
 LONGEST_WORD = 24
 UNDETERMINED = "und"
 
-# Signs such as fractions and Roman numerals, which regular expressions take for letters.
-_NUMERALS = "".join(sign for sign in map(chr, range(0x110000)) if sign.isnumeric() and not sign.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]{{1,{LONGEST_WORD}}}")
+_WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 _CACHED_WORDS = 500_000
 _BASE = np.uint64(0x100000001B3)
 # Probability of a character that is no piece of the vocabulary, in any language.
@@ -47,6 +45,11 @@ class PieceModel(NamedTuple):
     longest: int
 
 
+def _letter_runs(text: str) -> list[str]:
+    """Runs of letters.  One of fractions or Roman numeral signs alone, which the expression takes for letters, is none."""
+    return [run for run in _WORD.findall(text) if run.isalpha() or any(map(str.isalpha, run))]
+
+
 def vocabulary_pieces(model_file: str) -> list[str]:
     """Pieces of a sentencepiece vocabulary that consist of letters, lower-cased, without the word mark."""
     from sentencepiece import SentencePieceProcessor
@@ -156,7 +159,7 @@ def _fitted(documents: DataFrame, pieces: list[str]) -> PieceModel | None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, language in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = Counter(_WORD.findall(text.lower()))
+                words = Counter(_letter_runs(text.lower()))
                 columns = [pa.array([language] * len(words)), pa.array(list(words)), pa.array(list(words.values()), pa.int64())]
                 yield pa.RecordBatch.from_arrays([columns[0].cast(pa.string()), columns[1].cast(pa.string()), columns[2]], ["lang", "word", "n"])
 
@@ -210,7 +213,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, model_file: st
         for batch in batches:
             predicted, scores = [], []
             for first in range(0, len(batch), 256):
-                texts = [_WORD.findall((text or "").lower()) for text in batch.column(1)[first : first + 256].to_pylist()]
+                texts = [_letter_runs((text or "").lower()) for text in batch.column(1)[first : first + 256].to_pylist()]
                 if not table:
                     predicted += [UNDETERMINED] * len(texts)
                     scores += [0.0] * len(texts)
