@@ -26,7 +26,8 @@ class Setting(NamedTuple):
 
 SETTINGS = [Setting(*values) for values in product(
     (0, 1, 2), (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95), (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0))]
-# Searches start with one of these settings for all channels.
+# Searches start with one of these settings for all channels: those few that fit best.
+SEARCHES = 6
 STARTS = [setting for setting in SETTINGS if setting.decay in (0.0, 0.2, 0.4, 0.6, 0.8) and setting.power in (0.5, 1.0)]
 
 
@@ -66,8 +67,8 @@ def nonnegative_fit(products: np.ndarray, target: np.ndarray) -> np.ndarray:
             return fit
 
 
-def _search(revenue: np.ndarray, spend: np.ndarray, start: Setting) -> tuple[float, list[Setting], np.ndarray, np.ndarray]:
-    """Squared error, settings, coefficients and summed effects: from one setting for all channels,
+def _search(revenue: np.ndarray, spend: np.ndarray, place: int) -> tuple[float, list[Setting], np.ndarray, np.ndarray]:
+    """Squared error, settings, coefficients and summed effects: from the start that is at ``place`` by its fit,
     each channel in turn takes the setting that fits best beside the others."""
     days, each = len(revenue), len(SETTINGS)
     effects = np.vstack([stocks(channel, SETTINGS) for channel in spend])
@@ -86,7 +87,8 @@ def _search(revenue: np.ndarray, spend: np.ndarray, start: Setting) -> tuple[flo
         fit = nonnegative_fit(inner, target[rows])
         return float(aim @ aim - 2 * fit @ target[rows] + fit @ inner @ fit), fit
 
-    chosen = np.arange(len(spend)) * each + SETTINGS.index(start)
+    starts = [np.arange(len(spend)) * each + SETTINGS.index(start) for start in STARTS]
+    chosen = sorted(starts, key=lambda rows: error(rows)[0])[place]
     best, fit = error(chosen)
     improved = True
     while improved:
@@ -115,7 +117,7 @@ def ad_carryover_by_channel(base: DataFrame, stg_marketing: DataFrame) -> DataFr
     """
     spend = daily_spend(stg_marketing, by_channel=True)
     rows = revenue_calendar(base).unionByName(spend, allowMissingColumns=True)
-    dealt = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))))
+    dealt = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(SEARCHES - 1))))
 
     def fit(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         sales = rows[rows["channel"].isna()].sort_values("date")
@@ -124,7 +126,7 @@ def ad_carryover_by_channel(base: DataFrame, stg_marketing: DataFrame) -> DataFr
             return pd.DataFrame({"start": [], "error": [], "channels": []})
         spent = spent.reindex(columns=sales["date"]).fillna(0.0).clip(lower=0.0)
         revenue = sales["revenue_ht"].to_numpy()
-        error, settings, coefficients, totals = _search(revenue, spent.to_numpy(), STARTS[key[0]])
+        error, settings, coefficients, totals = _search(revenue, spent.to_numpy(), key[0])
         whole = revenue.sum()
         channels = [{"channel": channel, "delay_days": setting.delay, "decay": setting.decay, "power": setting.power,
                      "coefficient": coefficient, "revenue_share": coefficient * total / whole if whole else None}
