@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boutique.operators import (backtests, buyers, carryover, coalitions, cohorts, correlation, distribution, email, families,
-                                finance, lifecycle, marketing, models, products, quality, rfm)
-from boutique.plans import analytics, restatement, vat_return, warehouse
+from boutique.operators import (backtests, buyers, carryover, coalitions, cohorts, correlation, distribution, email, email_effect,
+                                families, finance, lifecycle, marketing, models, products, quality,
+                                reconciliation, rfm, staging)
+from boutique.plans import analytics, dashboard, restatement, vat_return, warehouse
 from boutique.plans.layers import Layers
 from boutique.session import job_folder
 from boutique.sources.raw import RAW_TABLES
@@ -314,6 +315,15 @@ def email_order_lift(spark: SparkSession, raw_folder: str) -> DataFrame:
     return email.email_order_lift(layers.stg.emails, cohorts.delivered_orders(layers.stg.orders), layers.financials)
 
 
+def email_effect_matched(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Store each e-mail beside its comparison customer, and the mean effect per e-mail type."""
+    layers = Layers(spark, raw_folder)
+    matched = _stored(spark, "email_effect_matched", email_effect.email_effect_matched(
+        layers.raw.email_engagement, layers.raw.customers, cohorts.delivered_orders(layers.orders_by_stored_ids)))
+    _stored(spark, "mean_email_effect", email_effect.mean_email_effect(matched))
+    return matched
+
+
 # Data quality ---------------------------------------------------------------------
 
 def tracking_anomalies(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -401,6 +411,20 @@ def clean_revenue_restatement(spark: SparkSession, raw_folder: str) -> DataFrame
     return restatement.clean_revenue_restatement(spark, raw_folder, job_folder(spark, "restatement"))
 
 
+def revenue_reconciliation(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Account for the difference between the raw order lines and each mart's revenue."""
+    layers = Layers(spark, raw_folder)
+    layers.override("int_orders_financial_aggregated", int_orders_financial_aggregated(spark, raw_folder))
+    return reconciliation.revenue_reconciliation(
+        layers.enriched_by_stored_ids, layers.orders_by_stored_ids, staging.stg_customers(layers.raw.customers, ids_as_strings=False),
+        staging.stg_web_sessions(layers.raw.web_sessions, ids_as_strings=False),
+        {mart: layers.model(mart) for mart in reconciliation.MART_REVENUE})
+
+
+def publish_dashboard(spark: SparkSession, raw_folder: str) -> DataFrame:
+    return dashboard.publish_dashboard(spark, raw_folder, job_folder(spark, "dashboard"))
+
+
 def customer_analytics_run(spark: SparkSession, raw_folder: str) -> DataFrame:
     return analytics.customer_analytics_run(spark, raw_folder, job_folder(spark, "analytics"))
 
