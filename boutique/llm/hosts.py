@@ -1,7 +1,7 @@
 """Judge URLs by rules and by the reputation of their hosts.
 
-A host's share of good pages is estimated from labelled pages.  Few labels say little, so the
-estimate is drawn towards that of the registered domain, the domain's towards that of its suffix,
+A classifier fitted on labelled documents says which pages hold good text, and a host's share of
+good pages is estimated from these outcomes.  Few pages say little, so the estimate is drawn towards that of the registered domain, the domain's towards that of its suffix,
 and the suffix's towards the overall share, each by a beta prior whose weight is fitted to how much
 members of a group differ.  A host is blocked only if even the upper bound of its share is low.
 """
@@ -11,10 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutique.llm.tables import read
+from boutique.llm.tables import read, stored
 
 
 class Rule(NamedTuple):
@@ -31,8 +34,10 @@ RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
-# Suffixes of two labels under which domains are registered.
-DOUBLE_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+# Suffixes of two labels under which domains are registered: general ones under a country's ending.
+DOUBLE_SUFFIX = r"^(ac|co|com|edu|gov|net|org)\.[a-z]{2}$"
+# The classifier of page texts is fitted on at most this many labelled documents, chosen by a hash of their ids.
+FIT_DOCUMENTS = 2000
 MIN_GOOD_SHARE = 0.5
 # Standard deviations between a share's estimate and its upper bound.
 BOUND_WIDTH = 1.645
@@ -78,16 +83,16 @@ def _prior_weight(members: DataFrame, mean: Column) -> float:
     return float(min(max(usual / total / between - 1, 1.0), 1000.0))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, double_suffix: str = DOUBLE_SUFFIX) -> DataFrame:
     """Posterior share of good pages for every host.
 
-    `outcomes` has a row for each page with its `host` and `good` (true, false, or null if unlabelled).
-    Returns `host`, `good_share` and `upper_share`.
+    `outcomes` has a row for each page with its `host` and `good` (true, false, or null if unknown);
+    `double_suffix` is a pattern of suffixes of two labels.  Returns `host`, `good_share` and `upper_share`.
     """
     labels = F.split("host", r"\.")
     two, three = F.concat_ws(".", F.slice(labels, -2, 2)), F.concat_ws(".", F.slice(labels, -3, 3))
-    is_double = two.isin(*DOUBLE_SUFFIXES)
-    hosts = (
+    is_double = two.rlike(double_suffix)
+    hosts = stored(
         outcomes.groupBy("host")
         .agg(F.count_if(F.col("good")).alias("good"), F.count_if(~F.col("good")).alias("bad"))
         .withColumn("domain", F.when(F.size(labels) < 2, F.col("host")).when(is_double & (F.size(labels) > 2), three).otherwise(two))
@@ -119,16 +124,19 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RU
     columns are ignored.  Returns `page_id`, `host`, `path`, `rule` (the longest rule that fits, or
     null), `verdict` (``allow`` or ``block``: the rule's, or else by the host's reputation) and the
     host's `good_share`.  A URL that is missing or has no ``://`` has an empty host and path and is
-    judged as one host.  Contradicting labels of a page count as bad.
+    judged as one host.  Contradicting outcomes of a page count as bad.  A repeated page gives a row
+    each time and counts each time.  Of rules of the same length, the last one given holds.
     """
     urls = pages.select(F.col("page_id").cast("long"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     urls = urls.withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit(""))})
+    # User names and ports don't make another site.
+    urls = urls.withColumn("site", F.regexp_replace("host", "^.*@|:[0-9]*$", ""))
     labelled = outcomes.groupBy(F.col("page_id").cast("long").alias("page_id")).agg(F.min("good").alias("good"))
-    reputation = host_reputation(urls.join(labelled, "page_id", "left").select("host", "good"))
+    reputation = host_reputation(urls.join(labelled, "page_id", "left").select(F.col("site").alias("host"), "good"))
     host, path = F.col("host"), F.col("path")
     by_rule = longest_rule(rules, host, path, lambda rule: rule.verdict)
     by_host = F.when(F.col("upper_share") < MIN_GOOD_SHARE, "block").otherwise("allow")
-    return urls.join(reputation, "host", "left").select(
+    return urls.join(reputation.withColumnRenamed("host", "site"), "site", "left").select(
         "page_id",
         "host",
         "path",
@@ -138,8 +146,43 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RU
     )
 
 
+def _words(text: Column) -> Column:
+    """Words and runs of other characters, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|[^\p{L}\s]+"), F.lit(0))
+
+
+def html_text(html: Column) -> Column:
+    """Text of a page without scripts, styles, comments and tags."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    for reference, character in (("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(reference), F.lit(character))
+    return text
+
+
+def text_outcomes(texts: DataFrame, documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether each text is good, judged by logistic regression on its words.
+
+    `texts` has `page_id` and `text`, `documents` has `doc_id` and `text`, and `labelled` has `doc_id`
+    and `good`.  Returns `page_id` and `good`, which is null for texts without a word and, unless
+    there are both good and bad documents to learn from, for all.
+    """
+    sample = labelled.dropna().select("doc_id", F.col("good").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
+    known = stored(documents.join(sample, "doc_id").select(_words(F.coalesce("text", F.lit(""))).alias("words"), "label"))
+    words = texts.select("page_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
+    if known.select("label").distinct().count() < 2:
+        return words.select("page_id", F.lit(None).cast("boolean").alias("good"))
+    steps = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 16),
+        Normalizer(inputCol="counts", outputCol="features"),
+        LogisticRegression(regParam=1e-4, standardization=False, maxIter=50),
+    ]
+    judged = Pipeline(stages=steps).fit(known).transform(words)
+    return judged.select("page_id", F.when(F.size("words") > 0, F.col("prediction") == 1).alias("good"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts for all pages; a page is good if the label under its id says so and isn't toxic."""
-    labels = read(spark, folder, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    return judge_urls(read(spark, folder, "pages"), outcomes)
+    """Verdicts for all pages.  Good text is like that of documents labelled as good and not toxic."""
+    labels = read(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    pages = read(spark, folder, "pages")
+    texts = pages.select("page_id", html_text(F.col("html")).alias("text"))
+    return judge_urls(pages, text_outcomes(texts, read(spark, folder, "documents"), labels))

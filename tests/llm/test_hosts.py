@@ -2,7 +2,9 @@
 
 import re
 
-from boutique.llm.hosts import judge_urls
+from pyspark.sql import functions as F
+
+from boutique.llm.hosts import host_reputation, html_text, judge_urls, text_outcomes
 
 RULES = {("net", "/"): "block", ("example.net", "/en/"): "allow", ("example.com", "/de/"): "block", ("org", "/fr/"): "allow"}
 
@@ -47,3 +49,48 @@ def test_reputation_needs_evidence(spark):
         "bad.shop.eu": "block", "good.shop.eu": "allow", "fine.eu": "allow", "once.eu": "allow", "new.eu": "allow",
     }
     assert verdicts["once.eu"][1] < verdicts["new.eu"][1] < verdicts["good.shop.eu"][1]
+
+
+def test_a_junk_site_is_blocked_and_its_neighbours_are_not(spark):
+    """Made-up pages; the sites under com.cn belong to different owners."""
+    prose, junk = "the river runs past the old house and the stone bridge ", "BUY now!!! cheap pills $$$ click "
+    documents = spark.createDataFrame([(i, (junk if i % 2 else prose) * (1 + i % 5)) for i in range(60)], "doc_id long, text string")
+    labels = documents.select("doc_id", (F.col("doc_id") % 2 == 0).alias("good"))
+    hosts = ["pills.com.cn", "user@pills.com.cn:8080", "news.com.cn", "museum.com.cn", "garden.com.cn"]
+    rows = [(i, f"http://{hosts[i % 5]}/{i}", f"<style>p{{}}</style><p class='x'>{junk if i % 5 < 2 else prose}</p><script>if (a < b) buy()</script>") for i in range(200)]
+    pages = spark.createDataFrame([*rows, (200, "http://empty.com.cn/", None)], "page_id long, url string, html string")
+    outcomes = text_outcomes(pages.select("page_id", html_text(F.col("html")).alias("text")), documents, labels)
+    assert {r.page_id: r.good for r in outcomes.collect()} == {**{i: i % 5 >= 2 for i in range(200)}, 200: None}
+    assert {r.host: r.verdict for r in judge_urls(pages, outcomes).collect()} == {
+        **{host: "block" if "pills" in host else "allow" for host in hosts}, "empty.com.cn": "allow",
+    }
+    unknown = text_outcomes(pages.select("page_id", F.col("html").alias("text")), documents, labels.where("good"))
+    assert unknown.where("good IS NOT NULL").count() == 0 and unknown.count() == 201
+
+
+def test_shares_equal_a_plain_version(spark):
+    counts = {"a.x.com": (9, 1), "b.x.com": (2, 8), "y.com": (5, 5), "z.co.uk": (0, 7), "w.co.uk": (6, 1), "v.org": (3, 0), "u.org": (0, 0)}
+    rows = [(host, good) for host, (g, b) in counts.items() for good in [True] * g + [False] * b + [None]]
+    found = {r.host: r.good_share for r in host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
+
+    def groups(level):
+        total = {}
+        for host, (g, b) in counts.items():
+            parts = host.split(".")
+            suffix = ".".join(parts[-2:]) if host.endswith("co.uk") else parts[-1]
+            name = {"suffix": suffix, "domain": ".".join(parts[-len(suffix.split(".")) - 1 :]), "host": host}[level]
+            old = total.get(name, (0, 0, None))
+            total[name] = (old[0] + g, old[1] + b, suffix if level == "domain" else ".".join(parts[-len(suffix.split(".")) - 1 :]))
+        return total
+
+    good, bad = (sum(c[i] for c in counts.values()) for i in (0, 1))
+    mean = {None: (good + 1) / (good + bad + 2)}
+    for level in ("suffix", "domain", "host"):
+        members = [(name, g, b, mean[None if level == "suffix" else parent]) for name, (g, b, parent) in groups(level).items()]
+        seen = [(g, g + b, m) for _, g, b, m in members if g + b]
+        observed, chance = sum(n * (g / n - m) ** 2 for g, n, m in seen), sum(m * (1 - m) for _, _, m in seen)
+        between = max((observed - chance) / sum(n for _, n, _ in seen), 1e-9)
+        weight = min(max(sum(n * m * (1 - m) for _, n, m in seen) / sum(n for _, n, _ in seen) / between - 1, 1.0), 1000.0)
+        mean = {None: None, **{name: (g + m * weight) / (g + b + weight) for name, g, b, m in members}}
+    assert found.keys() == counts.keys()
+    assert all(abs(found[host] - mean[host]) < 1e-9 for host in counts)
