@@ -2,7 +2,7 @@
 
 A classifier fitted on a labelled table gives each document a probability for each domain.  A
 document then counts towards every domain by its probability.  Its rate, the chance that it is
-used, comes from a least-squares fit of the domains' expected totals to their targets: projected
+used, or the number of times if above 1, comes from a least-squares fit of the domains' expected totals to their targets: projected
 gradient steps, for which Spark sums the totals over all documents.
 """
 
@@ -25,6 +25,9 @@ FIT_STEPS = 200
 _FEATURES = 1 << 16
 _MAX_STEPS = 40
 
+# A document of a scarce domain is repeated at most this often.
+MOST_COPIES = 4.0
+
 # Target share of all tokens for each domain.
 TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 
@@ -98,21 +101,21 @@ def domain_chances(documents: DataFrame, labelled: DataFrame, names: list[str])
     return texts.mapInArrow(run, "doc_id long, n_tokens long, chances array<double>")
 
 
-def fit_rates(documents: DataFrame, totals: list[float], highest: float = 1.0) -> Column:
+def fit_rates(documents: DataFrame, totals: list[float], highest: float = MOST_COPIES) -> Column:
     """A rate from 0 to `highest` for each document, as an expression on its `chances`.
 
     The rates bring the expected totals, the sums of rate * n_tokens * chance, as near to `totals` as
-    they can, each difference measured against the domain's present total.  All start at `highest`.
+    they can, each difference measured against the domain's present total.  All start at 1.
     Each step moves against the gradient and is cut to the allowed range; the present totals bound the
     curvature, so whole steps never overshoot.
     """
     chance = [F.get("chances", F.lit(k)) for k in range(len(totals))]
     present = None
-    rate, last = F.lit(float(highest)), None
+    rate, last = F.lit(1.0), None
     for _ in range(_MAX_STEPS):
         reached = np.array([x or 0.0 for x in documents.agg(*(F.sum(rate * F.col("n_tokens") * x) for x in chance)).first()])
         if present is None:
-            present = np.maximum(reached / highest, 1e-9)
+            present = np.maximum(reached, 1e-9)
         if last is not None and np.abs(reached - last).max() <= 1e-4 * max(sum(totals), 1.0):
             break
         step, last = (reached - np.array(totals)) / present, reached
@@ -124,10 +127,13 @@ def fit_rates(documents: DataFrame, totals: list[float], highest: float = 1.0) -
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """Rate at which to use each document so that the domains meet their target shares.
 
+    A rate of 2.5 means two copies and a third one with a chance of one half.
+
     `documents` has `doc_id` and `text`, `labelled` has `doc_id` and `domain`; other columns are
     ignored.  The first domain of `targets` is used in full and sets the size of the others.  Returns
-    `doc_id`, `n_tokens` (words), `chances` (by domain, in the order of `targets`), `rate` and `used`
-    (drawn at that rate by a hash of the id, so that it is the same each time).  A missing text has
+    `doc_id`, `n_tokens` (words), `chances` (by domain, in the order of `targets`), `rate`, `copies`
+    (drawn at that rate by a hash of the id, so that it is the same each time) and `used` (whether
+    there are any).  Repeated rows are drawn alike.  A missing text has
     no words and takes the domains' usual chances; a row without an id is drawn like any other.
     """
     names = list(targets)
@@ -135,7 +141,8 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     first = chances.agg(F.sum(F.col("n_tokens") * F.get("chances", F.lit(0)))).first()[0] or 0.0
     rate = fit_rates(chances, [first * share / targets[names[0]] for share in targets.values()])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    return chances.withColumn("rate", rate).withColumn("used", draw < F.col("rate"))
+    rated = chances.withColumn("rate", rate).withColumn("copies", F.ceil(F.col("rate") - draw))
+    return rated.withColumn("used", F.col("copies") > 0)
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
