@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from boutique import jobs
-from boutique.operators.cohorts import delivered_orders
 from boutique.operators.email_effect import blocks_of_day, blocks_of_span, email_effect_matched
 from boutique.plans.layers import Layers
 
