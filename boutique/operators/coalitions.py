@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boutique.functions.day_spans import join_days_before
 from boutique.operators.finance import DELIVERED
 from boutique.operators.marketing import DEFAULT_UTM_SOURCE
 
@@ -23,18 +24,17 @@ def channel_sets(web_sessions: DataFrame, orders: DataFrame) -> DataFrame:
     no visit have no path.  A customer's orders and visits are first reduced to one row per day.
     """
     visits = (web_sessions.where(F.col("session_id").isNotNull())
-              .select("customer_id", F.when(F.col("customer_id").isNull(), F.col("session_id")).alias("session"),
+              .select("customer_id", F.when(F.col("customer_id").isNull(), F.col("session_id")).alias("session_id"),
                       F.to_date("date").alias("day"), F.coalesce(F.lower("utm_source"), F.lit(DEFAULT_UTM_SOURCE)).alias("channel"))
               .distinct())
     placed = (orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
               .groupBy("customer_id", "order_date")
               .agg(F.count(F.lit(1)).alias("paths"), F.coalesce(F.sum("order_revenue_ht_eur"), F.lit(0.0)).alias("revenue")))
-    reached = placed.withColumn("day", F.explode(F.sequence(F.date_sub("order_date", LOOKBACK_DAYS), F.col("order_date"))))
     channels = F.sort_array(F.collect_set("channel")).alias("channels")
-    won = (reached.join(visits, ["customer_id", "day"]).groupBy("customer_id", "order_date")
+    won = (join_days_before(visits, placed, LOOKBACK_DAYS).groupBy("customer_id", "order_date")
            .agg(channels, F.first("paths").alias("paths"), F.first("revenue").alias("revenue")))
-    lost = (visits.join(reached.select("customer_id", "day").distinct(), ["customer_id", "day"], "left_anti")
-            .groupBy("customer_id", "session").agg(channels).withColumns({"paths": F.lit(1), "revenue": F.lit(0.0)}))
+    lost = (join_days_before(visits, placed, LOOKBACK_DAYS, "left_anti")
+            .groupBy("customer_id", "session_id").agg(channels).withColumns({"paths": F.lit(1), "revenue": F.lit(0.0)}))
     return (won.select("channels", "paths", "revenue").unionByName(lost.select("channels", "paths", "revenue"))
             .groupBy("channels").agg(F.sum("paths").alias("paths"), F.sum("revenue").alias("revenue")))
 
@@ -70,7 +70,8 @@ def shapley_channel_attribution(web_sessions: DataFrame, stg_orders: DataFrame,
     a visit are credited to the default source.
     """
     orders = (stg_orders.where(F.col("order_status") == DELIVERED).select("order_id", "customer_id", "order_date").distinct()
-              .join(financials.select("order_id", "order_revenue_ht_eur"), "order_id"))
+              # Spark expects few rows of an aggregate and would broadcast it, or the orders, from the driver.
+              .join(financials.select("order_id", "order_revenue_ht_eur").hint("merge"), "order_id").checkpoint())
     sets = channel_sets(web_sessions, orders).checkpoint()
     on_paths = sets.agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("on_paths"))
     unvisited = (orders.agg(F.count(F.lit(1)).alias("orders"), F.sum("order_revenue_ht_eur").alias("revenue")).join(on_paths)
