@@ -10,7 +10,7 @@ import random
 import pandas as pd
 import pytest
 
-from boutique.functions.ranking import quantile_bin, sequence_positions, tied_rank, unique_rank
+from boutique.functions.ranking import previous_in_group, quantile_bin, sequence_positions, tied_rank, unique_rank
 
 
 def _pandas_bins(values: list[float]) -> list[int]:
@@ -99,3 +99,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(jobs.failure_rate_by_country(spark, sf_small))
     assert "ReadSchema: struct<customer_id:bigint,status:string>" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_previous_in_group_over_range_borders(spark):
+    rows = [(g, n, f"{g}{n}") for g in "abc" for n in range(7)]
+    df = spark.createDataFrame(rows, "g string, n int, name string")
+    found = previous_in_group(df, ["g"], ["n"], ["name"], ranges=5).collect()
+    assert sorted((r.name, r._follows, r._prev_name) for r in found) == [
+        (name, n > 0, f"{g}{n - 1}" if n else None) for g, n, name in rows]
