@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from boutique import jobs
+from boutique.operators import finance
 from boutique.operators.finance import vat_by_country
 from boutique.plans.layers import Layers
 from boutique.plans.vat_return import VatRate, checked_rates, vat_return_quarterly
@@ -114,3 +115,13 @@ def test_overlapping_rates_are_refused():
         checked_rates([VatRate("a", 0.2, day(2023, 12, 31)), VatRate("a", 0.1, None, day(2023, 12, 31))])
     with pytest.raises(ValueError, match="before it starts"):
         checked_rates([VatRate("a", 0.2, day(2024, 1, 2), day(2024, 1, 1))])
+
+
+def test_lines_bring_only_the_columns_of_the_check(spark):
+    lines = spark.createDataFrame([(1, 2, 3, 1, 12.0, 2.0, 5.0, "Delivered")], "item_id long, order_id long, product_id long, quantity long, "
+                                  "unit_price_paid_ttc_eur double, unit_tax_amount_eur double, unit_cost_eur double, item_status string")
+    orders = spark.createDataFrame([(2, 4, None)], "order_id long, customer_id long, order_date date")
+    customers = spark.createDataFrame([(4, "France")], "customer_id long, country string")
+    assert not {"product_id", "unit_cost_eur", "item_status"} & set(finance.order_lines_with_country(lines, orders, customers).columns)
+    row = vat_by_country(lines, orders, customers).first()
+    assert (row.item_id, row.order_id, row.expected_unit_tax_eur, row.tax_gap_eur) == ("1", "2", 2.0, 0.0)
