@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boutique.llm.packing import public_tokenizer
-from boutique.llm.tables import read
+from boutique.llm.tables import fitted_in_task, read
 from boutique.llm.words import mix
 
 # Piece probabilities are fitted on at most this many labelled documents, chosen by a hash of their ids.
@@ -164,11 +164,15 @@ def _fitted(documents: DataFrame, pieces: list[str]) -> PieceModel | None:
                 yield pa.RecordBatch.from_arrays([columns[0].cast(pa.string()), columns[1].cast(pa.string()), columns[2]], ["lang", "word", "n"])
 
     joined = sample.join(F.broadcast(chosen), "doc_id")
-    counted = joined.select("text", "lang").mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").sum("n")
-    counts: dict[str, Counter] = {}
-    for language, word, n in counted.collect():
-        counts.setdefault(language, Counter())[word] = n
-    return fit_pieces(counts, {language: sum(words.values()) for language, words in counts.items()}, pieces)
+    counted = joined.select("text", "lang").mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+    def fit(rows: Iterator[dict]) -> PieceModel | None:
+        counts: dict[str, Counter] = {}
+        for row in rows:
+            counts.setdefault(row["lang"], Counter())[row["word"]] = row["n"]
+        return fit_pieces(counts, {language: sum(words.values()) for language, words in counts.items()}, pieces)
+
+    return fitted_in_task(counted, fit)
 
 
 class _WordTable:

@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boutique.llm.tables import read, stored
+from boutique.llm.tables import fitted_in_task, read, stored
 from boutique.llm.words import hash_words, text_blocks
 
 # The classifier is fitted on at most this many labelled documents, chosen by a hash of their ids.
@@ -86,8 +86,12 @@ def domain_chances(documents: DataFrame, labelled: DataFrame, names: list[str])
         .select("doc_id", "domain").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
     )
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = texts.join(F.broadcast(sample), "doc_id").select("text", "domain").collect()
-    classifier = fit_classifier([(row.text or "").encode() for row in known], [row.domain for row in known], names)
+
+    def fit(rows: Iterator[dict]) -> Classifier:
+        known = list(rows)
+        return fit_classifier([(row["text"] or "").encode() for row in known], [row["domain"] for row in known], names)
+
+    classifier = fitted_in_task(texts.join(F.broadcast(sample), "doc_id").select("text", "domain"), fit)
     shared = documents.sparkSession.sparkContext.broadcast(classifier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,27 +105,52 @@ def domain_chances(documents: DataFrame, labelled: DataFrame, names: list[str])
     return texts.mapInArrow(run, "doc_id long, n_tokens long, chances array<double>")
 
 
-def fit_rates(documents: DataFrame, totals: list[float], highest: float = MOST_COPIES) -> Column:
-    """A rate from 0 to `highest` for each document, as an expression on its `chances`.
+def _rates(chances: np.ndarray, steps: list[np.ndarray], highest: float) -> np.ndarray:
+    """Rates of documents after the given steps; all start at 1."""
+    rates = np.ones(len(chances))
+    for step in steps:
+        rates = np.clip(rates - sum(chances[:, k] * change for k, change in enumerate(step)), 0.0, highest)
+    return rates
+
+
+def _chances(batch: pa.RecordBatch, domains: int) -> np.ndarray:
+    return batch.column("chances").flatten().to_numpy(zero_copy_only=False).reshape(-1, domains)
+
+
+def fit_rates(documents: DataFrame, totals: list[float], highest: float = MOST_COPIES) -> DataFrame:
+    """Add `rate`, from 0 to `highest`, to documents with `doc_id`, `n_tokens` and `chances`.
 
     The rates bring the expected totals, the sums of rate * n_tokens * chance, as near to `totals` as
     they can, each difference measured against the domain's present total.  All start at 1.
     Each step moves against the gradient and is cut to the allowed range; the present totals bound the
     curvature, so whole steps never overshoot.
     """
-    chance = [F.get("chances", F.lit(k)) for k in range(len(totals))]
-    present = None
-    rate, last = F.lit(1.0), None
+    steps: list[np.ndarray] = []
+
+    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.zeros(len(totals))
+        for batch in batches:
+            chances = _chances(batch, len(totals))
+            reached += (_rates(chances, steps, highest) * batch.column("n_tokens").to_numpy()) @ chances
+        yield pa.RecordBatch.from_arrays([pa.array([reached.tolist()], pa.list_(pa.float64()))], ["reached"])
+
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rates = pa.array(_rates(_chances(batch, len(totals)), steps, highest), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, rates], [*batch.schema.names, "rate"])
+
+    present = last = None
     for _ in range(_MAX_STEPS):
-        reached = np.array([x or 0.0 for x in documents.agg(*(F.sum(rate * F.col("n_tokens") * x) for x in chance)).first()])
+        # One row per task.  The steps are data of the tasks: as a growing expression, each would be compiled anew.
+        found = documents.select("n_tokens", "chances").mapInArrow(expected, "reached array<double>").collect()
+        reached = np.sum([np.zeros(len(totals)), *(row.reached for row in found)], axis=0)
         if present is None:
             present = np.maximum(reached, 1e-9)
         if last is not None and np.abs(reached - last).max() <= 1e-4 * max(sum(totals), 1.0):
             break
-        step, last = (reached - np.array(totals)) / present, reached
-        change = sum((x * float(s) for x, s in zip(chance, step, strict=True)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(highest)), rate - change))
-    return rate
+        steps.append((reached - np.array(totals)) / present)
+        last = reached
+    return documents.select("doc_id", "n_tokens", "chances").mapInArrow(rated, "doc_id long, n_tokens long, chances array<double>, rate double")
 
 
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
@@ -139,10 +168,9 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     names = list(targets)
     chances = stored(domain_chances(documents, labelled, names))
     first = chances.agg(F.sum(F.col("n_tokens") * F.get("chances", F.lit(0)))).first()[0] or 0.0
-    rate = fit_rates(chances, [first * share / targets[names[0]] for share in targets.values()])
+    rated = fit_rates(chances, [first * share / targets[names[0]] for share in targets.values()])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    rated = chances.withColumn("rate", rate).withColumn("copies", F.ceil(F.col("rate") - draw))
-    return rated.withColumn("used", F.col("copies") > 0)
+    return rated.withColumn("copies", F.ceil(F.col("rate") - draw)).withColumn("used", F.col("copies") > 0)
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +31,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def fitted_in_task(sample: DataFrame, fit: Callable[[Iterator[dict]], Any]) -> Any:
+    """What `fit` makes of the rows of a bounded sample, in a task, so that the Spark driver holds the model only.
+
+    The rows come in the order of their columns, whichever task read them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(row for batch in batches for row in batch.to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    ordered = sample.repartition(1).sortWithinPartitions(*sample.columns)
+    found = ordered.mapInArrow(run, "model binary").first()
+    return pickle.loads(found.model) if found else fit(iter(()))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id for every id that has a link.
 

@@ -1,9 +1,11 @@
 """Mixing rates meet their targets on made-up documents."""
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
+from boutique.llm import mixing
 from boutique.llm.mixing import mixing_rates
 
 
@@ -40,3 +42,15 @@ def test_a_scarce_domain_is_repeated(spark):
     expected = found.select(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("chances")[k]) for k in range(2))).first()
     assert abs(expected[1] / sum(expected) - 0.25) < 0.02 * 0.25
     assert abs(totals["code"] / sum(totals.values()) - 0.25) < 0.03
+
+
+def test_the_spark_driver_fits_nothing(spark, monkeypatch):
+    driver, fit_classifier = os.getpid(), mixing.fit_classifier
+
+    def fit(*args):
+        assert os.getpid() != driver
+        return fit_classifier(*args)
+
+    monkeypatch.setattr(mixing, "fit_classifier", fit)
+    documents = spark.createDataFrame([(1, "a b", "good"), (2, "c d", "poor")], "doc_id long, text string, domain string")
+    assert mixing_rates(documents.drop("domain"), documents.drop("text")).count() == 2
