@@ -122,3 +122,18 @@ def test_expected_tax_follows_the_country(spark):
     customers = spark.createDataFrame([("1", "Luxembourg"), ("2", "luxembourg")], "customer_id string, country string")
     found = rows(vat_by_country(lines, orders, customers), "item_id", "vat_rate", "expected_unit_tax_eur", "tax_gap_eur")
     assert found == {"1": (0.17, 1.7, 0), "2": (None, None, None)}
+
+
+def test_clustering_computes_the_buyers_once(spark):
+    from boutique.operators.models import rfm_kmeans_clusters
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    buyers = spark.range(40).selectExpr("string(id) AS customer_id", "int(id % 9) AS Recency", "id % 4 + 1 AS Frequency", "id * 10.0D AS Monetary")
+    clusters = rfm_kmeans_clusters(buyers.mapInPandas(count, buyers.schema)).collect()
+    assert len(clusters) == computed.value == 40
