@@ -48,7 +48,8 @@ def uses_per_order(stg_orders: DataFrame, stg_customers: DataFrame, stg_web_sess
 def lines_per_mart(enriched: DataFrame, uses: DataFrame) -> DataFrame:
     """Lines and their net amounts per mart, number of times counted, and reason if that is 0."""
     kept = F.coalesce(F.col("item_status") != CANCELLED, F.lit(False))
-    distinct = enriched.groupBy("item_id").agg(
+    # Copies are rare, so merging them before the shuffle as well would sort large inputs for nothing.
+    distinct = enriched.repartition("item_id").groupBy("item_id").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("order_id", kept.alias("kept"), F.coalesce("total_ht_eur", F.lit(0.0)).alias("worth"))).alias("line"))
     per_order = (distinct.groupBy("line.order_id", "line.kept", "copies")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("line.worth").alias("worth")))

@@ -83,3 +83,14 @@ def test_empty_tables_give_zeros(spark, sf_small):
     none = [df.where("false") for df in inputs(layers)]
     rows = revenue_reconciliation(*none, {mart: layers.model(mart).where("false") for mart in MART_REVENUE}).collect()
     assert [(row.mart, row.reason, row.lines, row.amount_ht_eur) for row in rows] == [(mart, reason, 0, 0.0) for mart in MART_REVENUE for reason in REASONS]
+
+
+def test_large_inputs_are_not_sorted_before_the_shuffle(spark, capsys):
+    from boutique.operators.reconciliation import lines_per_mart
+
+    lines = spark.range(9).selectExpr("string(id) AS item_id", "string(id) AS order_id", "'Delivered' AS item_status", "1.0D AS total_ht_eur")
+    uses = spark.range(9).selectExpr("string(id) AS order_id", "1L AS mart_finance_dashboard", "1L AS mart_marketing_attribution",
+                                     "1L AS mart_customer_lifetime_value", "true AS delivered")
+    lines_per_mart(lines, uses).explain()
+    merged, read = capsys.readouterr().out.split("hashpartitioning(item_id", 1)
+    assert "Aggregate(key=[item_id" in merged and "Aggregate(key=[item_id" not in read
