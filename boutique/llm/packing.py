@@ -9,10 +9,14 @@ bounded groups, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,14 @@ END_OF_DOCUMENT = 1
 # Tokens that a task gathers before it packs them.
 GROUP_TOKENS = 4_000_000
 _CACHED_WORDS = 500_000
+# Text whose words are looked up together.
+_STRETCH_BYTES = 8_000_000
+_SIGNS = string.punctuation.replace("'", "")
+_LETTERS = re.compile("[a-zß-öø-ÿ]+").fullmatch
+_ENDS_PLAIN = re.compile("[a-z0-9ß-öø-ÿ]").fullmatch
+# Byte-level tokenizers show a byte that is no visible Latin-1 character as one from U+0100 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SHOWN_BYTES = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN_BYTES)}
 _PACKED = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 
 
@@ -76,40 +88,67 @@ def best_fit_decreasing(lengths: list[int], window: int) -> tuple[list[int], lis
     return numbers, offsets
 
 
+class _KnownWords(dict):
+    """Token ids of words as bytes; a word that is missing is encoded when it is looked up.
+
+    A run of signs after a letter or digit is encoded apart from the word, so only the bare word is kept.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(_SIGNS)
+        if bare != word and _ENDS_PLAIN(bare[-1:]):
+            return self[bare] + self[word[len(bare) :]]
+        if _LETTERS(word):
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(_SHOWN_BYTES)
+            ids = [token.id for token in self._model.tokenize(shown)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit values.
 
-    The tokenizer never joins text across a space or line feed, so each word between them is encoded
-    once and remembered, up to a fixed number of words.
+    For tokenizers that lower-case a text, never join it across a space or line feed, and encode each
+    run of letters and each run of signs by itself, byte by byte.  Each different word of a stretch of
+    texts is thus looked up once, and encoded only if it isn't among the words remembered so far.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.definition = definition
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for first in range(0, len(words), 2000):
-            part = words[first : first + 2000]
-            encoded = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(word) + 1 for word in part)])
-            begins = np.fromiter((begin for begin, _ in encoded.offsets), dtype=np.int64, count=len(encoded.ids))
-            at = np.searchsorted(begins, starts).tolist()
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
-            self._known.update((word, ids[4 * a : 4 * b]) for word, a, b in zip(part, at[:-1], at[1:], strict=True))
-
-    def encode(self, text: str) -> bytes:
-        words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
-        new = set(words).difference(self._known)
-        if new:
-            if len(self._known) > _CACHED_WORDS:
-                self._known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self._known.__getitem__, words))
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        self._known = _KnownWords(tokenizer)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, in order; none for a missing text."""
+        texts = texts.fill_null("")
+        stretch = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _STRETCH_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(texts)]
+        for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+            yield from self._encode(texts[first:last])
+
+    def _encode(self, texts: pa.Array) -> list[bytes]:
+        if len(self._known) > _CACHED_WORDS:
+            self._known.clear()
+        words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
+        different = words.values.dictionary_encode()
+        encoded = [self._known[word] for word in different.dictionary.to_numpy(zero_copy_only=False)]
+        ids = np.frombuffer(b"".join(encoded), dtype="<u4")
+        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
+        starts = np.cumsum(lengths) - lengths
+        word = different.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[word])])
+        every = ids[np.repeat(starts[word] - ends[:-1], lengths[word]) + np.arange(ends[-1])].tobytes()
+        at = (4 * ends[words.offsets.to_numpy()]).tolist()
+        return [every[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
 _tokenizers: list[WordTokenizer] = []
@@ -164,8 +203,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
         sequence = TaskContext.get().partitionId() << 40
         group, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = tokenizer.encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1)), strict=True):
+                ids += end
                 group.append((doc_id, ids))
                 size += len(ids) // 4
                 if size >= GROUP_TOKENS:

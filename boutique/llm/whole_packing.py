@@ -106,8 +106,8 @@ def pack_whole_documents(documents: DataFrame, tokenizer_file: str, window: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = tokenizer.encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1)), strict=True):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, window)):
                     part = ids[4 * start : 4 * (start + window)]
                     yield doc_id, piece, start, len(part) // 4, part

@@ -4,9 +4,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from boutique.llm.packing import best_fit_decreasing, pack_documents, public_tokenizer
+from boutique.llm import packing
+from boutique.llm.packing import WordTokenizer, best_fit_decreasing, pack_documents, public_tokenizer
 
 
 def plain_best_fit(lengths, window):
@@ -70,3 +72,25 @@ def test_pieces_rebuild_the_tokenised_documents(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty, public_tokenizer()).collect() == []
+
+
+def test_words_are_encoded_as_in_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "_STRETCH_BYTES", 500)
+    draw = random.Random(5)
+    # Made-up texts of letters, digits, signs and marks that may join what stands before them.
+    characters = [chr(i) for i in range(0x20, 0x180)] + list("\n\t\r   aeinst''...,,!“”…\u0301\u0338Σςﬁ日٣")
+    texts = [None, "", "it's, don't. x's! 'tis “so”, 1999. a\u0338= =\u0338."]
+    texts += ["".join(draw.choices(characters, k=draw.randint(1, 200))) for _ in range(500)]
+    with open(public_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    plain = Tokenizer.from_str(definition)
+    plain.encode_special_tokens = True
+    for text, ids in zip(texts, WordTokenizer(definition).encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
+def test_a_word_is_encoded_once_whatever_signs_follow_it():
+    with open(public_tokenizer(), encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    list(tokenizer.encode(pa.array(["Harbour harbour, harbour. HARBOUR! (harbour", "harbour. harbour,"])))
+    assert sorted(tokenizer._known) == ["!", "(harbour", ",", ".", "harbour"]
