@@ -18,11 +18,16 @@ from boutique.sources.keyed import merge_keyed_table, read_keyed_table, write_ke
 ORDER_KEY = "order_id"
 
 
+def _financials(order_items: DataFrame) -> DataFrame:
+    """Financials by stored integer id, so that joins with orders need no second shuffle of them."""
+    return finance.int_orders_financial_aggregated(
+        finance.int_order_items_enriched(stg_order_items(order_items, ids_as_strings=False)), ids_as_strings=False)
+
+
 def finance_mart_from_raw(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:
     """The finance mart of a batch of raw orders and lines (customers read whole)."""
-    financials = finance.int_orders_financial_aggregated(
-        finance.int_order_items_enriched(stg_order_items(order_items, ids_as_strings=False)))
-    return finance.mart_finance_dashboard(stg_orders(orders), financials, stg_customers(customers))
+    return finance.mart_finance_dashboard(stg_orders(orders, ids_as_strings=False), _financials(order_items),
+                                          stg_customers(customers, ids_as_strings=False))
 
 
 def store_finance_mart(path: str, orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> None:
@@ -36,9 +41,8 @@ def touched_orders(batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame
             .unionByName(batch_items.select("order_id")).where(F.col("order_id").isNotNull()).distinct())
 
 
-def _rows_of(touched: DataFrame, orders: DataFrame, order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi").select(orders.columns),
-            order_items.join(touched, "order_id", "left_semi").select(order_items.columns))
+def _orders_among(touched: DataFrame, orders: DataFrame) -> DataFrame:
+    return orders.join(touched.withColumnRenamed("order_id", "id"), "id", "left_semi").select(orders.columns)
 
 
 def _as_strings(touched: DataFrame) -> DataFrame:
@@ -50,10 +54,11 @@ def merge_finance_mart(path: str, batch_orders: DataFrame, batch_items: DataFram
     """Merge a batch of raw orders and lines into the stored finance mart, keyed on order_id.
 
     ``orders`` and ``order_items`` hold all raw rows so far, the batch included.  Every order the
-    batch names is rebuilt from all its rows there, so a late line adds to its order.
+    batch names is rebuilt from all its rows there, so a late line adds to its order.  Lines are added up
+    before they meet the orders: totals are fewer to shuffle than lines.
     """
     touched = touched_orders(batch_orders, batch_items)
-    rebuilt = finance_mart_from_raw(*_rows_of(touched, orders, order_items), customers)
+    rebuilt = finance_mart_from_raw(_orders_among(touched, orders), order_items, customers)
     merge_keyed_table(path, rebuilt, [ORDER_KEY], replaced=_as_strings(touched))
 
 
@@ -102,7 +107,7 @@ def upsert_customer_lifetime_value(spark: SparkSession, facts_path: str, table_p
     """
     touched = touched_orders(batch_orders, batch_items).checkpoint()
     ids = _as_strings(touched)
-    batch_facts = delivered_order_facts(*_rows_of(touched, orders, order_items)).checkpoint()
+    batch_facts = delivered_order_facts(_orders_among(touched, orders), order_items).checkpoint()
     stored = read_keyed_table(spark, facts_path)
     changed = (stored.join(ids, ORDER_KEY, "left_semi").select(CUSTOMER_KEY)
                .unionByName(batch_facts.select(CUSTOMER_KEY)).where(F.col(CUSTOMER_KEY).isNotNull())

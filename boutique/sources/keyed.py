@@ -89,12 +89,14 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(*folders)
     live = stored.where(_LIVE)
     if len(commits) > 1:
-        # Only keys named after the first folder can be out of date, so the first is never grouped.
+        # Nothing replaces rows of the last folder, so only the earlier ones are compared, and only with keys named after the first.
         keys = commits[0]["keys"]
         newest = (spark.read.parquet(*folders[1:]).groupBy(*[F.col(k).alias(f"_new_{k}") for k in keys])
                   .agg(F.max(_VERSION).alias("_newest")))
         same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
-        live = live.join(newest, same, "left").where(F.col("_newest").isNull() | (F.col("_newest") == F.col(_VERSION)))
+        earlier = spark.read.schema(stored.schema).parquet(*folders[:-1]).where(_LIVE)
+        last = spark.read.schema(stored.schema).parquet(folders[-1]).where(_LIVE)
+        live = earlier.join(newest, [*same, F.col("_newest") > F.col(_VERSION)], "left_anti").unionByName(last)
     return live.select([c for c in stored.columns if c not in (_VERSION, _LIVE)])
 
 
