@@ -69,22 +69,15 @@ CUSTOMER_KEY = "customer_id"
 
 def delivered_order_facts(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """One row per delivered order row with financials: customer, order, date, net value, margin."""
-    financials = finance.int_orders_financial_aggregated(
-        finance.int_order_items_enriched(stg_order_items(order_items, ids_as_strings=False)))
-    return (stg_orders(orders).where(F.col("order_status") == F.lit(finance.DELIVERED))
-            .select("order_id", "customer_id", "order_date")
-            .join(financials.select("order_id", "order_revenue_ht_eur", "order_net_margin_eur"), "order_id", "inner"))
+    facts = cohorts.delivered_order_facts(stg_orders(orders, ids_as_strings=False), _financials(order_items))
+    return facts.withColumns({key: F.col(key).cast("string") for key in (ORDER_KEY, CUSTOMER_KEY)})
 
 
 def _lifetime_rows(customers: DataFrame, facts: DataFrame, customer_ids: DataFrame | None = None) -> DataFrame:
     staged = stg_customers(customers)
     if customer_ids is not None:
         staged = staged.join(customer_ids, CUSTOMER_KEY, "left_semi")
-    # Facts are delivered order rows, one per stored copy; financials are one row per order.
-    as_orders = facts.select("order_id", "customer_id", "order_date",
-                             F.lit(finance.DELIVERED).alias("order_status"))
-    financials = facts.select("order_id", "order_revenue_ht_eur", "order_net_margin_eur").distinct()
-    return cohorts.mart_customer_lifetime_value(staged, as_orders, financials)
+    return cohorts.lifetime_values(staged, facts)
 
 
 def store_customer_lifetime_value(facts_path: str, table_path: str, orders: DataFrame, order_items: DataFrame,

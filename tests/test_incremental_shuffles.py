@@ -37,6 +37,17 @@ def test_financials_meet_their_orders_without_another_shuffle(spark, no_broadcas
     assert [(row.order_id, row.order_revenue_ht_eur) for row in mart.collect()] == [("1", 25.0)]
 
 
+def test_lifetime_values_group_the_facts_once(spark, no_broadcasts):
+    day = datetime.date(2024, 5, 1)
+    customers = raw(spark, "customers", (7, day, "SEO", "France", 30, "F"))
+    # The order row is stored twice, and counts twice.
+    facts = spark.createDataFrame([("1", "7", day, 25.0, 9.0)] * 2, "order_id string, customer_id string, order_date date, "
+                                  "order_revenue_ht_eur double, order_net_margin_eur double")
+    values = incremental._lifetime_rows(customers, facts)
+    assert shuffles(values) == 2
+    assert [(row.lifetime_orders_count, row.lifetime_value_ht_eur) for row in values.collect()] == [(2, 50.0)]
+
+
 def test_rows_of_the_last_merge_are_not_compared(spark, no_broadcasts, tmp_path):
     path = str(tmp_path / "table")
     for value in (1, 2, 3):
